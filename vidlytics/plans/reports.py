@@ -124,11 +124,12 @@ def channels_above_category(vc: DataFrame) -> DataFrame:
     """
     ch = vc.groupBy("category", *CHANNEL).agg(
         F.try_divide(F.sum(_views()).cast("decimal(30,0)"), F.count(_views())).alias("__m"))
-    cat = ch.groupBy("category").agg(F.try_divide(F.sum("__m"), F.count("__m")).alias("__c"))
+    cat = ch.groupBy("category").agg(F.sum("__m").alias("__s"), F.count("__m").alias("__k"))
     j = join_on(ch, cat, ["category"])
-    return j.filter(F.col("__m") > F.col("__c")).select(
+    # m > s / k, compared exactly as m * k > s on the fixed-scale channel means.
+    return j.filter(F.col("__m") * F.col("__k") > F.col("__s")).select(
         "category", *CHANNEL, F.col("__m").cast("double").alias("avg_channel_views"),
-        F.col("__c").cast("double").alias("avg_category_views"))
+        F.try_divide(F.col("__s").cast("double"), F.col("__k")).alias("avg_category_views"))
 
 
 def tag_pieces(vc: DataFrame) -> DataFrame:
