@@ -1,6 +1,10 @@
 """Reusable DataFrame operators shared by the analyses."""
 
-from vidlytics.operators.density import equal_width_bin, gaussian_kde_sums, kde_scale, unpivot_points
+from vidlytics.operators.density import (
+    equal_width_bin,
+    gaussian_kernel_sum,
+    kde_scale,
+)
 from vidlytics.operators.merge import join_on, latest_per_key, upsert
 from vidlytics.operators.quantiles import (
     approx_quantile,
@@ -13,6 +17,6 @@ from vidlytics.operators.ranking import best_per_group, top_k, top_k_per_group
 
 __all__ = [
     "approx_quantile", "approx_quantiles", "best_per_group", "equal_count_buckets", "equal_width_bin",
-    "exact_quantile", "exact_quantiles", "gaussian_kde_sums", "join_on", "kde_scale", "latest_per_key", "top_k",
-    "top_k_per_group", "unpivot_points", "upsert",
+    "exact_quantile", "exact_quantiles", "gaussian_kernel_sum", "join_on", "kde_scale", "latest_per_key", "top_k",
+    "top_k_per_group", "upsert",
 ]

@@ -1,36 +1,25 @@
 """Histograms and Gaussian kernel densities as single-pass aggregates.
 
-The grid is fixed in size, so a density is one aggregate with one sum per grid
-point: every task adds its rows' kernel contributions locally and only one
-partial row per task is shuffled. No pairs of rows and grid points are ever
-materialised.
+The grid is fixed in size. A density is the sum, per grid point, of every
+value's kernel contribution: the grid indices are generated next to each
+value inside the task and summed by a map-side partial aggregate, so the
+pairs are never stored or shuffled, only one partial sum per grid point and
+task.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 
-def unpivot_points(df: DataFrame, keep: Sequence[str], prefix: str, n: int, value: str) -> DataFrame:
-    """Turn columns ``{prefix}0..{prefix}{n-1}`` into rows (point, value)."""
-    pairs = F.array(*[F.struct(F.lit(i).alias("point"), F.col(f"{prefix}{i}").alias(value)) for i in range(n)])
-    return df.select(*keep, F.inline(pairs))
-
-
-def gaussian_kde_sums(x: Column, lo: Column, hi: Column, h: Column, n_points: int) -> list[Column]:
-    """Per grid point i, the aggregate sum of exp(-(g_i - x)^2 / (2 h^2)), with g_i on [lo, hi]."""
-    step = (hi - lo) / (n_points - 1)
-    out = []
-    for i in range(n_points):
-        g = lo + step * i
-        out.append(F.sum(F.exp(-F.pow(g - x, 2) / (h * h * 2))).alias(f"__d{i}"))
-    return out
+def gaussian_kernel_sum(x: Column, g: Column, h: Column) -> Column:
+    """Aggregate sum of exp(-(g - x)^2 / (2 h^2)) over the rows of a group."""
+    return F.sum(F.exp(-F.pow(g - x, 2) / (h * h * 2)))
 
 
 def kde_scale(n: Column, h: Column) -> Column:

@@ -2,8 +2,9 @@
 
 Distribution statistics (min, max, count, deviation, quartiles) are computed
 in one aggregate and fetched as a single row; the histograms and densities
-are then one more aggregate each. Densities sum kernel contributions per grid
-point inside the aggregate, so no row is paired with grid points.
+are then one more aggregate each. A density is a partial aggregate by grid
+point: each value meets the fixed grid inside its task and only one partial
+sum per grid point and task is shuffled.
 """
 
 from __future__ import annotations
@@ -20,11 +21,10 @@ from vidlytics.operators import (
     approx_quantiles,
     equal_width_bin,
     exact_quantiles,
-    gaussian_kde_sums,
+    gaussian_kernel_sum,
     join_on,
     kde_scale,
     top_k,
-    unpivot_points,
 )
 from vidlytics.plans.dashboard import best_posting_slot
 
@@ -91,12 +91,13 @@ def views_log_histogram(vc: DataFrame, col: str = "view_count", bins: int = LOG_
 
 
 def _kde(values: DataFrame, points: int, a: float, b: float, h: float, n: int) -> DataFrame:
-    sums = values.agg(*gaussian_kde_sums(F.col("x"), F.lit(a), F.lit(b), F.lit(h), points))
-    rows = unpivot_points(sums, [], "__d", points, "s")
     step = (b - a) / (points - 1)
-    return rows.select(
+    grid = values.select(F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"), "x")
+    g = F.lit(a) + F.col("point") * F.lit(step)
+    sums = grid.groupBy("point").agg(gaussian_kernel_sum(F.col("x"), g, F.lit(h)).alias("s"))
+    return sums.select(
         F.col("point").cast("int"), (F.lit(a) + F.col("point") * F.lit(step)).alias("x"),
-        (F.col("s") * kde_scale(F.lit(float(n)), F.lit(h))).alias("density"))
+        (F.col("s") * kde_scale(F.lit(float(n)), F.lit(h))).alias("density")).orderBy("point")
 
 
 def engagement_kde(vc: DataFrame, col: str = "engagement_rate", points: int = KDE_POINTS) -> DataFrame:
@@ -169,11 +170,12 @@ def views_violin_by_tier(vc: DataFrame, col: str = "view_count", by: str = "perf
     st = st.filter((F.col("__n") >= 2) & (F.col("__h") > 0)).withColumn(
         "__lo", F.col("__a") - F.col("__h") * 2).withColumn("__hi", F.col("__b") + F.col("__h") * 2)
     j = join_on(rows, st, [by])
-    sums = j.groupBy(by, "__n", "__h", "__lo", "__hi", "__q").agg(
-        *gaussian_kde_sums(F.col("x"), F.col("__lo"), F.col("__hi"), F.col("__h"), points))
-    long = unpivot_points(sums, [by, "__n", "__h", "__lo", "__hi", "__q"], "__d", points, "s")
     step = (F.col("__hi") - F.col("__lo")) / (points - 1)
-    return long.select(
+    grid = j.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    g = F.col("__lo") + F.col("point") * step
+    sums = grid.groupBy(by, "point", "__n", "__h", "__lo", "__hi", "__q").agg(
+        gaussian_kernel_sum(F.col("x"), g, F.col("__h")).alias("s"))
+    return sums.select(
         by, F.col("point").cast("int"), (F.col("__lo") + F.col("point") * step).alias("x"),
         (F.col("s") * kde_scale(F.col("__n").cast("double"), F.col("__h"))).alias("density"),
         F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"),

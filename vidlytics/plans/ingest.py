@@ -27,7 +27,7 @@ from vidlytics.functions import (
 )
 from vidlytics.operators import best_per_group, latest_per_key, upsert
 from vidlytics.schemas import CHANNEL_COLUMNS, VIDEO_COLUMNS
-from vidlytics.sources.api_log import CHANNELS, SEARCH, VIDEOS, distinct_envelopes, route_items
+from vidlytics.sources.api_log import CHANNELS, SEARCH, VIDEOS, route_items
 
 EXTRACTED_VIDEO_COLUMNS = [
     "run_id", "seq", "pos", "video_id", "title", "channel_id", "channel_name", "category", "published_at",
@@ -43,11 +43,13 @@ def _non_empty(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
-def extract_videos(log: DataFrame) -> DataFrame:
+def extract_videos(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """One typed row per valid video item: parsed counts, duration, publish time, tag and title features, ratios.
 
     Items without id, title or channel id, or without a valid ISO-8601
-    publish time, are dropped; missing statistics give zero counts.
+    publish time, are dropped; missing statistics give zero counts. Replayed
+    envelopes yield identical rows; ``dedupe`` keeps one of each, and callers
+    that reduce per key anyway pass ``dedupe=False``.
     """
     items = route_items(log).filter(F.col("endpoint") == VIDEOS)
     sn, st = F.col("item.snippet"), F.col("item.statistics")
@@ -71,17 +73,19 @@ def extract_videos(log: DataFrame) -> DataFrame:
         tags.alias("tags"), tag_count.alias("tag_count"), length.alias("title_length"),
         words.alias("title_word_count"), eng.alias("engagement_rate"), like_r.alias("like_to_view_ratio"),
         comment_r.alias("comment_to_view_ratio"))
-    return df.select(*EXTRACTED_VIDEO_COLUMNS)
+    out = df.select(*EXTRACTED_VIDEO_COLUMNS)
+    return out.distinct() if dedupe else out
 
 
-def extract_channels(log: DataFrame, with_category: bool = False) -> DataFrame:
+def extract_channels(log: DataFrame, with_category: bool = False, dedupe: bool = True) -> DataFrame:
     """One typed row per channel item with an id: trimmed name ('' when missing), counts (0 when malformed).
 
-    ``with_category`` adds the envelope's category, which reports group on.
+    ``with_category`` adds the envelope's category, which reports group on;
+    ``dedupe`` as in ``extract_videos``.
     """
     items = route_items(log).filter((F.col("endpoint") == CHANNELS) & _non_empty(F.col("item.id")))
     sn, st = F.col("item.snippet"), F.col("item.statistics")
-    return items.select(
+    out = items.select(
         "run_id", "seq", F.col("pos").cast("int").alias("pos"), F.col("item.id").alias("channel_id"),
         strip_ws(F.coalesce(sn.getField("title"), F.lit(""))).alias("channel_name"),
         parse_count(st.getField("subscriberCount")).alias("subscriber_count"),
@@ -89,6 +93,7 @@ def extract_channels(log: DataFrame, with_category: bool = False) -> DataFrame:
         parse_count(st.getField("viewCount")).alias("total_channel_views"),
         sn.getField("country").alias("country"), "collected_at", *(["category"] if with_category else []),
     )
+    return out.distinct() if dedupe else out
 
 
 def dedup_search_hits(log: DataFrame) -> DataFrame:
@@ -137,18 +142,21 @@ class IngestResult:
 
 
 def ingest_log(log: DataFrame, stored_videos: DataFrame, stored_channels: DataFrame) -> IngestResult:
-    """Load the log into both tables: channels by last sighting, videos by latest run and first sighting."""
-    env = distinct_envelopes(log)
-    starts = run_starts(env)
-    vids = extract_videos(env)
-    chans = extract_channels(env)
+    """Load the log into both tables: channels by last sighting, videos by latest run and first sighting.
+
+    Replayed envelopes give identical candidate rows, which the per-key
+    reductions below collapse, so envelopes are never shuffled whole.
+    """
+    starts = run_starts(log)
+    vids = extract_videos(log, dedupe=False)
+    chans = extract_channels(log, dedupe=False)
     ch_rows = latest_run_rows(chans, starts, "channel_id", CHANNEL_COLUMNS, ["seq", "pos"])
     new_channels = upsert(stored_channels, ch_rows, ["channel_id"], CHANNEL_COLUMNS)
     loadable = loadable_videos(vids, chans)
     # Within a run the winner is already unique per video; across runs the latest run wins.
     v_rows = latest_run_rows(loadable, starts, "video_id", VIDEO_COLUMNS, [])
     new_videos = upsert(stored_videos, v_rows, ["video_id"], VIDEO_COLUMNS)
-    skipped = skipped_for_channel(vids, chans).agg(F.count(F.lit(1)).alias("videos_skipped"))
+    skipped = skipped_for_channel(vids, chans).distinct().agg(F.count(F.lit(1)).alias("videos_skipped"))
     return IngestResult(new_videos, new_channels, skipped)
 
 
@@ -160,11 +168,9 @@ def category_quota(log: DataFrame, categories: DataFrame, total: int = DEFAULT_C
     """
     from pyspark.sql import Window
 
-    env = distinct_envelopes(log)
     target = categories.select(F.ceil(F.lit(total) / F.count(F.lit(1)))).scalar()
-    vids = extract_videos(env)
-    cand = loadable_videos(vids, extract_channels(env))
-    pages = env.filter(F.col("endpoint") == VIDEOS).select("run_id", "category", "seq")
+    cand = loadable_videos(extract_videos(log, dedupe=False), extract_channels(log, dedupe=False))
+    pages = log.filter(F.col("endpoint") == VIDEOS).select("run_id", "category", "seq").distinct()
     per_page = cand.groupBy("run_id", "seq").agg(F.count(F.lit(1)).alias("__c"))
     pages = pages.join(per_page, ["run_id", "seq"], "left").withColumn("__c", F.coalesce("__c", F.lit(0)))
     w = Window.partitionBy("run_id", "category").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
@@ -175,9 +181,8 @@ def category_quota(log: DataFrame, categories: DataFrame, total: int = DEFAULT_C
 
 def collection_report(log: DataFrame) -> DataFrame:
     """Videos loaded and channels loaded per category, summed over runs, plus a total row (category NULL)."""
-    env = distinct_envelopes(log)
-    chans = extract_channels(env, with_category=True)
-    loaded = loadable_videos(extract_videos(env), chans)
+    chans = extract_channels(log, with_category=True, dedupe=False)
+    loaded = loadable_videos(extract_videos(log, dedupe=False), chans)
     first_ch = best_per_group(chans, ["run_id", "channel_id"], [F.col("seq"), F.col("pos")], ["category"])
     return report_from(loaded, first_ch)
 

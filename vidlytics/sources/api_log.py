@@ -47,12 +47,15 @@ def search_video_id(item_id: Column) -> Column:
 
 
 def route_items(log: DataFrame) -> DataFrame:
-    """One row per response item of each distinct envelope, with its 0-based position.
+    """One row per response item, with its 0-based position.
+
+    Replayed envelopes are exact copies, so their items repeat exactly; callers
+    remove the copies on flat rows (``distinct``) or absorb them in the keyed
+    aggregates that follow, instead of shuffling whole nested envelopes.
 
     Columns: run_id, seq, pos, endpoint, category, collected_at, item, item_id.
     """
-    env = distinct_envelopes(log)
-    items = env.select(
+    items = log.select(
         "run_id", "seq", "endpoint", "category", "collected_at",
         F.posexplode("response.items").alias("pos", "item"),
     )
@@ -61,9 +64,14 @@ def route_items(log: DataFrame) -> DataFrame:
 
 
 def raw_log_read(log: DataFrame) -> DataFrame:
-    """The routed log without item bodies: run_id, seq, pos, endpoint, category, collected_at, item_id."""
+    """The routed log without item bodies: run_id, seq, pos, endpoint, category, collected_at, item_id.
+
+    Replayed envelopes count once: their item rows are identical and ``distinct``
+    (a map-side-combined aggregate on flat columns) keeps one.
+    """
     return route_items(log).select(
-        "run_id", "seq", F.col("pos").cast("int").alias("pos"), "endpoint", "category", "collected_at", "item_id")
+        "run_id", "seq", F.col("pos").cast("int").alias("pos"), "endpoint", "category", "collected_at",
+        "item_id").distinct()
 
 
 def raw_log_append(spark: SparkSession, log: DataFrame, folder: str) -> DataFrame:

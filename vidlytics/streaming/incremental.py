@@ -5,7 +5,7 @@ state lives in tables under one store folder, so a restart from the stream
 checkpoint resumes without loss, and re-running an epoch writes the same
 result again:
 
-- ``log/epoch=<id>``: the distinct envelopes of each micro-batch (an epoch
+- ``log/epoch=<id>``: the envelopes of each micro-batch (an epoch
   that is replayed overwrites its own folder).
 - ``channel_items`` and ``run_videos``: per run, the extracted channel items
   and the run's loadable videos (first sighting wins, channel present in the
@@ -30,7 +30,6 @@ from pyspark.sql.streaming import StreamingQuery
 from vidlytics.operators import best_per_group, latest_per_key
 from vidlytics.plans.ingest import extract_channels, extract_videos, loadable_videos, report_from, run_starts
 from vidlytics.schemas import API_LOG, CHANNEL_COLUMNS, VIDEO_COLUMNS
-from vidlytics.sources.api_log import distinct_envelopes
 from vidlytics.sources.store import TableStore
 
 
@@ -71,18 +70,20 @@ class LogState:
 
     def update(self, batch: DataFrame, epoch_id: int) -> list[str]:
         """Fold one micro-batch of envelopes into the run tables; returns the runs it touched."""
-        env = distinct_envelopes(batch.select(*API_LOG.fieldNames()))
+        # Replayed envelopes are exact copies; they are kept here and collapse in
+        # the per-key reductions below, so whole envelopes are never shuffled.
+        env = batch.select(*API_LOG.fieldNames())
         env.write.mode("overwrite").parquet(f"{self._path('log')}/epoch={epoch_id}")
         runs = [r[0] for r in env.select("run_id").distinct().collect()]
         if not runs:
             return []
         log = self.spark.read.schema(API_LOG).parquet(self._path("log"))
-        run_env = distinct_envelopes(log.filter(F.col("run_id").isin(runs)))
+        run_env = log.filter(F.col("run_id").isin(runs))
         starts = run_starts(run_env)
         chans = extract_channels(run_env, with_category=True).join(starts, "run_id")
         self._write_runs(chans, "channel_items")
         chans = self._read("channel_items").filter(F.col("run_id").isin(runs))
-        vids = loadable_videos(extract_videos(run_env), chans).join(starts, "run_id")
+        vids = loadable_videos(extract_videos(run_env, dedupe=False), chans).join(starts, "run_id")
         self._write_runs(vids, "run_videos")
         return runs
 
