@@ -55,3 +55,41 @@ def desc_nulls_last_key(c: Column) -> list[Column]:
 
 def asc_nulls_last_key(c: Column) -> list[Column]:
     return [c.isNull(), c]
+
+
+def rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Column], method: str = "row_number",
+                       rank_col: str = "rank", total_col: str | None = None,
+                       partitions: int | None = None) -> DataFrame:
+    """``row_number`` or ``rank`` within each group, without sorting a whole group in one task.
+
+    A plain window sends every row of a group to one task, so a group holding
+    a third of the rows would be sorted by a single task. Here the rows are
+    range-partitioned on (group, order), which splits a large group across
+    many partitions; each partition ranks its own rows per group, and the
+    rows of the group in earlier partitions are added as an offset. Rows equal
+    on the whole ordering share a partition, so ``rank`` ties stay intact.
+    The range-partitioned rows are checkpointed so that the partition of
+    every row is fixed before it is counted. ``total_col`` adds the group size.
+    """
+    if method not in ("row_number", "rank"):
+        raise ValueError("method must be 'row_number' or 'rank'")
+    from vidlytics.session import ensure_checkpoint_dir
+    from vidlytics.operators.merge import join_on
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(g).asc_nulls_first() for g in group], *order)
+    ranged = ranged.withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
+    counts = ranged.groupBy(*group, "__part").agg(F.count(F.lit(1)).alias("__cnt"))
+    before = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("__offset", F.coalesce(F.sum("__cnt").over(before), F.lit(0)))
+    if total_col:
+        counts = counts.withColumn(total_col, F.sum("__cnt").over(Window.partitionBy(*group)))
+    local = Window.partitionBy(*group, "__part").orderBy(*order)
+    fn = F.row_number() if method == "row_number" else F.rank()
+    ranked = ranged.withColumn("__local", fn.over(local))
+    keep = ["__offset"] + ([total_col] if total_col else [])
+    out = join_on(ranked, counts.select(*group, "__part", *keep), [*group, "__part"])
+    out = out.withColumn(rank_col, (F.col("__local") + F.col("__offset")).cast("int"))
+    return out.drop("__part", "__local", "__offset")

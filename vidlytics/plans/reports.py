@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlytics.functions import mean, rounded_quotient, strip_ws, title_bucket_order, title_length_bucket, total
-from vidlytics.operators import best_per_group, equal_count_buckets, join_on, top_k, top_k_per_group
+from vidlytics.operators import (
+    best_per_group,
+    equal_count_buckets,
+    join_on,
+    rank_within_groups,
+    top_k,
+    top_k_per_group,
+)
 from vidlytics.schemas import RATIO
 
 
@@ -94,10 +101,14 @@ def weekly_growth(vc: DataFrame) -> DataFrame:
 
 
 def channel_rank_in_category(vc: DataFrame) -> DataFrame:
-    """Channels ranked by total views within each category; ties share a rank and leave a gap."""
+    """Channels ranked by total views within each category; ties share a rank and leave a gap.
+
+    The ranking runs over channel aggregates and splits a large category across
+    tasks (``rank_within_groups``).
+    """
     g = vc.groupBy("category", *CHANNEL).agg(F.sum(_views()).alias("total_views"))
-    w = Window.partitionBy("category").orderBy(F.col("total_views").desc_nulls_last())
-    return g.withColumn("views_rank", F.rank().over(w).cast("int"))
+    return rank_within_groups(g, ["category"], [F.col("total_views").desc_nulls_last()], method="rank",
+                              rank_col="views_rank")
 
 
 def running_video_total(vc: DataFrame) -> DataFrame:
@@ -195,17 +206,17 @@ def duration_performance(vc: DataFrame) -> DataFrame:
 def top_quintile_channels(vc: DataFrame, frac: Decimal = Decimal("0.2")) -> DataFrame:
     """The best ceil(frac * channels) channels of each category by mean engagement.
 
-    The window runs over channel aggregates, one row per (category, channel).
+    Positions come from ``rank_within_groups`` over channel aggregates, so a
+    category holding most channels is still ranked by many tasks.
     """
     g = vc.groupBy("category", *CHANNEL).agg(
         mean(_views()).alias("avg_views"), mean(_eng()).alias("avg_engagement_rate"),
         F.count(F.lit(1)).alias("video_count"), F.sum(_views()).alias("total_views"))
-    w = Window.partitionBy("category").orderBy(*_channel_order("avg_engagement_rate"))
-    wc = Window.partitionBy("category")
-    g = g.withColumn("rn", F.row_number().over(w).cast("int")).withColumn("__n", F.count(F.lit(1)).over(wc))
+    ranked = rank_within_groups(g, ["category"], _channel_order("avg_engagement_rate"), rank_col="rn",
+                                total_col="__n")
     keep = F.col("rn") <= F.ceil(F.lit(frac) * F.col("__n"))
-    return g.filter(keep).select("category", *CHANNEL, "avg_views", "avg_engagement_rate", "video_count",
-                                 "total_views", "rn")
+    return ranked.filter(keep).select("category", *CHANNEL, "avg_views", "avg_engagement_rate", "video_count",
+                                      "total_views", "rn")
 
 
 def category_scorecard(vc: DataFrame) -> DataFrame:
