@@ -1,5 +1,6 @@
 """Operators against the plain Spark windows and aggregates they replace."""
 
+from compare import rows_of
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ def test_rank_within_groups_matches_window_rank(spark):
     order = [F.col("v").desc_nulls_last()]
     got = rank_within_groups(df, ["grp"], order, method="rank", partitions=7)
     expect = df.withColumn("rank", F.rank().over(Window.partitionBy("grp").orderBy(*order)).cast("int"))
-    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expect.collect())
+    assert rows_of([tuple(r) for r in got.collect()]) == rows_of([tuple(r) for r in expect.collect()])
 
 
 def test_row_number_within_groups_matches_window(spark):
@@ -30,4 +31,5 @@ def test_row_number_within_groups_matches_window(spark):
     expect = df.withColumn("rn", F.row_number().over(w).cast("int")).withColumn(
         "n", F.count(F.lit(1)).over(Window.partitionBy("grp")))
     cols = ["grp", "v", "key", "rn", "n"]
-    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in expect.select(*cols).collect())
+    assert rows_of([tuple(r) for r in got.select(*cols).collect()]) == rows_of(
+        [tuple(r) for r in expect.select(*cols).collect()])
