@@ -4,7 +4,7 @@ from compare import rows_of
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from vidlytics.operators import rank_within_groups
+from vidlytics.operators import rank_within_groups, running_sum
 
 
 def _skewed(spark):
@@ -33,3 +33,15 @@ def test_row_number_within_groups_matches_window(spark):
     cols = ["grp", "v", "key", "rn", "n"]
     assert rows_of([tuple(r) for r in got.select(*cols).collect()]) == rows_of(
         [tuple(r) for r in expect.select(*cols).collect()])
+
+
+def test_running_sum_matches_global_window(spark):
+    # Unique order values with a NULL first, negative weights and one heavy row.
+    rows = [(None, 5)] + [(i * 3 % 1001, (i % 11) - 3) for i in range(1001)] + [(5000, 10 ** 9)]
+    df = spark.createDataFrame(rows, "v int, w long")
+    order = [F.col("v").asc_nulls_first()]
+    got = running_sum(df, order, "w", "cum", partitions=6)
+    w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    expect = df.withColumn("cum", F.sum("w").over(w))
+    assert rows_of([tuple(r) for r in got.select("v", "w", "cum").collect()]) == rows_of(
+        [tuple(r) for r in expect.collect()])

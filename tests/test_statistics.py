@@ -99,7 +99,7 @@ def test_key_insights_has_ten_findings(vc):
 
 def test_equal_count_buckets_like_ntile(spark):
     from vidlytics.plans.reports import engagement_deciles
-    for n in (23, 4, 7):
+    for n in (23, 4, 7, 1003):
         vals = [None, None] + [float(i % 5) for i in range(n - 2)]
         df = spark.createDataFrame([(v,) for v in vals], "engagement_rate double").select(
             F.col("engagement_rate").cast("decimal(10,4)").alias("engagement_rate"))

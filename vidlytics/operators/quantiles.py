@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rank accuracy of the approximate quantiles: the rank error is at most
@@ -40,15 +40,17 @@ def equal_count_buckets(df: DataFrame, value: str, n: int) -> DataFrame:
 
     A global ``ntile`` would sort every row in one task. Instead the rows are
     counted per distinct value (a map-side aggregate), each value gets its rank
-    range from running counts over the distinct values, and that range is split
-    across the buckets it overlaps. Rows tied on a value are interchangeable,
+    range from a distributed running count over the distinct values
+    (``running_sum``), and that range is split across the buckets it overlaps. Rows tied on a value are interchangeable,
     so bucket sizes, minima and maxima are exactly those of ``ntile``.
 
     Returns bucket, min_value, max_value (non-NULL values only), count.
     """
+    from vidlytics.operators.ranking import running_sum
+
     counts = df.groupBy(F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    w = Window.orderBy(F.col("v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranged = counts.withColumn("hi", F.sum("c").over(w)).withColumn("lo", F.col("hi") - F.col("c") + 1)
+    ranged = running_sum(counts, [F.col("v").asc_nulls_first()], "c", "hi")
+    ranged = ranged.withColumn("lo", F.col("hi") - F.col("c") + 1)
     total = df.select(F.count(F.lit(1))).scalar()
     q = F.floor(total / n).cast("long")
     r = (total % n).cast("long")
