@@ -421,7 +421,7 @@ def refresh_from_log(spark, tables):
     store.write("cleaning_report", cleaning.cleaning_report(videos, channels))
     merged = store.write("videos_cleaned", storage.upsert_cleaned(_vc(spark, tables), cleaned))
     for name, build in marts.MART_BUILDERS.items():
-        write_csv(build(merged), f"{store.root}/marts/{name}", single_file=True)
+        write_csv(build(merged), f"{store.root}/marts/{name}", single_file=name in marts.SINGLE_FILE_MARTS)
     return marts.category_summary(merged)
 
 

@@ -131,6 +131,11 @@ MART_BUILDERS = {
     "performance_tiers": performance_tiers,
 }
 
+# Marts whose size is bounded by the number of categories, tiers and posting
+# slots; they are exported as one CSV file each. The channel mart grows with
+# the data and is written in parallel parts.
+SINGLE_FILE_MARTS = frozenset({"category_summary", "timing_analysis", "performance_tiers"})
+
 
 def bi_export(spark: SparkSession, vc: DataFrame, folder: str) -> DataFrame:
     """Write the analysis table and the four marts as CSV sets under ``folder``, replacing earlier ones.
@@ -143,7 +148,7 @@ def bi_export(spark: SparkSession, vc: DataFrame, folder: str) -> DataFrame:
     counts = []
     for name, df in sets.items():
         path = f"{folder.rstrip('/')}/{name}"
-        write_csv(df, path, single_file=(name != "videos_cleaned"))
+        write_csv(df, path, single_file=name in SINGLE_FILE_MARTS)
         back = read_csv_typed(spark, path, df.schema)
         counts.append(back.select(F.lit(name).alias("export_name"), F.count(F.lit(1)).alias("row_count")))
     out = counts[0]

@@ -32,9 +32,11 @@ _EMPTY_MARK = "\u0000"
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as a CSV folder at ``path``, replacing an earlier export.
 
-    ``single_file`` merges into one part, only sensible for small marts.
+    ``single_file`` writes one part, only sensible for outputs of bounded size.
+    It repartitions rather than coalesces, so the work that produces ``df``
+    keeps its parallelism and only the final write runs in one task.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     (out.write.mode("overwrite").options(**_COMMON)
         .option("nullValue", "").option("emptyValue", '""').option("quoteAll", "false").csv(path))
 
