@@ -51,3 +51,46 @@ def test_collection_report_stream_equals_batch_report(spark, odd, scratch):
     _waves(spark, log, landing, lambda: start_collection_report(spark, landing, state, ck, max_files=1))
     got = rows_of([tuple(r) for r in current_report(spark, state).collect()])
     assert got == rows_of([tuple(r) for r in ingest.collection_report(log).collect()])
+
+
+def _bucket_files(path):
+    """Map bucket folder -> sorted data file names under a keyed table."""
+    import os
+    out = {}
+    for d in sorted(os.listdir(path)):
+        if d.startswith("bucket="):
+            out[d] = sorted(f for f in os.listdir(f"{path}/{d}") if f.endswith(".parquet"))
+    return out
+
+
+def test_batch_rewrites_only_touched_buckets_and_replay_is_idempotent(spark, odd, scratch):
+    from vidlytics.schemas import CHANNEL_COLUMNS
+    from vidlytics.streaming import LogState
+
+    channels = read_table(spark, odd, "channels")
+    videos = read_table(spark, odd, "videos")
+    state = LogState(spark, f"{scratch}/state", buckets=16)
+    state.start(videos, channels)
+    path = state.keyed_path("channels").replace("file:", "")
+    before = _bucket_files(path)
+
+    # Replace two stored channels and add a new one (made-up ids for the test).
+    first = [r.channel_id for r in channels.select("channel_id").orderBy("channel_id").limit(2).collect()]
+    new_rows = channels.filter(F.col("channel_id").isin(first)).withColumn("subscriber_count", F.lit(7).cast("long"))
+    extra = channels.limit(1).withColumn("channel_id", F.lit("UC-made-up-for-test"))
+    new_rows = new_rows.unionByName(extra).select(*CHANNEL_COLUMNS)
+    touched = new_rows.select("channel_id")
+    state.replace_keys("channels", "channel_id", touched, new_rows, CHANNEL_COLUMNS, epoch_id=3)
+    after = _bucket_files(path)
+    touched_buckets = {f"bucket={r[0]}" for r in touched.select(
+        F.pmod(F.xxhash64("channel_id"), F.lit(16))).distinct().collect()}
+    assert {b for b in after if after[b] != before.get(b)} == touched_buckets
+
+    expect = channels.filter(~F.col("channel_id").isin(first)).select(*CHANNEL_COLUMNS).unionByName(new_rows)
+    got = state.read_keyed("channels").select(*CHANNEL_COLUMNS)
+    assert rows_of([tuple(r) for r in got.collect()]) == rows_of([tuple(r) for r in expect.collect()])
+
+    # The same epoch again (a replay after a failure) leaves the same rows.
+    state.replace_keys("channels", "channel_id", touched, new_rows, CHANNEL_COLUMNS, epoch_id=3)
+    again = state.read_keyed("channels").select(*CHANNEL_COLUMNS)
+    assert rows_of([tuple(r) for r in again.collect()]) == rows_of([tuple(r) for r in expect.collect()])

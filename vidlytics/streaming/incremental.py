@@ -13,8 +13,13 @@ result again:
   are rebuilt, from all envelopes of those runs, so run-scoped rules hold
   even when a run's calls arrive in different batches.
 - ``run_report``: per run and category, videos and channels loaded.
-- ``channels`` and ``videos``: versioned tables; each batch recomputes the
-  rows of the keys it touched and publishes channels before videos.
+- ``channels`` and ``videos``: tables partitioned by a hash bucket of their
+  key. Each batch recomputes the rows of the keys it touched and rewrites
+  only the buckets those keys fall in, so a batch costs what it touches, not
+  the size of the tables. The new content of the touched buckets is first
+  staged per epoch, then published with a dynamic partition overwrite;
+  a replayed epoch publishes the same staged content again. Channels are
+  published before videos.
 
 A touched key gets the last row of the latest run, but it replaces the stored
 row of the starting tables only when its ``collected_at`` is not older, so
@@ -23,7 +28,7 @@ late or replayed files cannot undo newer data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,20 +37,35 @@ from vidlytics.plans.ingest import extract_channels, extract_videos, loadable_vi
 from vidlytics.schemas import API_LOG, CHANNEL_COLUMNS, VIDEO_COLUMNS
 from vidlytics.sources.store import TableStore
 
+# Hash buckets of the keyed tables. Fixed when a state folder is first used;
+# on a large table pick enough buckets that one holds a few hundred MB.
+DEFAULT_BUCKETS = 64
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _fs_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def key_bucket(key: Column, buckets: int) -> Column:
+    """The hash bucket of a key, 0 <= bucket < ``buckets``."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
 
 
 class LogState:
     """The run-level state of an incremental log load, kept under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.store = TableStore(spark, f"{self.root}/tables")
+        self.buckets = buckets
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -59,14 +79,27 @@ class LogState:
             return None
         return self.spark.read.parquet(self._path(name))
 
+    def keyed_path(self, name: str) -> str:
+        return self._path(f"keyed/{name}")
+
+    def read_keyed(self, name: str) -> DataFrame:
+        columns = CHANNEL_COLUMNS if name == "channels" else VIDEO_COLUMNS
+        return self.spark.read.parquet(self.keyed_path(name)).select(*columns, "bucket")
+
     def start(self, base_videos: DataFrame, base_channels: DataFrame) -> None:
-        """Record the starting tables once; a restart keeps the recorded ones."""
+        """Record the starting tables once; a restart keeps the recorded ones and their bucket count."""
+        if self.store.exists("settings"):
+            self.buckets = self.store.read("settings").first()["buckets"]
+        else:
+            self.store.write("settings", self.spark.createDataFrame([(self.buckets,)], "buckets int"))
         for name, df in (("base_channels", base_channels), ("base_videos", base_videos)):
             if not self.store.exists(name):
                 self.store.write(name, df)
-        for name, base in (("channels", "base_channels"), ("videos", "base_videos")):
-            if not self.store.exists(name):
-                self.store.write(name, self.store.read(base))
+        for name, key, columns in (("channels", "channel_id", CHANNEL_COLUMNS), ("videos", "video_id", VIDEO_COLUMNS)):
+            if not _fs_exists(self.spark, f"{self.keyed_path(name)}/_SUCCESS"):
+                base = self.store.read(f"base_{name}").select(*columns, key_bucket(F.col(key), self.buckets))
+                base.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+                    self.keyed_path(name))
 
     def update(self, batch: DataFrame, epoch_id: int) -> list[str]:
         """Fold one micro-batch of envelopes into the run tables; returns the runs it touched."""
@@ -105,7 +138,7 @@ class LogState:
         return rep.rollup("category").agg(F.sum("videos").cast("long").alias("videos"),
                                           F.sum("channels").cast("long").alias("channels"))
 
-    def refresh_tables(self, runs: list[str]) -> None:
+    def refresh_tables(self, runs: list[str], epoch_id: int) -> None:
         """Recompute the rows of the keys the touched runs carry; publish channels, then videos."""
         if not runs:
             return
@@ -115,16 +148,41 @@ class LogState:
         last_ch = latest_per_key(cand, ["channel_id"],
                                  [F.col("run_start"), F.col("run_id"), F.col("seq"), F.col("pos")], CHANNEL_COLUMNS)
         new_ch = _guarded(last_ch, self.store.read("base_channels"), "channel_id", CHANNEL_COLUMNS)
-        current = self.store.read("channels")
-        self.store.write("channels", current.join(touched_ch, "channel_id", "left_anti").unionByName(new_ch))
+        self.replace_keys("channels", "channel_id", touched_ch, new_ch, CHANNEL_COLUMNS, epoch_id)
 
         rv = self._read("run_videos")
         touched_v = rv.filter(F.col("run_id").isin(runs)).select("video_id").distinct()
         vcand = rv.join(touched_v, "video_id", "left_semi")
         last_v = latest_per_key(vcand, ["video_id"], [F.col("run_start"), F.col("run_id")], VIDEO_COLUMNS)
         new_v = _guarded(last_v, self.store.read("base_videos"), "video_id", VIDEO_COLUMNS)
-        current_v = self.store.read("videos")
-        self.store.write("videos", current_v.join(touched_v, "video_id", "left_anti").unionByName(new_v))
+        self.replace_keys("videos", "video_id", touched_v, new_v, VIDEO_COLUMNS, epoch_id)
+
+    def replace_keys(self, name: str, key: str, touched: DataFrame, new_rows: DataFrame, columns: list[str],
+                      epoch_id: int) -> None:
+        """Replace the rows of ``touched`` keys by ``new_rows``, rewriting only the buckets they fall in.
+
+        The staged folder of an epoch is complete once it has ``_SUCCESS``; a
+        replayed epoch reuses it, because the table may already hold part of
+        its content. The bucket ids collected to the driver are at most
+        ``buckets`` small integers.
+        """
+        stage = self._path(f"staging/{name}/epoch={epoch_id}")
+        made_here = False
+        if not _fs_exists(self.spark, f"{stage}/_SUCCESS"):
+            buckets = [r[0] for r in touched.select(key_bucket(F.col(key), self.buckets)).distinct().collect()]
+            if not buckets:
+                return
+            current = self.read_keyed(name).filter(F.col("bucket").isin(buckets))
+            kept = current.join(touched, key, "left_anti")
+            fresh = new_rows.select(*columns, key_bucket(F.col(key), self.buckets))
+            staged = kept.select(*columns, "bucket").unionByName(fresh)
+            staged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(stage)
+            made_here = True
+        (self.spark.read.parquet(stage).select(*columns, "bucket").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.keyed_path(name)))
+        if made_here:
+            p, fs = _fs(self.spark, stage)
+            fs.delete(p, True)
 
 
 def _guarded(incoming: DataFrame, base: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -148,14 +206,19 @@ def read_landed_log(spark: SparkSession, landing: str, fmt: str = "parquet", max
 
 def start_incremental_ingest(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
                              base_videos: DataFrame, base_channels: DataFrame, fmt: str = "parquet",
-                             max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Apply landed log files to the channels and videos tables as they arrive."""
-    state = LogState(spark, state_root)
+                             max_files: int | None = None, available_now: bool = True,
+                             buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+    """Apply landed log files to the channels and videos tables as they arrive.
+
+    ``buckets`` is the number of key hash buckets of the two tables; a restart
+    keeps the number recorded when the state folder was first used.
+    """
+    state = LogState(spark, state_root, buckets)
     state.start(base_videos, base_channels)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         runs = state.update(batch, epoch_id)
-        state.refresh_tables(runs)
+        state.refresh_tables(runs, epoch_id)
 
     writer = read_landed_log(spark, landing, fmt, max_files).writeStream.foreachBatch(apply).option(
         "checkpointLocation", checkpoint)
@@ -180,9 +243,14 @@ def start_collection_report(spark: SparkSession, landing: str, state_root: str,
 
 
 def incremental_tables(spark: SparkSession, state_root: str) -> tuple[DataFrame, DataFrame]:
-    """The (videos, channels) tables as the incremental load left them."""
-    store = TableStore(spark, f"{state_root.rstrip('/')}/tables")
-    return store.read("videos"), store.read("channels")
+    """The (videos, channels) tables as the incremental load left them.
+
+    Read them between micro-batches: a batch that is publishing may have
+    replaced some of its buckets and not yet the others.
+    """
+    state = LogState(spark, state_root)
+    return (state.read_keyed("videos").select(*VIDEO_COLUMNS),
+            state.read_keyed("channels").select(*CHANNEL_COLUMNS))
 
 
 def current_report(spark: SparkSession, state_root: str) -> DataFrame:
@@ -191,6 +259,6 @@ def current_report(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 __all__ = [
-    "LogState", "current_report", "incremental_tables", "read_landed_log", "report_from", "start_collection_report",
-    "start_incremental_ingest",
+    "DEFAULT_BUCKETS", "LogState", "current_report", "incremental_tables", "key_bucket", "read_landed_log",
+    "report_from", "start_collection_report", "start_incremental_ingest",
 ]
