@@ -45,3 +45,31 @@ def test_running_sum_matches_global_window(spark):
     expect = df.withColumn("cum", F.sum("w").over(w))
     assert rows_of([tuple(r) for r in got.select("v", "w", "cum").collect()]) == rows_of(
         [tuple(r) for r in expect.collect()])
+
+
+def test_exact_quantiles_by_rank_match_percentile(spark):
+    from vidlytics.operators import exact_quantiles_by_rank
+    # A hot group with many distinct values and ties, a one-value group, a
+    # two-value group, an all-NULL group and a NULL group.
+    rows = [("hot", float((i * 37) % 1999) if i % 9 else None) for i in range(3000)]
+    rows += [("one", 5.0), ("two", 1.0), ("two", 4.0), ("none", None)]
+    rows += [(None, float(i)) for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    ps = [0.0, 0.25, 0.5, 0.9, 0.99, 1.0]
+    got = exact_quantiles_by_rank(df, "x", ps, group=["g"])
+    expect = df.filter(F.col("x").isNotNull()).groupBy("g").agg(
+        F.percentile("x", F.array(*[F.lit(p) for p in ps])).alias("q"))
+    assert rows_of([tuple(r) for r in got.collect()]) == rows_of([tuple(r) for r in expect.collect()])
+
+    whole = exact_quantiles_by_rank(df, "x", [0.5]).first()["q"]
+    assert whole == df.agg(F.percentile("x", F.array(F.lit(0.5)))).first()[0]
+
+
+def test_grouped_running_sum_matches_window(spark):
+    rows = [("hot", i, (i % 5) - 1) for i in range(700)] + [(f"g{i % 9}", i, 1) for i in range(90)] + [(None, 3, 4)]
+    df = spark.createDataFrame(rows, "g string, v int, w long")
+    got = running_sum(df, [F.col("v")], "w", "cum", group=["g"], partitions=5)
+    win = Window.partitionBy("g").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    expect = df.withColumn("cum", F.sum("w").over(win))
+    assert rows_of([tuple(r) for r in got.select("g", "v", "w", "cum").collect()]) == rows_of(
+        [tuple(r) for r in expect.collect()])

@@ -12,12 +12,12 @@ from vidlytics.operators.quantiles import (
     equal_count_buckets,
     exact_quantile,
     exact_quantiles,
+    exact_quantiles_by_rank,
 )
 from vidlytics.operators.ranking import best_per_group, rank_within_groups, running_sum, top_k, top_k_per_group
 
 __all__ = [
     "approx_quantile", "approx_quantiles", "best_per_group", "equal_count_buckets", "equal_width_bin",
-    "exact_quantile", "exact_quantiles", "gaussian_kernel_sum", "join_on", "kde_scale", "latest_per_key", "rank_within_groups", "running_sum",
-    "top_k",
-    "top_k_per_group", "upsert",
+    "exact_quantile", "exact_quantiles", "exact_quantiles_by_rank", "gaussian_kernel_sum", "join_on", "kde_scale",
+    "latest_per_key", "rank_within_groups", "running_sum", "top_k", "top_k_per_group", "upsert",
 ]

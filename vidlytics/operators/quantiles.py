@@ -70,3 +70,50 @@ def equal_count_buckets(df: DataFrame, value: str, n: int) -> DataFrame:
         "rows", F.least(F.col("hi"), last_row(F.col("b"))) - F.greatest(F.col("lo"), first_row(F.col("b"))) + 1)
     return spans.groupBy(F.col("b").cast("int").alias("bucket")).agg(
         F.min("v").alias("min_value"), F.max("v").alias("max_value"), F.sum("rows").cast("long").alias("count"))
+
+
+def exact_quantiles_by_rank(df: DataFrame, value: str, ps: Sequence[float], group: Sequence[str] = (),
+                            out_col: str = "q") -> DataFrame:
+    """Exact interpolated quantiles per group, without holding a group's values in one task.
+
+    Gives what ``percentile`` gives over the non-NULL values: with n values and
+    h = (n - 1) * p, the values at 0-based ranks floor(h) and ceil(h),
+    linearly interpolated. ``percentile`` keeps every distinct value of a
+    group in one task's memory, which fails for a column such as view counts
+    whose distinct values grow with the rows. Here rows are counted per
+    (group, value) with a map-side aggregate, a distributed running count
+    (``running_sum``) gives each distinct value its rank range, and one more
+    aggregate, partially combined per task, picks the values at the wanted
+    ranks.
+
+    Returns the group columns and ``out_col``, an array of doubles in the
+    order of ``ps``. Groups without non-NULL values are absent.
+    """
+    from vidlytics.operators.merge import join_on
+    from vidlytics.operators.ranking import running_sum
+
+    keys = list(group) or ["__all"]
+    vals = df.select(*([F.col(g) for g in group] or [F.lit(0).alias("__all")]),
+                     F.col(value).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
+    counts = vals.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__c"))
+    cum = running_sum(counts, [F.col("__v").asc()], "__c", "__hi", group=keys)
+    sizes = counts.groupBy(*keys).agg(F.sum("__c").alias("__n"))
+    j = join_on(cum, sizes, keys)
+    first, last = F.col("__hi") - F.col("__c"), F.col("__hi") - 1
+
+    def bounds(p: float) -> tuple[Column, Column, Column]:
+        h = (F.col("__n") - 1).cast("double") * F.lit(float(p))
+        return h, F.floor(h), F.ceil(h)
+
+    aggs = []
+    for i, p in enumerate(ps):
+        _, lo, hi = bounds(p)
+        aggs.append(F.max(F.when((first <= lo) & (lo <= last), F.col("__v"))).alias(f"__a{i}"))
+        aggs.append(F.max(F.when((first <= hi) & (hi <= last), F.col("__v"))).alias(f"__b{i}"))
+    picked = j.groupBy(*keys, "__n").agg(*aggs)
+    qs = []
+    for i, p in enumerate(ps):
+        h, lo, hi = bounds(p)
+        a, b = F.col(f"__a{i}"), F.col(f"__b{i}")
+        qs.append(F.when(lo == hi, a).otherwise((hi - h) * a + (h - lo) * b))
+    return picked.select(*group, F.array(*qs).alias(out_col))

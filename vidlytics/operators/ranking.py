@@ -95,27 +95,37 @@ def rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Colu
     return out.drop("__part", "__local", "__offset")
 
 
-def running_sum(df: DataFrame, order: Sequence[Column], weight: str, out_col: str,
+def running_sum(df: DataFrame, order: Sequence[Column], weight: str, out_col: str, group: Sequence[str] = (),
                 partitions: int | None = None) -> DataFrame:
-    """Running total of ``weight`` over all rows in ``order``, without a single-task window.
-
-    A window with no partitioning sorts every row in one task. Here the rows
-    are range-partitioned on ``order``; each partition sums its own rows in
-    order, and the totals of all earlier partitions (one row per partition, so
-    a broadcast of known size) are added as an offset. ``order`` must be unique
-    per row for the running total to be deterministic. The range-partitioned
+    """Running total of ``weight`` in ``order`` within each group (over all rows when no group).
+
+    A window sends a whole group (or, with no group, every row) to one task.
+    Here the rows are range-partitioned on (group, order), which splits a large
+    group across many partitions; each partition sums its own rows in order,
+    and the totals of the group's rows in earlier partitions (one row per group
+    and partition) are added as an offset. ``order`` must be unique within a
+    group for the running total to be deterministic. The range-partitioned
     rows are checkpointed so that every row's partition is fixed before it is
     counted.
     """
+    from vidlytics.operators.merge import join_on
     from vidlytics.session import ensure_checkpoint_dir
 
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
+    group = list(group)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
-    totals = ranged.groupBy("__part").agg(F.sum(weight).alias("__t"))
-    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("__part", F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__offset"))
-    local = Window.partitionBy("__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = ranged.withColumn("__local", F.sum(weight).over(local)).join(F.broadcast(offsets), "__part")
+    ranged = df.repartitionByRange(n, *[F.col(g).asc_nulls_first() for g in group], *order)
+    ranged = ranged.withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
+    totals = ranged.groupBy(*group, "__part").agg(F.sum(weight).alias("__t"))
+    before = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group, "__part", F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__offset"))
+    local = Window.partitionBy(*group, "__part").orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                                                               Window.currentRow)
+    summed = ranged.withColumn("__local", F.sum(weight).over(local))
+    if group:
+        out = join_on(summed, offsets, [*group, "__part"])
+    else:
+        # One row per partition: a broadcast of known size.
+        out = summed.join(F.broadcast(offsets), "__part")
     return out.withColumn(out_col, F.col("__local") + F.col("__offset")).drop("__part", "__local", "__offset")

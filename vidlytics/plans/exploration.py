@@ -21,6 +21,7 @@ from vidlytics.operators import (
     approx_quantiles,
     equal_width_bin,
     exact_quantiles,
+    exact_quantiles_by_rank,
     gaussian_kernel_sum,
     join_on,
     kde_scale,
@@ -115,13 +116,23 @@ def engagement_kde(vc: DataFrame, col: str = "engagement_rate", points: int = KD
     return _kde(values, points, st["a"], st["b"], h, n)
 
 
+_MEDIAN_MEASURES = {"median_engagement": "engagement_rate", "median_views": "view_count",
+                    "median_like_ratio": "like_to_view_ratio"}
+
+
 def global_medians(vc: DataFrame) -> DataFrame:
-    """Exact medians (mean of the two middle values for an even count)."""
-    return vc.agg(
-        F.median(F.col("engagement_rate").cast("double")).alias("median_engagement"),
-        F.median(F.col("view_count").cast("double")).alias("median_views"),
-        F.median(F.col("like_to_view_ratio").cast("double")).alias("median_like_ratio"),
-    )
+    """Exact medians (mean of the two middle values for an even count).
+
+    View counts have about as many distinct values as rows, so the medians
+    are taken by rank (``exact_quantiles_by_rank``) rather than with
+    ``median``, which holds every distinct value in one task. The three
+    measures are stacked as groups of one pass and turned back into one row.
+    """
+    stacked = vc.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("measure"), F.col(col).cast("double").alias("x"))
+        for name, col in _MEDIAN_MEASURES.items()])))
+    q = exact_quantiles_by_rank(stacked, "x", [0.5], group=["measure"])
+    return q.agg(*[F.max(F.when(F.col("measure") == name, F.col("q")[0])).alias(name) for name in _MEDIAN_MEASURES])
 
 
 def approx_global_medians(vc: DataFrame) -> DataFrame:
@@ -164,8 +175,9 @@ def views_violin_by_tier(vc: DataFrame, col: str = "view_count", by: str = "perf
     """Per group: quartiles and a Gaussian density on a grid extended two bandwidths past min and max."""
     rows = vc.filter(F.col(by).isNotNull() & F.col(col).isNotNull()).select(by, F.col(col).cast("double").alias("x"))
     st = rows.groupBy(by).agg(
-        F.count("x").alias("__n"), F.min("x").alias("__a"), F.max("x").alias("__b"),
-        F.stddev_samp("x").alias("__sd"), exact_quantiles(F.col("x"), [0.25, 0.5, 0.75]).alias("__q"))
+        F.count("x").alias("__n"), F.min("x").alias("__a"), F.max("x").alias("__b"), F.stddev_samp("x").alias("__sd"))
+    # View counts are nearly all distinct: quartiles by rank, not a per-group value map.
+    st = join_on(st, exact_quantiles_by_rank(rows, "x", [0.25, 0.5, 0.75], group=[by], out_col="__q"), [by])
     st = st.withColumn("__h", F.col("__sd") * F.pow(F.col("__n").cast("double"), F.lit(-0.2)))
     st = st.filter((F.col("__n") >= 2) & (F.col("__h") > 0)).withColumn(
         "__lo", F.col("__a") - F.col("__h") * 2).withColumn("__hi", F.col("__b") + F.col("__h") * 2)
