@@ -5,8 +5,9 @@ state lives in tables under one store folder, so a restart from the stream
 checkpoint resumes without loss, and re-running an epoch writes the same
 result again:
 
-- ``log/epoch=<id>``: the envelopes of each micro-batch (an epoch
-  that is replayed overwrites its own folder).
+- ``log/run_id=<run>/epoch=<id>``: the envelopes of each micro-batch, by
+  run, so a batch reads back only the runs it touches (a replayed epoch
+  overwrites its own folders).
 - ``channel_items`` and ``run_videos``: per run, the extracted channel items
   and the run's loadable videos (first sighting wins, channel present in the
   run). They are partitioned by ``run_id`` and only the runs a batch touches
@@ -106,7 +107,9 @@ class LogState:
         # Replayed envelopes are exact copies; they are kept here and collapse in
         # the per-key reductions below, so whole envelopes are never shuffled.
         env = batch.select(*API_LOG.fieldNames())
-        env.write.mode("overwrite").parquet(f"{self._path('log')}/epoch={epoch_id}")
+        (env.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "epoch").parquet(self._path("log")))
+        # One value per collection run in the batch: a short list.
         runs = [r[0] for r in env.select("run_id").distinct().collect()]
         if not runs:
             return []
