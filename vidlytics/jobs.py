@@ -99,6 +99,14 @@ def duration_performance(spark, tables):
     return reports.duration_performance(_vc(spark, tables))
 
 
+def engagement_by_duration_and_tier(spark, tables):
+    return reports.engagement_by_duration_and_tier(_vc(spark, tables))
+
+
+def weekly_channel_rank(spark, tables):
+    return reports.weekly_channel_rank(_vc(spark, tables))
+
+
 def top_quintile_channels(spark, tables):
     return reports.top_quintile_channels(_vc(spark, tables))
 

@@ -1,4 +1,4 @@
-"""The twenty analyses over the analysis table (``vc``).
+"""The analyses over the analysis table (``vc``): the twenty reports and two more views.
 
 Each is a function of the analysis DataFrame and keyword parameters. Group
 keys keep NULL as a group of its own, as SQL does. Every aggregate is an
@@ -13,7 +13,16 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidlytics.functions import mean, rounded_quotient, strip_ws, title_bucket_order, title_length_bucket, total
+from vidlytics.functions import (
+    DURATION_CLASSES,
+    TIERS,
+    mean,
+    rounded_quotient,
+    strip_ws,
+    title_bucket_order,
+    title_length_bucket,
+    total,
+)
 from vidlytics.operators import (
     best_per_group,
     equal_count_buckets,
@@ -203,6 +212,35 @@ def duration_performance(vc: DataFrame) -> DataFrame:
         mean(_eng()).alias("avg_engagement_rate")).orderBy(F.col("avg_views").desc_nulls_last())
 
 
+def engagement_by_duration_and_tier(vc: DataFrame) -> DataFrame:
+    """Videos, mean engagement and mean views per (duration class, performance tier) pair that occurs.
+
+    A two-way view of the two classes the cleaning adds, in class order
+    (Short to Long, Viral to Low).
+    """
+    g = vc.groupBy("duration_category", "performance_tier").agg(
+        F.count(F.lit(1)).alias("video_count"), mean(_eng()).alias("avg_engagement_rate"),
+        mean(_views()).alias("avg_views"))
+    order = [F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(col))
+             for col, classes in (("duration_category", DURATION_CLASSES), ("performance_tier", TIERS))]
+    return g.orderBy(*order, "duration_category", "performance_tier")
+
+
+def weekly_channel_rank(vc: DataFrame) -> DataFrame:
+    """Each channel's rank within its category per ISO week (Monday start) of publishing.
+
+    Weekly views are the channel's views of videos of that category published
+    in that week; ties share a rank and leave a gap. The ranking runs over
+    (category, week, channel) aggregates with ``rank_within_groups``, so a
+    category-week holding most channels is still ranked by many tasks.
+    """
+    wk = vc.filter(F.col("published_at").isNotNull()).withColumn(
+        "week_start", F.to_date(F.date_trunc("week", F.col("published_at"))))
+    g = wk.groupBy("category", "week_start", *CHANNEL).agg(F.sum(_views()).alias("weekly_views"))
+    return rank_within_groups(g, ["category", "week_start"], [F.col("weekly_views").desc_nulls_last()],
+                              method="rank", rank_col="views_rank")
+
+
 def top_quintile_channels(vc: DataFrame, frac: Decimal = Decimal("0.2")) -> DataFrame:
     """The best ceil(frac * channels) channels of each category by mean engagement.
 
