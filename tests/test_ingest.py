@@ -128,3 +128,43 @@ def test_enforce_channel_fk_partitions_rows(spark, odd):
     res = ingest.enforce_channel_fk(videos, channels)
     assert res.kept.count() + res.skipped.first()[0] == videos.count()
     assert res.kept.join(channels, "channel_id", "left_anti").count() == 0
+
+
+def _growth_by_rules(envs):
+    """Channel growth by the rules: last sighting within a run, first and latest run by start time."""
+    from decimal import ROUND_HALF_UP, Decimal
+
+    starts = brute.run_starts(envs)
+    in_run = {}
+    for c in brute.extract_channels(envs):
+        k = (c["channel_id"], c["run_id"])
+        if k not in in_run or (c["seq"], c["pos"]) > (in_run[k]["seq"], in_run[k]["pos"]):
+            in_run[k] = c
+    by_channel = {}
+    for (cid, _), c in in_run.items():
+        by_channel.setdefault(cid, []).append(c)
+    out = []
+    for cid, rows in by_channel.items():
+        if len(rows) < 2:
+            continue
+        rows.sort(key=lambda c: (starts[c["run_id"]], c["run_id"]))
+        f, last = rows[0], rows[-1]
+        subs = last["subscriber_count"] - f["subscriber_count"]
+        pct = None
+        if f["subscriber_count"]:
+            q = Decimal(subs * 100) / Decimal(f["subscriber_count"])
+            pct = float(q.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+        out.append((cid, f["run_id"], last["run_id"], f["collected_at"], last["collected_at"], f["subscriber_count"],
+                    last["subscriber_count"], subs, last["total_channel_views"] - f["total_channel_views"],
+                    last["total_video_count"] - f["total_video_count"], pct))
+    return out
+
+
+@pytest.mark.parametrize("name", ["sf0.1", "odd"])
+def test_channel_growth_matches_rules(spark, data_root, name):
+    path = f"{data_root}/{name}"
+    got = ingest.channel_growth(read_table(spark, path, "api_log"))
+    expect = _growth_by_rules(brute.envelopes(pd.read_parquet(f"{path}/api_log.parquet")))
+    if name == "sf0.1":
+        assert len(expect) > 100
+    assert rows_of([tuple(r) for r in got.collect()]) == rows_of(expect)

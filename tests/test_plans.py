@@ -47,10 +47,40 @@ def test_deciles_window_runs_over_distinct_values(spark, sf01):
     df = jobs.engagement_deciles(spark, sf01)
     df.collect()
     p = df._jdf.queryExecution().executedPlan().toString()
-    # The only single-partition exchange follows an aggregate over distinct values.
+    # Buckets come from a distributed running count, not an ntile window over rows.
     assert "ntile" not in p.lower()
 
 
 def test_filter_pushed_to_scan(spark, sf01):
     p = plan(jobs.category_top_videos(spark, sf01))
     assert "PushedFilters: [IsNotNull(category), EqualTo(category,Gaming)]" in p
+
+
+def test_run_level_join_is_broadcast(spark, sf01):
+    from vidlytics.plans import ingest
+    from vidlytics.sources import read_table
+    p = plan(ingest.channel_growth(read_table(spark, sf01, "api_log")))
+    assert "BroadcastHashJoin" in p
+    # Rows are shuffled by run only as partial aggregates (one row per run and task).
+    lines = p.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning(run_id" in line:
+            assert "HashAggregate" in lines[i + 1] and "partial_" in lines[i + 1]
+
+
+def test_join_small_falls_back_beyond_bound(spark):
+    from compare import rows_of
+    from pyspark.sql import functions as F
+
+    from vidlytics.operators import join_small
+    big = spark.range(200).select((F.col("id") % 3).alias("k"), F.col("id"))
+    small = spark.createDataFrame([(0, "a"), (1, "b")], "k long, v string")
+    wide = join_small(big, small, ["k"])
+    narrow = join_small(big, small, ["k"], max_rows=1)
+    assert rows_of([tuple(r) for r in wide.collect()]) == rows_of([tuple(r) for r in narrow.collect()])
+    assert wide.count() == 134
+
+
+def test_medians_are_taken_by_rank(spark, sf01):
+    p = plan(jobs.global_medians(spark, sf01)).lower()
+    assert "percentile(" not in p and "median(" not in p

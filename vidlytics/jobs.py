@@ -418,6 +418,10 @@ def ingest_log(spark, tables):
     return _load_log(spark, tables, "ingest_log")[1]
 
 
+def channel_growth(spark, tables):
+    return ingest.channel_growth(_t(spark, tables, "api_log"))
+
+
 def ingest_log_channels(spark, tables):
     return _load_log(spark, tables, "ingest_log_channels")[2]
 

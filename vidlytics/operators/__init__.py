@@ -5,7 +5,7 @@ from vidlytics.operators.density import (
     gaussian_kernel_sum,
     kde_scale,
 )
-from vidlytics.operators.merge import join_on, latest_per_key, upsert
+from vidlytics.operators.merge import BROADCAST_MAX_ROWS, join_on, join_small, latest_per_key, upsert
 from vidlytics.operators.quantiles import (
     approx_quantile,
     approx_quantiles,
@@ -17,7 +17,8 @@ from vidlytics.operators.quantiles import (
 from vidlytics.operators.ranking import best_per_group, rank_within_groups, running_sum, top_k, top_k_per_group
 
 __all__ = [
-    "approx_quantile", "approx_quantiles", "best_per_group", "equal_count_buckets", "equal_width_bin",
-    "exact_quantile", "exact_quantiles", "exact_quantiles_by_rank", "gaussian_kernel_sum", "join_on", "kde_scale",
-    "latest_per_key", "rank_within_groups", "running_sum", "top_k", "top_k_per_group", "upsert",
+    "BROADCAST_MAX_ROWS", "approx_quantile", "approx_quantiles", "best_per_group", "equal_count_buckets",
+    "equal_width_bin", "exact_quantile", "exact_quantiles", "exact_quantiles_by_rank", "gaussian_kernel_sum",
+    "join_on", "join_small", "kde_scale", "latest_per_key", "rank_within_groups", "running_sum", "top_k",
+    "top_k_per_group", "upsert",
 ]

@@ -52,3 +52,22 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
         cond = c if cond is None else (cond & c)
     out = left.join(renamed, cond, how)
     return out.drop(*[f"__rk{i}" for i in range(len(keys))])
+
+
+# Largest row count of a narrow side (a key and a few columns) that
+# ``join_small`` broadcasts; about 10 MB at 100 bytes a row.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def join_small(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with a side that is usually small, such as one row per collection run.
+
+    The small side is counted first. Within ``max_rows`` it is broadcast, so
+    ``big`` is joined where it lies and never shuffled on a key, such as a
+    run id, that may hold a third of its rows. Beyond the bound the join is a
+    plain shuffle join, whose skewed partitions adaptive execution splits.
+    """
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), list(keys), how)
+    return big.join(small, list(keys), how)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vidlytics.functions import (
     engagement_ratios,
+    rounded_quotient,
     parse_count,
     parse_duration,
     parse_published,
@@ -25,7 +26,7 @@ from vidlytics.functions import (
     upload_day,
     upload_hour,
 )
-from vidlytics.operators import best_per_group, latest_per_key, upsert
+from vidlytics.operators import best_per_group, join_small, latest_per_key, upsert
 from vidlytics.schemas import CHANNEL_COLUMNS, VIDEO_COLUMNS
 from vidlytics.sources.api_log import CHANNELS, SEARCH, VIDEOS, route_items
 
@@ -127,7 +128,7 @@ def skipped_for_channel(videos: DataFrame, channels: DataFrame) -> DataFrame:
 
 def latest_run_rows(rows: DataFrame, starts: DataFrame, key: str, columns: list[str], within: list[str]) -> DataFrame:
     """One row per ``key``: from the latest run, then the greatest ``within`` order inside it."""
-    j = rows.join(starts, "run_id", "inner")
+    j = join_small(rows, starts, ["run_id"])
     order = [F.col("run_start"), F.col("run_id"), *[F.col(c) for c in within]]
     return latest_per_key(j, [key], order, columns)
 
@@ -195,6 +196,34 @@ def report_from(loaded_videos: DataFrame, first_channels: DataFrame) -> DataFram
     return out.orderBy(F.col("category").asc_nulls_last())
 
 
+def channel_growth(log: DataFrame) -> DataFrame:
+    """Change of each channel's counts between its first and its latest collection run.
+
+    Within a run a channel's last sighting (greatest seq, pos) stands, as in
+    the log load; runs are ordered by their first call. Channels seen in only
+    one run are left out. One aggregate per channel with map-side partial
+    results: the first row is the minimum by (run_start, run_id, -seq, -pos),
+    the latest the maximum by (run_start, run_id, seq, pos), so replayed
+    envelopes collapse and no channel's sightings are gathered in one task.
+    """
+    chans = join_small(extract_channels(log, dedupe=False), run_starts(log), ["run_id"])
+    row = F.struct("run_id", "collected_at", "subscriber_count", "total_channel_views", "total_video_count")
+    first = F.min_by(row, F.struct("run_start", "run_id", -F.col("seq"), -F.col("pos")))
+    last = F.max_by(row, F.struct("run_start", "run_id", "seq", "pos"))
+    g = chans.groupBy("channel_id").agg(first.alias("f"), last.alias("l")).filter(
+        F.col("f.run_id") != F.col("l.run_id"))
+    subs = F.col("l.subscriber_count") - F.col("f.subscriber_count")
+    return g.select(
+        "channel_id", F.col("f.run_id").alias("first_run_id"), F.col("l.run_id").alias("last_run_id"),
+        F.col("f.collected_at").alias("first_collected_at"), F.col("l.collected_at").alias("last_collected_at"),
+        F.col("f.subscriber_count").alias("first_subscribers"), F.col("l.subscriber_count").alias("last_subscribers"),
+        subs.alias("subscriber_change"),
+        (F.col("l.total_channel_views") - F.col("f.total_channel_views")).alias("view_change"),
+        (F.col("l.total_video_count") - F.col("f.total_video_count")).alias("video_count_change"),
+        rounded_quotient(subs, F.col("f.subscriber_count"), 2, times=100).alias("subscriber_growth_pct"),
+    )
+
+
 def missing_channels(videos: DataFrame, channels: DataFrame) -> DataFrame:
     """Channel ids referenced by videos but absent from channels, with how many videos refer to each."""
     refs = videos.filter(F.col("channel_id").isNotNull()).select("channel_id")
