@@ -36,16 +36,19 @@ def upsert(target: DataFrame, incoming: DataFrame, key: Sequence[str], columns:
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
-            null_safe: bool = True) -> DataFrame:
+            null_safe: bool = True, broadcast_right: bool = False) -> DataFrame:
     """Equi-join on ``keys`` that keeps one copy of each key column.
 
     With ``null_safe`` a NULL key matches a NULL key, as a group of its own.
     The right side's keys are renamed first, so both sides may derive from the
-    same table without ambiguous references.
+    same table without ambiguous references. ``broadcast_right`` is for a
+    right side whose size the caller has checked.
     """
     renamed = right
     for i, k in enumerate(keys):
         renamed = renamed.withColumnRenamed(k, f"__rk{i}")
+    if broadcast_right:
+        renamed = F.broadcast(renamed)
     cond = None
     for i, k in enumerate(keys):
         c = left[k].eqNullSafe(renamed[f"__rk{i}"]) if null_safe else (left[k] == renamed[f"__rk{i}"])
@@ -60,14 +63,16 @@ BROADCAST_MAX_ROWS = 100_000
 
 
 def join_small(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``big`` with a side that is usually small, such as one row per collection run.
+               max_rows: int = BROADCAST_MAX_ROWS, null_safe: bool = False) -> DataFrame:
+    """Join ``big`` with a side that is usually small: one row per collection run, category or tier.
 
     The small side is counted first. Within ``max_rows`` it is broadcast, so
     ``big`` is joined where it lies and never shuffled on a key, such as a
-    run id, that may hold a third of its rows. Beyond the bound the join is a
-    plain shuffle join, whose skewed partitions adaptive execution splits.
+    run id or a category, that may hold a third of its rows. Beyond the bound
+    the join is a plain shuffle join, whose skewed partitions adaptive
+    execution splits. ``null_safe`` joins as ``join_on`` does.
     """
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), list(keys), how)
-    return big.join(small, list(keys), how)
+    fits = small.count() <= max_rows
+    if null_safe:
+        return join_on(big, small, keys, how, null_safe=True, broadcast_right=fits)
+    return big.join(F.broadcast(small) if fits else small, list(keys), how)

@@ -24,6 +24,7 @@ from vidlytics.operators import (
     exact_quantiles_by_rank,
     gaussian_kernel_sum,
     join_on,
+    join_small,
     kde_scale,
     top_k,
 )
@@ -160,7 +161,7 @@ def engagement_box_stats(vc: DataFrame, col: str = "engagement_rate", by: str =
         by, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     q = q.withColumn("__lo", F.col("q1") - (F.col("q3") - F.col("q1")) * 1.5).withColumn(
         "__hi", F.col("q3") + (F.col("q3") - F.col("q1")) * 1.5)
-    j = join_on(rows, q, [by])
+    j = join_small(rows, q, [by], null_safe=True)
     x = F.col("x")
     out = j.groupBy(by, "q1", "median", "q3").agg(
         F.min(F.when(x >= F.col("__lo"), x)).alias("whisker_lo"),
@@ -181,7 +182,7 @@ def views_violin_by_tier(vc: DataFrame, col: str = "view_count", by: str = "perf
     st = st.withColumn("__h", F.col("__sd") * F.pow(F.col("__n").cast("double"), F.lit(-0.2)))
     st = st.filter((F.col("__n") >= 2) & (F.col("__h") > 0)).withColumn(
         "__lo", F.col("__a") - F.col("__h") * 2).withColumn("__hi", F.col("__b") + F.col("__h") * 2)
-    j = join_on(rows, st, [by])
+    j = join_small(rows, st, [by], null_safe=True)
     step = (F.col("__hi") - F.col("__lo")) / (points - 1)
     grid = j.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     g = F.col("__lo") + F.col("point") * step

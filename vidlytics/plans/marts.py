@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vidlytics.functions import mean, total
-from vidlytics.operators import top_k
+from vidlytics.operators import join_small, top_k
 from vidlytics.schemas import VIDEOS_CLEANED
 from vidlytics.sources.csv import read_csv_typed, write_csv
 
@@ -118,8 +118,12 @@ def star_join(vc: DataFrame) -> DataFrame:
     slot = timing_analysis(vc).select("upload_day", "upload_hour",
                                       F.col("avg_engagement_rate").alias("slot_avg_engagement_rate"))
     base = vc.select("video_id", *CHANNEL_KEYS, "category", "performance_tier", "upload_day", "upload_hour")
-    out = (base.join(ch, CHANNEL_KEYS, "left").join(cat, "category", "left")
-           .join(tier, ["category", "performance_tier"], "left").join(slot, ["upload_day", "upload_hour"], "left"))
+    # The channel mart grows with the data and is a shuffle join; the other
+    # three are bounded by categories, tiers and slots and are broadcast.
+    out = base.join(ch, CHANNEL_KEYS, "left")
+    out = join_small(out, cat, ["category"], "left")
+    out = join_small(out, tier, ["category", "performance_tier"], "left")
+    out = join_small(out, slot, ["upload_day", "upload_hour"], "left")
     return out.select("video_id", "channel_avg_engagement_rate", "channel_videos_count",
                       "category_pct_of_total_views", "tier_pct_of_category", "slot_avg_engagement_rate")
 

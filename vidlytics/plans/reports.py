@@ -27,6 +27,7 @@ from vidlytics.operators import (
     best_per_group,
     equal_count_buckets,
     join_on,
+    join_small,
     rank_within_groups,
     top_k,
     top_k_per_group,
@@ -131,7 +132,7 @@ def running_video_total(vc: DataFrame) -> DataFrame:
 def above_category_average(vc: DataFrame) -> DataFrame:
     """Videos strictly above their category's exact mean engagement (compared as eng * n > sum)."""
     stats = vc.groupBy("category").agg(F.sum(_eng()).alias("__s"), F.count(_eng()).alias("__n"))
-    j = vc.join(stats, "category", "inner")
+    j = join_small(vc, stats, ["category"])
     return j.filter(_eng() * F.col("__n") > F.col("__s")).select(
         "category", "video_id", "title", "channel_name", "engagement_rate")
 
@@ -145,7 +146,7 @@ def channels_above_category(vc: DataFrame) -> DataFrame:
     ch = vc.groupBy("category", *CHANNEL).agg(
         F.try_divide(F.sum(_views()).cast("decimal(30,0)"), F.count(_views())).alias("__m"))
     cat = ch.groupBy("category").agg(F.sum("__m").alias("__s"), F.count("__m").alias("__k"))
-    j = join_on(ch, cat, ["category"])
+    j = join_small(ch, cat, ["category"], null_safe=True)
     # m > s / k, compared exactly as m * k > s on the fixed-scale channel means.
     return j.filter(F.col("__m") * F.col("__k") > F.col("__s")).select(
         "category", *CHANNEL, F.col("__m").cast("double").alias("avg_channel_views"),
