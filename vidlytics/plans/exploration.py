@@ -295,7 +295,10 @@ def key_insights(vc: DataFrame) -> DataFrame:
                                    F.count(F.lit(1)))).scalar()
     slots = vc.filter(F.col("upload_day").isNotNull() & F.col("upload_hour").isNotNull())
     slot = best_posting_slot(slots)
-    med = global_medians(vc)
+    # Both ratios have 4 decimal places, so their distinct values are bounded
+    # and Spark's exact median (a per-value count map) is safe here.
+    med = vc.agg(F.median(F.col("engagement_rate").cast("double")).alias("median_engagement"),
+                 F.median(F.col("like_to_view_ratio").cast("double")).alias("median_like_ratio"))
     c7 = best_group("duration_category", mean(F.col("engagement_rate")))
     steady = consistent_channels_sample(vc).limit(1)
     conc = top_view_concentration(vc)

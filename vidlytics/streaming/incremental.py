@@ -38,9 +38,9 @@ from vidlytics.plans.ingest import extract_channels, extract_videos, loadable_vi
 from vidlytics.schemas import API_LOG, CHANNEL_COLUMNS, VIDEO_COLUMNS
 from vidlytics.sources.store import TableStore
 
-# Hash buckets of the keyed tables. Fixed when a state folder is first used;
-# on a large table pick enough buckets that one holds a few hundred MB.
-DEFAULT_BUCKETS = 64
+# Rows per hash bucket of the keyed tables when the bucket count is derived
+# from the starting tables (a few hundred MB of video rows).
+ROWS_PER_BUCKET = 1_000_000
 
 
 def _fs(spark: SparkSession, path: str):
@@ -62,7 +62,7 @@ def key_bucket(key: Column, buckets: int) -> Column:
 class LogState:
     """The run-level state of an incremental log load, kept under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.store = TableStore(spark, f"{self.root}/tables")
@@ -88,10 +88,17 @@ class LogState:
         return self.spark.read.parquet(self.keyed_path(name)).select(*columns, "bucket")
 
     def start(self, base_videos: DataFrame, base_channels: DataFrame) -> None:
-        """Record the starting tables once; a restart keeps the recorded ones and their bucket count."""
+        """Record the starting tables once; a restart keeps the recorded ones and their bucket count.
+
+        Without a given bucket count there is one bucket per ``ROWS_PER_BUCKET``
+        rows of the larger starting table.
+        """
         if self.store.exists("settings"):
             self.buckets = self.store.read("settings").first()["buckets"]
         else:
+            if self.buckets is None:
+                rows = max(base_videos.count(), base_channels.count())
+                self.buckets = max(1, -(-rows // ROWS_PER_BUCKET))
             self.store.write("settings", self.spark.createDataFrame([(self.buckets,)], "buckets int"))
         for name, df in (("base_channels", base_channels), ("base_videos", base_videos)):
             if not self.store.exists(name):
@@ -210,11 +217,13 @@ def read_landed_log(spark: SparkSession, landing: str, fmt: str = "parquet", max
 def start_incremental_ingest(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
                              base_videos: DataFrame, base_channels: DataFrame, fmt: str = "parquet",
                              max_files: int | None = None, available_now: bool = True,
-                             buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+                             buckets: int | None = None) -> StreamingQuery:
     """Apply landed log files to the channels and videos tables as they arrive.
 
-    ``buckets`` is the number of key hash buckets of the two tables; a restart
-    keeps the number recorded when the state folder was first used.
+    ``buckets`` is the number of key hash buckets of the two tables (by
+    default one per ``ROWS_PER_BUCKET`` starting rows; give more when the
+    tables are expected to grow); a restart keeps the number recorded when the
+    state folder was first used.
     """
     state = LogState(spark, state_root, buckets)
     state.start(base_videos, base_channels)
@@ -262,6 +271,6 @@ def current_report(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 __all__ = [
-    "DEFAULT_BUCKETS", "LogState", "current_report", "incremental_tables", "key_bucket", "read_landed_log",
+    "LogState", "ROWS_PER_BUCKET", "current_report", "incremental_tables", "key_bucket", "read_landed_log",
     "report_from", "start_collection_report", "start_incremental_ingest",
 ]
