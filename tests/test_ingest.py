@@ -168,3 +168,13 @@ def test_channel_growth_matches_rules(spark, data_root, name):
     if name == "sf0.1":
         assert len(expect) > 100
     assert rows_of([tuple(r) for r in got.collect()]) == rows_of(expect)
+
+
+def test_log_load_jobs_equal_the_plan(spark, tables):
+    from vidlytics import jobs
+    res = ingest.ingest_log(read_table(spark, tables, "api_log"), read_table(spark, tables, "videos"),
+                            read_table(spark, tables, "channels"))
+    for got, expect in ((jobs.ingest_log(spark, tables), res.videos),
+                        (jobs.ingest_log_channels(spark, tables), res.channels)):
+        assert rows_of([tuple(r) for r in got.select(*expect.columns).collect()]) == rows_of(
+            [tuple(r) for r in expect.collect()])

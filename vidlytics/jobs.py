@@ -406,7 +406,12 @@ def collection_report(spark, tables):
 
 def _load_log(spark, tables, job: str) -> tuple[TableStore, DataFrame, DataFrame]:
     store = TableStore(spark, run_folder(spark, job))
-    res = ingest.ingest_log(_t(spark, tables, "api_log"), _t(spark, tables, "videos"), _t(spark, tables, "channels"))
+    log = _t(spark, tables, "api_log")
+    # The nested log is parsed once; the three outputs read the flat items.
+    vids = store.write("video_items", ingest.extract_videos(log, dedupe=False))
+    chans = store.write("channel_items", ingest.extract_channels(log, dedupe=False))
+    starts = store.write("run_starts", ingest.run_starts(log))
+    res = ingest.ingest_items(vids, chans, starts, _t(spark, tables, "videos"), _t(spark, tables, "channels"))
     # Channels are published before videos, so every loaded video's channel is present.
     channels = store.write("channels", res.channels)
     videos = store.write("videos", res.videos)

@@ -148,9 +148,17 @@ def ingest_log(log: DataFrame, stored_videos: DataFrame, stored_channels: DataFr
     Replayed envelopes give identical candidate rows, which the per-key
     reductions below collapse, so envelopes are never shuffled whole.
     """
-    starts = run_starts(log)
-    vids = extract_videos(log, dedupe=False)
-    chans = extract_channels(log, dedupe=False)
+    return ingest_items(extract_videos(log, dedupe=False), extract_channels(log, dedupe=False), run_starts(log),
+                        stored_videos, stored_channels)
+
+
+def ingest_items(vids: DataFrame, chans: DataFrame, starts: DataFrame, stored_videos: DataFrame,
+                 stored_channels: DataFrame) -> IngestResult:
+    """``ingest_log`` from already extracted video and channel items and the run starts.
+
+    A job that writes several outputs extracts the items once, writes them,
+    and passes the written tables here, so the nested log is parsed once.
+    """
     ch_rows = latest_run_rows(chans, starts, "channel_id", CHANNEL_COLUMNS, ["seq", "pos"])
     new_channels = upsert(stored_channels, ch_rows, ["channel_id"], CHANNEL_COLUMNS)
     loadable = loadable_videos(vids, chans)
