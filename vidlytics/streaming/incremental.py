@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vidlytics.operators import best_per_group, join_small, latest_per_key
+from vidlytics.operators import best_per_group, latest_per_key
 from vidlytics.plans.ingest import extract_channels, extract_videos, loadable_videos, report_from, run_starts
 from vidlytics.schemas import API_LOG, CHANNEL_COLUMNS, VIDEO_COLUMNS
 from vidlytics.sources.store import TableStore
@@ -122,11 +122,12 @@ class LogState:
             return []
         log = self.spark.read.schema(API_LOG).parquet(self._path("log"))
         run_env = log.filter(F.col("run_id").isin(runs))
-        starts = run_starts(run_env)
-        chans = join_small(extract_channels(run_env, with_category=True), starts, ["run_id"])
+        # One row per touched run, and those runs were just listed: a broadcast of known size.
+        starts = F.broadcast(run_starts(run_env))
+        chans = extract_channels(run_env, with_category=True).join(starts, "run_id")
         self._write_runs(chans, "channel_items")
         chans = self._read("channel_items").filter(F.col("run_id").isin(runs))
-        vids = join_small(loadable_videos(extract_videos(run_env, dedupe=False), chans), starts, ["run_id"])
+        vids = loadable_videos(extract_videos(run_env, dedupe=False), chans).join(starts, "run_id")
         self._write_runs(vids, "run_videos")
         return runs
 
