@@ -17,9 +17,14 @@ from pyspark.sql import functions as F
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 
-def gaussian_kernel_sum(x: Column, g: Column, h: Column) -> Column:
-    """Aggregate sum of exp(-(g - x)^2 / (2 h^2)) over the rows of a group."""
-    return F.sum(F.exp(-F.pow(g - x, 2) / (h * h * 2)))
+def gaussian_kernel_sum(x: Column, g: Column, h: Column, weight: Column | None = None) -> Column:
+    """Aggregate sum of exp(-(g - x)^2 / (2 h^2)) over the rows of a group.
+
+    ``weight`` counts each row that many times, for rows that stand for
+    several equal values.
+    """
+    k = F.exp(-F.pow(g - x, 2) / (h * h * 2))
+    return F.sum(k if weight is None else k * weight)
 
 
 def kde_scale(n: Column, h: Column) -> Column:

@@ -3,8 +3,11 @@
 Distribution statistics (min, max, count, deviation, quartiles) are computed
 in one aggregate and fetched as a single row; the histograms and densities
 are then one more aggregate each. A density is a partial aggregate by grid
-point: each value meets the fixed grid inside its task and only one partial
-sum per grid point and task is shuffled.
+point, so only one partial sum per grid point and task is shuffled. The
+engagement density first counts each distinct value (a bounded set for a
+4-place ratio) and weights its kernel by the count; the view densities of the
+violin plot, whose values are nearly all distinct, meet the grid row by row
+inside each task.
 """
 
 from __future__ import annotations
@@ -93,10 +96,13 @@ def views_log_histogram(vc: DataFrame, col: str = "view_count", bins: int = LOG_
 
 
 def _kde(values: DataFrame, points: int, a: float, b: float, h: float, n: int) -> DataFrame:
+    """Density on the grid. Each distinct value is counted first (4-place ratios
+    have a bounded number of them) and meets the grid once, weighted by its count."""
     step = (b - a) / (points - 1)
-    grid = values.select(F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"), "x")
+    counts = values.groupBy("x").agg(F.count(F.lit(1)).alias("w"))
+    grid = counts.select(F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"), "x", "w")
     g = F.lit(a) + F.col("point") * F.lit(step)
-    sums = grid.groupBy("point").agg(gaussian_kernel_sum(F.col("x"), g, F.lit(h)).alias("s"))
+    sums = grid.groupBy("point").agg(gaussian_kernel_sum(F.col("x"), g, F.lit(h), F.col("w")).alias("s"))
     return sums.select(
         F.col("point").cast("int"), (F.lit(a) + F.col("point") * F.lit(step)).alias("x"),
         (F.col("s") * kde_scale(F.lit(float(n)), F.lit(h))).alias("density")).orderBy("point")
