@@ -173,3 +173,13 @@ def test_guarded_correlation(spark):
     sxy = sum((a - mx) * (b - my) for a, b in zip(xs, ys))
     expect = sxy / math.sqrt(sum((a - mx) ** 2 for a in xs) * sum((b - my) ** 2 for b in ys))
     assert math.isclose(r_xy, expect, rel_tol=1e-12)
+
+
+def test_correlation_needs_two_differing_pairs(spark):
+    from vidlytics.functions import corr
+    one = spark.createDataFrame([(1.0, 2.0), (None, 3.0), (4.0, None)], "x double, y double")
+    none = spark.createDataFrame([(None, 3.0), (4.0, None)], "x double, y double")
+    repeated = spark.createDataFrame([(1.0, 2.0), (1.0, 2.0), (1.0, 2.0)], "x double, y double")
+    for df in (one, none, repeated):
+        assert df.select(corr(F.col("x"), F.col("y"))).first()[0] is None
+    assert spark.createDataFrame([], "x double, y double").select(corr(F.col("x"), F.col("y"))).first()[0] is None

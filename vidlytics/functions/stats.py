@@ -29,13 +29,15 @@ def corr(x: Column, y: Column) -> Column:
     """Pearson r over pairs where both sides are non-NULL.
 
     NULL with fewer than two pairs or when either side is constant, instead of
-    raising or returning NaN.
+    raising or returning NaN. Both sums of squares are positive only with at
+    least two pairs holding different values (they are exactly 0 otherwise),
+    so no separate pair count is needed.
     """
     sxy = F.regr_sxy(y.cast("double"), x.cast("double"))
     sxx = F.regr_sxx(y.cast("double"), x.cast("double"))
     syy = F.regr_syy(y.cast("double"), x.cast("double"))
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    return F.when((F.regr_count(y, x) >= 2) & (sxx > 0) & (syy > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    return F.when((sxx > 0) & (syy > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def count_if(cond: Column) -> Column:
