@@ -29,9 +29,11 @@ def upsert(target: DataFrame, incoming: DataFrame, key: Sequence[str], columns:
 
     ``incoming`` must hold one row per key. NULLs in incoming rows overwrite.
     An empty ``incoming`` leaves ``target`` unchanged, and applying the same
-    incoming rows twice gives the same table.
+    incoming rows twice gives the same table. A batch of keys within
+    ``BROADCAST_MAX_ROWS`` is broadcast, so the stored table is filtered where
+    it lies instead of being shuffled by key.
     """
-    kept = target.join(incoming.select(*key), list(key), "left_anti")
+    kept = join_small(target, incoming.select(*key), list(key), "left_anti")
     return kept.select(*columns).unionByName(incoming.select(*columns))
 
 
