@@ -81,6 +81,7 @@ def test_join_small_falls_back_beyond_bound(spark):
     assert wide.count() == 134
 
 
-def test_medians_are_taken_by_rank(spark, sf01):
-    p = plan(jobs.global_medians(spark, sf01)).lower()
+@pytest.mark.parametrize("name", ["global_medians", "views_violin_by_tier"])
+def test_view_count_quantiles_are_taken_by_rank(spark, sf01, name):
+    p = plan(getattr(jobs, name)(spark, sf01)).lower()
     assert "percentile(" not in p and "median(" not in p
