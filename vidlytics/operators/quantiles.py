@@ -1,9 +1,12 @@
 """Quantiles and equal-count buckets.
 
 ``percentile`` is exact with linear interpolation between closest ranks; it
-keeps a value -> count map per group, which is small for capped 4-place ratios.
-``percentile_approx`` has a rank error of at most n / accuracy and a fixed
-memory footprint per group, for columns with many distinct values at scale.
+keeps a value -> count map per group in one task, which is small for capped
+4-place ratios. ``exact_quantiles_by_rank`` gives the same values for columns
+with many distinct values (view counts) by counting rows per value and
+locating the ranks with a distributed running count. ``percentile_approx``
+has a rank error of at most n / accuracy and a fixed memory footprint per
+group.
 """
 
 from __future__ import annotations
