@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vidlytics.llm.batches import text_slices
+from vidlytics.llm.batches import row_groups, text_slices
 from vidlytics.llm.components import connected_components
 from vidlytics.llm.shingles import mix, shingle_sets
 from vidlytics.llm.stored import stored
@@ -109,29 +109,6 @@ def _meet(members: DataFrame, group: str, blocks: Column) -> DataFrame:
     return lots.repartition(group, "p", "q").sortWithinPartitions(group, "p", "q")
 
 
-def _lots(batches: Iterable[pa.RecordBatch], group: str) -> Iterator[pa.RecordBatch]:
-    """The lots of a partition that ``_meet`` made, one by one; those with one row are left out."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        names = np.stack([batch[c].to_numpy(zero_copy_only=False) for c in (group, "p", "q")])
-        cuts = [0, *(np.flatnonzero((names[:, 1:] != names[:, :-1]).any(axis=0)) + 1).tolist(), len(batch)]
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            if a == b:
-                continue
-            name = names[:, a].tolist()
-            if name != last:
-                yield from _whole(held)
-                held, last = [], name
-            held.append(batch.slice(a, b - a))
-    yield from _whole(held)
-
-
-def _whole(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if sum(map(len, parts)) > 1:
-        yield parts[0] if len(parts) == 1 else pa.concat_batches(parts)
-
-
 def _stars(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, int]]:
     """Links that connect what the pairs (left, right) connect: each member to one of its component."""
     root = list(range(len(ids)))
@@ -191,8 +168,8 @@ def _exact_links(lot: pa.RecordBatch, percent: int) -> Iterator[tuple[int, int]]
 def _in_lots(members: DataFrame, group: str, compare, *arguments: float) -> DataFrame:
     """Links ``a``, ``b`` that ``compare`` finds in each lot of ``members``."""
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lot in _lots(batches, group):
-            if links := list(compare(lot, *arguments)):
+        for lot in row_groups(batches, (group, "p", "q")):
+            if len(lot) > 1 and (links := list(compare(lot, *arguments))):
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links, strict=True)], ["a", "b"])
 
     return members.mapInArrow(find, "a long, b long")

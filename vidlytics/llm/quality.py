@@ -27,7 +27,7 @@ SHARES = {
 #: A limit is the upper quartile plus this many times its distance from the median...
 SPREAD = 6.0
 #: ...which counts as this much at least, so that a group of equal texts has some room.
-LEAST_DISTANCE = {"symbol_share": 0.01, "repeat_share": 0.05, "dup_line_share": 0.05, "word_length": 0.5}
+LEAST_DISTANCE = {"symbol_share": 0.01, "repeat_share": 0.05, "dup_line_share": 0.1, "word_length": 0.5}
 #: A group of fewer texts takes the limits of its language, and a language of fewer those of the corpus.
 LEAST_TEXTS = 200
 

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlytics.llm import chunk_encoding, language, near_duplicates, packing, quality, token_files, url_rules
+from vidlytics.llm import chunk_encoding, language, near_duplicates, nearest, packing, quality, token_files, url_rules
 from vidlytics.llm.stored import stored
 from vidlytics.sources.tables import table_path
 
@@ -78,3 +78,9 @@ def judge_document_quality(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of near-identical texts: three-word shingles, similarity 0.85 or more."""
     return near_duplicates.near_duplicate_groups(_table(spark, root, "documents", "doc_id", "text"), width=3, percent=85)
+
+
+def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one."""
+    vectors = _table(spark, root, "embeddings", "vec_id", "embedding")
+    return nearest.nearest_vectors(vectors, F.col("vec_id") % 50 == 0, k=5)
