@@ -89,7 +89,8 @@ def _groups(rows: list[tuple[int, str | None]], width: int, percent: int) -> dic
 
 def test_near_duplicates_match_all_pairs(spark, no_docs, monkeypatch):
     """Copies with some words changed, so that their similarities lie on both sides of the threshold; all words are made up."""
-    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 20)  # several blocks in a group
+    for name in ("BAND_ROWS", "SET_ROWS"):
+        monkeypatch.setattr(near_duplicates, name, 20)  # several blocks in a group
     random = np.random.default_rng(5)
     rows: list[tuple[int, str | None]] = [(1, None), (2, ""), (3, "One word"), (4, "one  WORD"), (5, "Ä word"), (6, "ä word")]
     for base in range(8):

@@ -39,9 +39,11 @@ BAND_HASHES = 3
 MISS = 1e-5
 #: Candidates may fall this many standard deviations below the threshold by their minhashes.
 DEVIATIONS = 5.0
-#: Members and shingles of a block, on average; two blocks meet in a task.
-BLOCK_ROWS = 128
-BLOCK_SHINGLES = 1 << 19
+#: Members of a block that are compared by minhashes, on average; two blocks meet in a task.
+BAND_ROWS = 1024
+#: Members and shingles of a block that are compared by their full sets.
+SET_ROWS = 128
+SET_SHINGLES = 1 << 19
 
 _SIGNATURE = "key long, n_shingles long, set_high long, set_low long, first array<long>, second binary, hashes binary"
 
@@ -197,11 +199,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ke
     sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     met = banded.join(sizes, "band").join(classes.select("id", "n_shingles", "second", "hashes"), "id")
     least = similarity - DEVIATIONS * sqrt(similarity * (1 - similarity) / (2 * keys * BAND_HASHES))
-    near = _in_lots(_meet(met, "band", F.ceil(F.col("members") / BLOCK_ROWS)), "band", _candidate_links, similarity, least)
+    near = _in_lots(_meet(met, "band", F.ceil(F.col("members") / BAND_ROWS)), "band", _candidate_links, similarity, least)
     groups = stored(connected_components(near), "candidate-groups")
 
     weights = groups.join(classes.select("id", "n_shingles"), "id").groupBy("component").agg(
-        F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("weight"))
+        F.greatest(F.ceil(F.count(F.lit(1)) / SET_ROWS), F.ceil(F.sum("n_shingles") / SET_SHINGLES)).alias("weight"))
     members = groups.join(weights, "component").withColumnRenamed("id", "key")
     full = _shingles_of(texts.join(members, "key"), width)
     links = _in_lots(_meet(full, "component", F.col("weight")), "component", _exact_links, percent)
