@@ -10,12 +10,13 @@ from struct import pack
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Units kept by one encoder, about 100 MB.
-MAX_UNITS = 400_000
+#: Units kept by one encoder, about 200 MB.
+MAX_UNITS = 1_000_000
 #: Longer units are encoded but not kept.
 MAX_UNIT_CHARS = 100
 #: Units that are new are joined to texts of this many before they are encoded.
 _TOGETHER = 200
+_STOPS = (",", ".")
 
 
 @lru_cache(maxsize=4)
@@ -34,14 +35,16 @@ class UnitEncoder:
     Ids are returned as bytes, four little-endian bytes an id. A text is cut at
     its spaces, and what a unit encodes to is kept for the next texts of the same
     process, up to ``MAX_UNITS``. This is exact for tokenizers that cut a text
-    into words before merging: none of their words reaches from the left over a
-    space that stands alone, and what follows is read as if the text began
-    there. A text in which white space stands beside a space is encoded whole.
+    into words, numbers and punctuation before merging: none of these reaches
+    from the left over a space that stands alone, or from a letter to a comma or
+    full stop, and what follows is read as if the text began there. A text in
+    which white space stands beside a space is encoded whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
         self.known: dict[str, bytes | None] = {" ": b""}
+        self.stops = {stop: self.encode_whole(stop) for stop in _STOPS}
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         split = [f" {text}".split(" ")[1:] for text in texts]
@@ -70,14 +73,17 @@ class UnitEncoder:
     def _encode_units(self, keys: list[str]) -> list[bytes | None]:
         """Each key's ids; None for one that is empty or has white space at an end."""
         found: dict[str, bytes | None] = {}
-        later = []
+        later, stopped = [], []
         for key in keys:
-            if key[:1] == " ":
+            if key[-1:] in _STOPS and key[-2:-1].isalpha() and key[0] != " " and not key[0].isspace():
+                stopped.append(key)
+            elif key[:1] == " ":
                 found[key] = None if key[-1:].isspace() or key[1:2].isspace() else self.encode_whole(key[1:])
             elif not key or key[0].isspace() or key[-1].isspace():
                 found[key] = None
             else:
                 later.append(key)
+        later = list(dict.fromkeys([*later, *(key[:-1] for key in stopped if key[:-1] not in self.known)]))
         groups = [later[i : i + _TOGETHER] for i in range(0, len(later), _TOGETHER)]
         texts = [" " + " ".join(group) for group in groups]
         for group, e in zip(groups, self.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
@@ -85,6 +91,10 @@ class UnitEncoder:
             cuts = np.searchsorted([start for start, _ in e.offsets], ends).tolist()
             ids = np.array(e.ids, dtype="<u4").tobytes()
             found.update((key, ids[4 * a : 4 * b]) for key, a, b in zip(group, [0, *cuts], cuts, strict=False))
+        self.known.update((key, found[key]) for key in later if len(key) <= MAX_UNIT_CHARS)
+        for key in stopped:
+            before = found[key[:-1]] if key[:-1] in found else self.known[key[:-1]]
+            found[key] = before + self.stops[key[-1]]
         return [found[key] for key in keys]
 
 
