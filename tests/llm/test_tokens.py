@@ -146,7 +146,7 @@ def test_counts_after_edits_match_a_new_count(docs, texts, tokenizer_path, plain
 
 def test_an_edit_encodes_only_its_surroundings(tokenizer_path):
     encoder = UnitEncoder(tokenizer_path(WORDS))
-    tree = token_counts.TokenTree.build("some words of a long text " * 4000, encoder)
+    tree = token_counts.TokenTree.build_all(["some words of a long text " * 4000], encoder)[0]
     tree.edit(50_000, 10, "changed", encoder)
     assert tree.tokens == len(encoder.encode_whole(tree.text)) // 4
     assert tree.encoded_chars < 5 * token_counts.LEAF_CHARS

@@ -17,6 +17,8 @@ MAX_UNIT_CHARS = 100
 #: Units that are new are joined to texts of this many before they are encoded.
 _TOGETHER = 200
 _STOPS = (",", ".")
+#: Stands for the end of a text after a space.
+_LAST_SPACE = "  "
 
 
 @lru_cache(maxsize=4)
@@ -43,12 +45,15 @@ class UnitEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
-        self.known: dict[str, bytes | None] = {" ": b""}
+        self.always = {" ": b"", _LAST_SPACE: self.encode_whole(" ")}
+        self.known: dict[str, bytes | None] = dict(self.always)
         self.stops = {stop: self.encode_whole(stop) for stop in _STOPS}
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         split = [f" {text}".split(" ")[1:] for text in texts]
         for units in split:
+            if not units[-1] and len(units) > 1:
+                units[-1] = _LAST_SPACE
             units[0] = f" {units[0]}"  # a space in front marks a text's first unit, which has none before it
         known = self.known
         if fresh := list(set().union(*split).difference(known)):
@@ -63,7 +68,7 @@ class UnitEncoder:
             if len(key) > MAX_UNIT_CHARS:
                 del known[key]
         if len(known) > MAX_UNITS:  # go on with what the latest texts hold
-            self.known = {" ": b""} | {key: known[key] for units in split for key in units if key in known}
+            self.known = self.always | {key: known[key] for units in split for key in units if key in known}
         return out
 
     def encode_whole(self, text: str) -> bytes:

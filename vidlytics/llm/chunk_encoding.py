@@ -86,7 +86,7 @@ class ChunkEncoder:
                 _, text, ids = found
             else:  # no agreement within the two: they go on as one chunk
                 text += chunk
-                ids = self.encoder.encode_whole(text)
+                ids = self.encoder.encode([text])[0]
         return b"".join([*done, ids])
 
     def _repair(self, left: str, left_ids: bytes, right: str, right_ids: bytes,

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ FIT_TEXTS = 1500
 MAX_TERMS = 60_000
 #: Longest n-gram.
 NGRAM = 4
-#: Words whose scores a task keeps.
-MAX_REMEMBERED = 300_000
+#: Words whose scores a worker keeps, about 200 MB.
+MAX_REMEMBERED = 800_000
 
 UNDETERMINED = "und"
 _WORD = re.compile(r"[^\W\d_]+")
@@ -46,14 +47,21 @@ class LanguageModel:
         """The word's log likelihood in each language, up to a constant."""
         if (row := self.words.get(word)) is not None:
             return self.word_scores[row]
-        marked = f"^{word}$"
-        rows = [next((row for n in range(NGRAM, 0, -1) if (row := self.ngrams.get(marked[at : at + n])) is not None), None)
-                for at in range(len(marked))]
-        known = [row for row in rows if row is not None]
+        marked, known = f"^{word}$", []
+        for at in range(len(marked)):
+            for n in range(NGRAM, 0, -1):
+                if (row := self.ngrams.get(marked[at : at + n])) is not None:
+                    known.append(row)
+                    break
         if not known:
             return np.zeros(len(self.languages))
         return self.ngram_scores[known].sum(axis=0) / NGRAM  # neighbouring n-grams share characters
 
+    @cached_property
+    def scorer(self) -> _TextScorer:
+        """Made once in each worker process, which keeps it for its next tasks."""
+        return _TextScorer(self)
+
 
 def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
     """Learn from the texts of ``docs`` whose ``lang`` is not NULL.
@@ -133,7 +141,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text")
     schema = docs.select(*kept).schema.add("lang_pred", "string").add("score", "double")
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _TextScorer(shared.value)
+        scorer = shared.value.scorer
         for batch in text_slices(batches, text):
             names, scores = zip(*map(scorer.predict, texts_of(batch, text)), strict=True)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names), pa.array(scores)], [*kept, "lang_pred", "score"])

@@ -68,11 +68,11 @@ def _best(lot: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
     """Each query's ``k`` best among the vectors of a lot."""
     vectors = np.stack(lot["vector"].to_numpy(zero_copy_only=False))
     ids, is_query = lot["id"].to_numpy(), lot["is_query"].to_numpy(zero_copy_only=False)
-    rows = np.flatnonzero(~is_query)
-    rows = rows[np.argsort(ids[rows], kind="stable")]
+    order = np.lexsort((vectors[:, 0], ids, is_query))
+    fresh = np.append(True, (np.diff(ids[order]) != 0) | np.diff(is_query[order]))  # copies of a row count once
+    rows, asked = (order[fresh & (is_query[order] == kind)] for kind in (False, True))
     lengths = np.linalg.norm(vectors, axis=1)
     units = vectors / lengths[:, None]
-    asked = np.flatnonzero(is_query)
     for queries in np.split(asked, range(256, len(asked), 256)):
         if not len(queries) or not len(rows):
             continue
@@ -91,7 +91,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, key: str =
     Candidates are all rows but those with the query's own id; ties go to the
     smaller id. Rows without an id, and vectors that are NULL, empty or zero or hold
     NULL or non-finite components, take no part; vectors of different dimensions
-    never meet. Copies of a row count once.
+    never meet. Rows with equal ids count as one, with the smallest first component.
     """
     spark = vectors.sparkSession
     whole = vectors.select(vectors[key].cast("long").alias("id"), vectors[vector].cast("array<double>").alias("vector"),
@@ -112,9 +112,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, key: str =
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lot in row_groups(batches, ("part", "block", "size")):
-            yield from _best(lot, 2 * k)  # room for copies of a row
+            yield from _best(lot, k)
 
-    found = lots.mapInArrow(search, "query_id long, id long, score double").distinct()
+    found = lots.mapInArrow(search, "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(key), "score")

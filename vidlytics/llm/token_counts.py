@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 from vidlytics.llm.batches import text_slices, texts_of
 from vidlytics.llm.bpe import UnitEncoder, unit_encoder
 
-LEAF_CHARS = 256
+LEAF_CHARS = 128
 
 #: ``leaves``: characters of each leaf; ``tree``: token sums, the root first and node i's children at 2i + 1 and 2i + 2.
 TREE = "leaves array<int>, tree array<int>"
@@ -43,13 +43,17 @@ class TokenTree:
         self.encoded_chars = 0  # by edits
 
     @classmethod
-    def build(cls, text: str, encoder: UnitEncoder) -> TokenTree:
-        leaves = cut_leaves(text)
-        width = 1 << (len(leaves) - 1).bit_length()
-        tree = [0] * (width - 1) + [len(ids) // 4 for ids in encoder.encode(leaves)] + [0] * (width - len(leaves))
-        for node in reversed(range(width - 1)):
-            tree[node] = tree[2 * node + 1] + tree[2 * node + 2]
-        return cls(text, list(map(len, leaves)), tree)
+    def build_all(cls, texts: Sequence[str], encoder: UnitEncoder) -> list[TokenTree]:
+        cut = [cut_leaves(text) for text in texts]
+        counts = iter([len(ids) // 4 for ids in encoder.encode([leaf for leaves in cut for leaf in leaves])])
+        out = []
+        for text, leaves in zip(texts, cut, strict=True):
+            width = 1 << (len(leaves) - 1).bit_length()
+            tree = [0] * (width - 1) + [next(counts) for _ in leaves] + [0] * (width - len(leaves))
+            for node in reversed(range(width - 1)):
+                tree[node] = tree[2 * node + 1] + tree[2 * node + 2]
+            out.append(cls(text, list(map(len, leaves)), tree))
+        return out
 
     @property
     def tokens(self) -> int:
@@ -104,7 +108,7 @@ def build_trees(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFram
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = unit_encoder(tokenizer)
         for batch in text_slices(batches, text):
-            trees = [TokenTree.build(t, encoder) for t in texts_of(batch, text)]
+            trees = TokenTree.build_all(texts_of(batch, text), encoder)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *(pa.array([getattr(t, name) for t in trees], pa.list_(pa.int32())) for name in ("leaves", "tree"))],
                 [*kept, "leaves", "tree"])
