@@ -1,6 +1,7 @@
 """Distribution statistics against numpy, and the approximate quantiles' rank bounds."""
 
 import math
+import time
 
 import numpy as np
 import pandas as pd
@@ -107,3 +108,17 @@ def test_equal_count_buckets_like_ntile(spark):
         q, r = divmod(n, 10)
         expect = [q + 1] * r + [q] * (10 - r) if n >= 10 else [1] * n
         assert got == expect
+
+
+def test_recent_videos_do_not_depend_on_the_machine_zone(spark, sf01, monkeypatch):
+    from vidlytics.plans import reports
+
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        row = read_table(spark, sf01, "videos_cleaned").limit(1).withColumn(
+            "published_at", F.lit("2026-06-01 00:00:00").cast("timestamp_ntz"))
+        assert [r["period_group"] for r in reports.recent_vs_older(row).collect()] == ["Last 30 days"]
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -53,6 +53,23 @@ def test_collection_report_stream_equals_batch_report(spark, odd, scratch):
     assert got == rows_of([tuple(r) for r in ingest.collection_report(log).collect()])
 
 
+def test_streams_load_one_kind_of_call_at_a_time(spark, odd, scratch):
+    """Searches land first, then video calls, then channel calls, with a restart after each."""
+    log = read_table(spark, odd, "api_log")
+    videos, channels = read_table(spark, odd, "videos"), read_table(spark, odd, "channels")
+    whole, landing = f"{scratch}/whole", f"{scratch}/landing"
+    log.coalesce(1).write.parquet(whole)
+    start_incremental_ingest(spark, whole, f"{scratch}/state-whole", f"{scratch}/ck-whole", videos, channels).awaitTermination()
+    for endpoint in ("search.list", "videos.list", "channels.list"):
+        log.filter(F.col("endpoint") == endpoint).coalesce(1).write.mode("append").parquet(landing)
+        start_incremental_ingest(spark, landing, f"{scratch}/state", f"{scratch}/ck", videos, channels).awaitTermination()
+        start_collection_report(spark, landing, f"{scratch}/report", f"{scratch}/ck-report").awaitTermination()
+    for got, want in zip(incremental_tables(spark, f"{scratch}/state"), incremental_tables(spark, f"{scratch}/state-whole")):
+        assert rows_of([tuple(r) for r in got.collect()]) == rows_of([tuple(r) for r in want.collect()])
+    assert rows_of([tuple(r) for r in current_report(spark, f"{scratch}/report").collect()]) == rows_of(
+        [tuple(r) for r in ingest.collection_report(log).collect()])
+
+
 def _bucket_files(path):
     """Map bucket folder -> sorted data file names under a keyed table."""
     import os

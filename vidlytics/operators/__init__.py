@@ -10,15 +10,14 @@ from vidlytics.operators.quantiles import (
     approx_quantile,
     approx_quantiles,
     equal_count_buckets,
-    exact_quantile,
-    exact_quantiles,
     exact_quantiles_by_rank,
+    quantiles_by_value,
 )
 from vidlytics.operators.ranking import best_per_group, rank_within_groups, running_sum, top_k, top_k_per_group
 
 __all__ = [
     "BROADCAST_MAX_ROWS", "approx_quantile", "approx_quantiles", "best_per_group", "equal_count_buckets",
-    "equal_width_bin", "exact_quantile", "exact_quantiles", "exact_quantiles_by_rank", "gaussian_kernel_sum",
-    "join_on", "join_small", "kde_scale", "latest_per_key", "rank_within_groups", "running_sum", "top_k",
+    "equal_width_bin", "exact_quantiles_by_rank", "gaussian_kernel_sum",
+    "join_on", "join_small", "kde_scale", "latest_per_key", "quantiles_by_value", "rank_within_groups", "running_sum", "top_k",
     "top_k_per_group", "upsert",
 ]

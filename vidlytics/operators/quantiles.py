@@ -1,8 +1,8 @@
 """Quantiles and equal-count buckets.
 
-``percentile`` is exact with linear interpolation between closest ranks; it
-keeps a value -> count map per group in one task, which is small for capped
-4-place ratios. ``exact_quantiles_by_rank`` gives the same values for columns
+``quantiles_by_value`` is exact with linear interpolation between closest ranks;
+one task holds a group's distinct values with their counts, which are few for
+capped 4-place ratios. ``exact_quantiles_by_rank`` gives the same values for columns
 with many distinct values (view counts) by counting rows per value and
 locating the ranks with a distributed running count. ``percentile_approx``
 has a rank error of at most n / accuracy and a fixed memory footprint per
@@ -21,13 +21,16 @@ from pyspark.sql import functions as F
 APPROX_ACCURACY = 20_000
 
 
-def exact_quantile(c: Column, p: float) -> Column:
-    return F.percentile(c.cast("double"), F.lit(p))
+def quantiles_by_value(df: DataFrame, column: str, ps: Sequence[float], group: Sequence[str] = ()) -> DataFrame:
+    """Exact interpolated quantiles per group as the array ``q``, in the order of ``ps``.
 
-
-def exact_quantiles(c: Column, ps: Sequence[float]) -> Column:
-    """Array of exact interpolated quantiles."""
-    return F.percentile(c.cast("double"), F.array(*[F.lit(float(p)) for p in ps]))
+    Rows are counted per distinct value first, so the task that takes a group's
+    quantiles receives each value once, however many tasks have read it. NULLs are
+    ignored; ``q`` is NULL where no value is left.
+    """
+    counts = df.groupBy(*group, F.col(column).cast("double").alias("__value")).agg(F.count(F.lit(1)).alias("__n"))
+    shares = F.array(*[F.lit(float(p)) for p in ps])
+    return counts.groupBy(*group).agg(F.percentile("__value", shares, F.col("__n")).alias("q"))
 
 
 def approx_quantile(c: Column, p: float, accuracy: int = APPROX_ACCURACY) -> Column:

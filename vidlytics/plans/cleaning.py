@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vidlytics.functions import duration_category, performance_tier, title_case
-from vidlytics.operators import approx_quantile, exact_quantile
+from vidlytics.operators import approx_quantile, quantiles_by_value
 from vidlytics.schemas import CLEANED_COLUMNS, RATIO
 
 CHANNEL_ATTRIBUTES = ["channel_name", "subscriber_count", "total_video_count", "total_channel_views", "country"]
@@ -61,8 +61,9 @@ def standardize_category(df: DataFrame) -> DataFrame:
 
 def engagement_p99(df: DataFrame, q: float = CAP_QUANTILE, approx: bool = False) -> Column:
     """The interpolated q-quantile of engagement_rate over ``df`` as a scalar subquery (NULL if none)."""
-    agg = approx_quantile(F.col("engagement_rate"), q) if approx else exact_quantile(F.col("engagement_rate"), q)
-    return df.select(agg).scalar()
+    if approx:
+        return df.select(approx_quantile(F.col("engagement_rate"), q)).scalar()
+    return quantiles_by_value(df, "engagement_rate", [q]).select(F.col("q")[0]).scalar()
 
 
 def cap_value(p: Column, approx: bool = False) -> Column:
@@ -125,19 +126,17 @@ def cleaning_report(videos: DataFrame, channels: DataFrame) -> DataFrame:
     """Audit counters of one cleaning, as one row."""
     joined = join_videos_channels(videos, channels)
     ok = F.coalesce(valid_rows(joined), F.lit(False))
-    p = F.percentile(F.when(ok, F.col("engagement_rate").cast("double")), F.lit(CAP_QUANTILE))
     first = joined.agg(
         F.count(F.lit(1)).alias("rows_before"),
         F.count_if(ok).alias("rows_after_filters"),
         F.count_if(ok & F.col("tags").isNull()).alias("nulls_fixed_tags"),
         F.count_if(ok & F.col("tag_count").isNull()).alias("nulls_fixed_tag_count"),
-        p.alias("engagement_p99"),
     )
-    p99 = joined.select(p).scalar()
+    p99 = engagement_p99(joined.filter(ok))
     outliers = joined.filter(ok).select(F.count_if(F.col("engagement_rate") > p99)).scalar()
     return first.select(
-        "rows_before", "rows_after_filters", "nulls_fixed_tags", "nulls_fixed_tag_count", "engagement_p99",
-        F.when(F.col("engagement_p99").isNull(), F.lit(0).cast("long")).otherwise(outliers).alias("outliers_capped"),
+        "rows_before", "rows_after_filters", "nulls_fixed_tags", "nulls_fixed_tag_count", p99.alias("engagement_p99"),
+        F.when(p99.isNull(), F.lit(0).cast("long")).otherwise(outliers).alias("outliers_capped"),
         F.col("rows_after_filters").alias("rows_after"),
     )
 

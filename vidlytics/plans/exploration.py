@@ -23,8 +23,8 @@ from vidlytics.operators import (
     approx_quantile,
     approx_quantiles,
     equal_width_bin,
-    exact_quantiles,
     exact_quantiles_by_rank,
+    quantiles_by_value,
     gaussian_kernel_sum,
     join_on,
     join_small,
@@ -78,11 +78,10 @@ def auto_bin_count(n: int, lo: float, hi: float, q1: float, q3: float) -> int:
 def engagement_histogram(vc: DataFrame, col: str = "engagement_rate") -> DataFrame:
     """Equal-width histogram with an automatic bin count; empty bins included."""
     values = _values(vc, col)
-    st = values.agg(F.count("x").alias("n"), F.min("x").alias("a"), F.max("x").alias("b"),
-                    exact_quantiles(F.col("x"), [0.25, 0.75]).alias("q")).first()
+    st = values.agg(F.count("x").alias("n"), F.min("x").alias("a"), F.max("x").alias("b")).first()
     if st["n"] == 0:
         return vc.sparkSession.createDataFrame([], _HIST_SCHEMA)
-    bins = auto_bin_count(st["n"], st["a"], st["b"], st["q"][0], st["q"][1])
+    bins = auto_bin_count(st["n"], st["a"], st["b"], *quantiles_by_value(values, "x", [0.25, 0.75]).first()["q"])
     return _histogram(values, bins, st["a"], st["b"])
 
 
@@ -163,7 +162,7 @@ def approx_view_quartiles_by_tier(vc: DataFrame, col: str = "view_count", by: st
 def engagement_box_stats(vc: DataFrame, col: str = "engagement_rate", by: str = "category") -> DataFrame:
     """Per group: quartiles, whiskers at the last values within 1.5 IQR, and the number of outliers."""
     rows = vc.filter(F.col(by).isNotNull() & F.col(col).isNotNull()).select(by, F.col(col).cast("double").alias("x"))
-    q = rows.groupBy(by).agg(exact_quantiles(F.col("x"), [0.25, 0.5, 0.75]).alias("q")).select(
+    q = quantiles_by_value(rows, "x", [0.25, 0.5, 0.75], group=[by]).select(
         by, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     q = q.withColumn("__lo", F.col("q1") - (F.col("q3") - F.col("q1")) * 1.5).withColumn(
         "__hi", F.col("q3") + (F.col("q3") - F.col("q1")) * 1.5)
@@ -301,10 +300,9 @@ def key_insights(vc: DataFrame) -> DataFrame:
                                    F.count(F.lit(1)))).scalar()
     slots = vc.filter(F.col("upload_day").isNotNull() & F.col("upload_hour").isNotNull())
     slot = best_posting_slot(slots)
-    # Both ratios have 4 decimal places, so their distinct values are bounded
-    # and Spark's exact median (a per-value count map) is safe here.
-    med = vc.agg(F.median(F.col("engagement_rate").cast("double")).alias("median_engagement"),
-                 F.median(F.col("like_to_view_ratio").cast("double")).alias("median_like_ratio"))
+    # Both ratios have 4 decimal places, so their distinct values are bounded.
+    engagement, like_ratio = (quantiles_by_value(vc, c, [0.5]).select(F.col("q")[0].alias("median"))
+                              for c in ("engagement_rate", "like_to_view_ratio"))
     c7 = best_group("duration_category", mean(F.col("engagement_rate")))
     steady = consistent_channels_sample(vc).limit(1)
     conc = top_view_concentration(vc)
@@ -322,10 +320,10 @@ def key_insights(vc: DataFrame) -> DataFrame:
                               F.col("avg_engagement"),
                               F.format_string("%s at %d:00 has the best mean engagement, %.2f%%", "upload_day",
                                               "upload_hour", "avg_engagement"))),
-        med.select(*_insight(5, "median_engagement", F.lit(None), F.col("median_engagement"),
-                             F.format_string("The median engagement rate is %.2f%%", "median_engagement"))),
-        med.select(*_insight(6, "median_like_ratio", F.lit(None), F.col("median_like_ratio"),
-                             F.format_string("The median like-to-view ratio is %.2f%%", "median_like_ratio"))),
+        engagement.select(*_insight(5, "median_engagement", F.lit(None), F.col("median"),
+                                    F.format_string("The median engagement rate is %.2f%%", "median"))),
+        like_ratio.select(*_insight(6, "median_like_ratio", F.lit(None), F.col("median"),
+                                    F.format_string("The median like-to-view ratio is %.2f%%", "median"))),
         c7.select(*_insight(7, "best_duration_by_engagement", F.col("duration_category"), F.col("m"),
                             F.format_string("%s videos engage best, %.2f%%", "duration_category", "m"))),
         steady.select(*_insight(8, "most_consistent_channel", F.col("channel_name"), F.col("stddev_view_count"),

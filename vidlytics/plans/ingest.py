@@ -233,10 +233,12 @@ def channel_growth(log: DataFrame) -> DataFrame:
 
 
 def missing_channels(videos: DataFrame, channels: DataFrame) -> DataFrame:
-    """Channel ids referenced by videos but absent from channels, with how many videos refer to each."""
-    refs = videos.filter(F.col("channel_id").isNotNull()).select("channel_id")
-    missing = refs.join(channels.select("channel_id"), "channel_id", "left_anti")
-    return missing.groupBy("channel_id").agg(F.count(F.lit(1)).alias("videos_count"))
+    """Channel ids referenced by videos but absent from channels, with how many videos refer to each.
+
+    Videos are counted per channel before the join, so a channel with many of them sends one row per task.
+    """
+    refs = videos.filter(F.col("channel_id").isNotNull()).groupBy("channel_id").agg(F.count(F.lit(1)).alias("videos_count"))
+    return refs.join(channels.select("channel_id"), "channel_id", "left_anti")
 
 
 @dataclass

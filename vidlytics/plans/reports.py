@@ -201,7 +201,7 @@ def category_view_share(vc: DataFrame) -> DataFrame:
 
 def recent_vs_older(vc: DataFrame, as_of: dt.datetime = dt.datetime(2026, 7, 1), days: int = 30) -> DataFrame:
     """'Last 30 days' (from as_of minus days on, future included) against 'Older' (NULL time included)."""
-    start = F.lit(as_of - dt.timedelta(days=days)).cast("timestamp_ntz")
+    start = F.lit((as_of - dt.timedelta(days=days)).isoformat(" ")).cast("timestamp_ntz")  # text has no machine's zone
     grp = F.when(F.col("published_at") >= start, "Last 30 days").otherwise("Older")
     return vc.groupBy(grp.alias("period_group")).agg(
         F.count(F.lit(1)).alias("video_count"), mean(_eng()).alias("avg_engagement_rate"), mean(_views()).alias("avg_views"))

@@ -32,10 +32,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from vidlytics.operators import best_per_group, latest_per_key
 from vidlytics.plans.ingest import extract_channels, extract_videos, loadable_videos, report_from, run_starts
-from vidlytics.schemas import API_LOG, CHANNEL_COLUMNS, VIDEO_COLUMNS
+from vidlytics.schemas import API_LOG, CHANNEL_COLUMNS, TABLES, VIDEO_COLUMNS
 from vidlytics.sources.store import TableStore
 
 # Rows per hash bucket of the keyed tables when the bucket count is derived
@@ -59,6 +60,22 @@ def key_bucket(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
 
 
+def _keyed_schema(name: str) -> StructType:
+    return StructType([*TABLES[name].fields, StructField("bucket", IntegerType())])
+
+
+def _run_schemas(spark: SparkSession) -> dict[str, StructType]:
+    """The run tables' schemas, as their plans give them: a table without rows has no file to tell."""
+    log = spark.createDataFrame([], API_LOG)
+    items = extract_channels(log, with_category=True).join(run_starts(log), "run_id")
+    return {
+        "channel_items": items.schema,
+        "run_videos": loadable_videos(extract_videos(log, dedupe=False), items).join(run_starts(log), "run_id").schema,
+        "run_report": StructType([StructField("category", StringType()), StructField("videos", LongType()),
+                                  StructField("channels", LongType()), StructField("run_id", StringType())]),
+    }
+
+
 class LogState:
     """The run-level state of an incremental log load, kept under ``root``."""
 
@@ -75,17 +92,18 @@ class LogState:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("run_id").parquet(self._path(name)))
 
-    def _read(self, name: str) -> DataFrame | None:
+    def _read(self, name: str) -> DataFrame:
+        """A run table; without rows until calls of its kind have landed."""
+        schema = _run_schemas(self.spark)[name]
         if not _fs_exists(self.spark, self._path(name)):
-            return None
-        return self.spark.read.parquet(self._path(name))
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self._path(name))
 
     def keyed_path(self, name: str) -> str:
         return self._path(f"keyed/{name}")
 
     def read_keyed(self, name: str) -> DataFrame:
-        columns = CHANNEL_COLUMNS if name == "channels" else VIDEO_COLUMNS
-        return self.spark.read.parquet(self.keyed_path(name)).select(*columns, "bucket")
+        return self.spark.read.schema(_keyed_schema(name)).parquet(self.keyed_path(name))
 
     def start(self, base_videos: DataFrame, base_channels: DataFrame) -> None:
         """Record the starting tables once; a restart keeps the recorded ones and their bucket count.
@@ -144,8 +162,6 @@ class LogState:
                 F.coalesce("channels", F.lit(0)).alias("channels"), "run_id")
             self._write_runs(per_run, "run_report")
         rep = self._read("run_report")
-        if rep is None:
-            return self.spark.createDataFrame([], "category string, videos bigint, channels bigint")
         return rep.rollup("category").agg(F.sum("videos").cast("long").alias("videos"),
                                           F.sum("channels").cast("long").alias("channels"))
 
@@ -189,7 +205,7 @@ class LogState:
             staged = kept.select(*columns, "bucket").unionByName(fresh)
             staged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(stage)
             made_here = True
-        (self.spark.read.parquet(stage).select(*columns, "bucket").write.mode("overwrite")
+        (self.spark.read.schema(_keyed_schema(name)).parquet(stage).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.keyed_path(name)))
         if made_here:
             p, fs = _fs(self.spark, stage)
