@@ -140,6 +140,17 @@ def encode_texts(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     return rows.mapInArrow(encode, f"key {kind}, ids array<int>").withColumnRenamed("key", key)
 
 
+@lru_cache(maxsize=2)
+def _id_texts(tokenizer: str) -> tuple[list[str], list[str] | None]:
+    """Every id of the tokenizer as decimal text, and as the token it stands for if decoding only joins tokens by a space."""
+    loaded = unit_encoder(tokenizer).tokenizer
+    vocabulary = loaded.get_vocab(with_added_tokens=True)
+    tokens = [""] * (max(vocabulary.values(), default=-1) + 1)
+    for token, i in vocabulary.items():
+        tokens[i] = token
+    return [str(i) for i in range(len(tokens))], tokens if loaded.decoder is None else None
+
+
 def round_trip_digests(encoded: DataFrame, tokenizer: str, key: str = "doc_id") -> DataFrame:
     """Per row of ``encode_texts``: its number of ids, and digests of the ids and of the text they decode to.
 
@@ -148,13 +159,15 @@ def round_trip_digests(encoded: DataFrame, tokenizer: str, key: str = "doc_id")
     """
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = unit_encoder(tokenizer).tokenizer.decode
+        decimals, tokens = _id_texts(tokenizer)
         for batch in batches:
             counts, of_ids, of_texts = [], [], []
             for row in batch["ids"]:
-                ids = row.values.to_pylist()
+                ids = row.values.to_numpy().tolist()
                 counts.append(len(ids))
-                of_ids.append(sha256(" ".join(map(str, ids)).encode()).hexdigest())
-                of_texts.append(sha256(decode(ids, skip_special_tokens=False).encode()).hexdigest())
+                text = " ".join([tokens[i] for i in ids]) if tokens else decode(ids, skip_special_tokens=False)
+                of_ids.append(sha256(" ".join([decimals[i] for i in ids]).encode()).hexdigest())
+                of_texts.append(sha256(text.encode()).hexdigest())
             yield pa.RecordBatch.from_arrays(
                 [batch["key"], pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_texts, pa.string())],
                 ["key", "n_tokens", "ids_sha256", "decoded_sha256"])
