@@ -9,7 +9,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["categories", "api_log", "channels", "videos", "videos_cleaned", "video_batch", "channel_batch"]
+TABLES = ["categories", "api_log", "api_calls", "channels", "videos", "videos_cleaned", "video_batch", "channel_batch"]
 
 
 def duck_connection(table_dir: str) -> duckdb.DuckDBPyConnection:

@@ -183,3 +183,12 @@ def test_correlation_needs_two_differing_pairs(spark):
     for df in (one, none, repeated):
         assert df.select(corr(F.col("x"), F.col("y"))).first()[0] is None
     assert spark.createDataFrame([], "x double, y double").select(corr(F.col("x"), F.col("y"))).first()[0] is None
+
+
+def test_iso_times_in_all_forms(spark):
+    noon = dt.datetime(2026, 3, 1, 12)
+    forms = {"2026-03-01T12:00": noon, "2026-03-01T13:00:00+0100": noon, "2026-03-01T11:30-00:30": noon, "2026-03-01T14:00:00+02": noon,
+             "2026-03-01T12:00:00.123456789Z": noon.replace(microsecond=123456), "2026-03-01T12Z": None, "2026-03-01T12:00:00+1": None,
+             "2026-03-01": None, "2026-02-30T12:00:00Z": None, "": None}
+    rows = spark.createDataFrame(list(forms.items()), "text string, expect timestamp_ntz")
+    assert rows.where(~parse_published(F.col("text")).eqNullSafe(F.col("expect"))).collect() == []

@@ -21,12 +21,12 @@ from vidlytics.functions.parsing import (
     upload_day,
     upload_hour,
 )
-from vidlytics.functions.stats import corr, mean, mean_double, pct, round_half_up, rounded_quotient, total
+from vidlytics.functions.stats import corr, mean, pct, rounded_quotient, total
 from vidlytics.functions.text import strip_ws, title_case, word_count
 
 __all__ = [
     "DURATION_CLASSES", "TIERS", "WEEKDAYS", "corr", "duration_category", "engagement_ratios", "mean",
-    "mean_double", "parse_count", "parse_duration", "parse_published", "pct", "performance_tier", "ratio",
-    "round_half_up", "rounded_quotient", "strip_ws", "tag_features", "title_bucket_order", "title_case", "title_features",
+    "parse_count", "parse_duration", "parse_published", "pct", "performance_tier", "ratio",
+    "rounded_quotient", "strip_ws", "tag_features", "title_bucket_order", "title_case", "title_features",
     "title_length_bucket", "total", "upload_day", "upload_hour", "weekday_order", "word_count",
 ]

@@ -15,9 +15,9 @@ from vidlytics.schemas import RATIO
 
 _COUNT = r"^[+-]?[0-9]+$"
 _DURATION = r"^PT(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?$"
-# An ISO-8601 date-time: date, 'T', time with optional fraction, then 'Z', a
-# numeric offset or nothing (read as UTC).
-_DATETIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)(Z|[+-][0-9]{2}:[0-9]{2})?$"
+# An ISO-8601 date-time: date, 'T', hours and minutes, optional seconds and fraction
+# (cut to microseconds), then 'Z', a numeric offset or nothing (read as UTC).
+_DATETIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
 
 
 def parse_count(c: Column, default: int = 0) -> Column:
@@ -43,7 +43,7 @@ def parse_published(c: Column) -> Column:
     off = F.regexp_extract(c, _DATETIME, 2)
     sign = F.when(F.substring(off, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     off_h = F.substring(off, 2, 2).try_cast("int")
-    off_m = F.substring(off, 5, 2).try_cast("int")
+    off_m = F.coalesce(F.right(off, F.when(F.length(off) > 3, 2).otherwise(0)).try_cast("int"), F.lit(0))
     off_secs = F.when(off.isin("", "Z"), F.lit(0)).otherwise(
         F.when((off_h < 24) & (off_m < 60), sign * (off_h * 3600 + off_m * 60)))
     utc = F.timestamp_add("SECOND", -off_secs, local)

@@ -15,11 +15,6 @@ def mean(c: Column) -> Column:
     return F.try_divide(F.sum(c).cast("double"), F.count(c))
 
 
-def mean_double(c: Column) -> Column:
-    """Mean of a double column (summed in floating point)."""
-    return F.try_divide(F.sum(c.cast("double")), F.count(c))
-
-
 def total(c: Column) -> Column:
     """Sum with NULL treated as 0 (0 on empty input)."""
     return F.coalesce(F.sum(c), F.lit(0).cast("long"))
@@ -40,20 +35,11 @@ def corr(x: Column, y: Column) -> Column:
     return F.when((sxx > 0) & (syy > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
-def count_if(cond: Column) -> Column:
-    return F.count_if(cond)
-
-
 def pct(part: Column, whole: Column) -> Column:
     """100 * part / whole as a double; NULL when whole is 0 or NULL."""
     return F.try_divide(part.cast("double") * 100.0, whole.cast("double"))
 
 
-def round_half_up(c: Column, places: int) -> Column:
-    """Round a double half-up at ``places`` decimals through an exact decimal."""
-    return F.round(c.cast("decimal(38,12)"), places).cast("double")
-
-
 def rounded_quotient(num: Column, den: Column, places: int, times: int = 1) -> Column:
     """``times * num / den`` rounded half-up (away from zero) at ``places`` decimals, exactly.
 

@@ -8,13 +8,20 @@ shared ``spark.checkpoint.dir`` and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vidlytics.plans import cleaning, dashboard, exploration, ingest, marts, reports, storage
-from vidlytics.schemas import VIDEOS_CLEANED
+from vidlytics.plans import cleaning, collection, dashboard, exploration, ingest, marts, reports, storage
+from vidlytics.schemas import CHANNELS, VIDEOS, VIDEOS_CLEANED
 from vidlytics.session import run_folder
 from vidlytics.sources import TableStore, raw_log_append as _raw_log_append, raw_log_read as _raw_log_read
-from vidlytics.sources import read_csv_typed, read_table, write_csv
+from vidlytics.sources import read_backup, read_csv_typed, read_table, write_backup, write_csv
+from vidlytics.streaming import current_alerts, start_viral_alerts
+
+#: Collection time given to rows restored from a backup, which has none.
+RESTORED_AT = dt.datetime(2026, 7, 1)
 
 
 def _vc(spark: SparkSession, tables: str) -> DataFrame:
@@ -75,6 +82,10 @@ def top_tags(spark, tables):
     return reports.top_tags(_vc(spark, tables))
 
 
+def tag_performance(spark, tables):
+    return reports.tag_performance(_vc(spark, tables))
+
+
 def engagement_deciles(spark, tables):
     return reports.engagement_deciles(_vc(spark, tables))
 
@@ -301,6 +312,10 @@ def measure_mom_growth(spark, tables):
     return marts.measure_mom_growth(_vc(spark, tables))
 
 
+def mom_growth_by_category(spark, tables):
+    return marts.measure_mom_growth(_vc(spark, tables), by=("category",))
+
+
 def star_join(spark, tables):
     return marts.star_join(_vc(spark, tables))
 
@@ -368,11 +383,42 @@ def enforce_channel_fk(spark, tables):
     """Keep videos with a loaded channel; quarantine the rest and record how many were skipped."""
     store = TableStore(spark, run_folder(spark, "enforce_channel_fk"))
     res = ingest.enforce_channel_fk(_t(spark, tables, "videos"), _t(spark, tables, "channels"))
-    store.write("videos_rejected", res.rejected)
-    store.write("fk_report", res.skipped)
+    rejected = store.write("videos_rejected", res.rejected)
+    store.write("fk_report", rejected.agg(F.count(F.lit(1)).alias("videos_skipped")))
     return store.write("videos", res.kept)
 
 
+def reconcile_cleaned(spark, tables):
+    """Rows of the analysis table that a fresh cleaning would drop, add or change."""
+    store = TableStore(spark, run_folder(spark, "reconcile_cleaned"))
+    fresh = store.write("cleaned", cleaning.clean_videos(_t(spark, tables, "videos"), _t(spark, tables, "channels")))
+    return storage.reconcile_cleaned(_vc(spark, tables), fresh)
+
+
+def set_up_store(store: TableStore, channel_batch: DataFrame, video_batch: DataFrame) -> DataFrame:
+    """Create the three tables where absent, load both batches and clean them; returns the analysis table.
+
+    Videos of channels that are not loaded are refused, and counted in ``refused_videos``.
+    """
+    for name in ("channels", "videos", "videos_cleaned"):
+        store.create(name)
+    batch = storage.conform(channel_batch, CHANNELS, "seq")
+    channels = store.write("channels", storage.upsert_channels(store.read("channels"), batch))
+    checked = storage.conform(video_batch, VIDEOS, "seq")
+    known = checked.join(channels.select("channel_id"), "channel_id", "left_semi")
+    refused = checked.join(channels.select("channel_id"), "channel_id", "left_anti")
+    store.write("refused_videos", refused.agg(F.count(F.lit(1)).alias("videos_refused")))
+    videos = store.write("videos", storage.upsert_videos(store.read("videos"), known))
+    cleaned = store.write("cleaned", cleaning.clean_videos(videos, channels))
+    return store.write("videos_cleaned", storage.upsert_cleaned(store.read("videos_cleaned"), cleaned))
+
+
+def bootstrap_store(spark, tables):
+    """A new store from the first channel and video batches."""
+    store = TableStore(spark, run_folder(spark, "bootstrap_store"))
+    return set_up_store(store, _t(spark, tables, "channel_batch"), _t(spark, tables, "video_batch"))
+
+
 # The API call log -------------------------------------------------------------
 
 def raw_log_read(spark, tables):
@@ -431,6 +477,44 @@ def ingest_log_channels(spark, tables):
     return _load_log(spark, tables, "ingest_log_channels")[2]
 
 
+def call_error_rates(spark, tables):
+    return collection.call_error_rates(_t(spark, tables, "api_calls"))
+
+
+def refetch_queue(spark, tables):
+    return collection.refetch_queue(_t(spark, tables, "api_log"), _t(spark, tables, "api_calls"))
+
+
+def ingest_rejects(spark, tables):
+    """Write the items that the log load leaves out to a quarantine and return them."""
+    store = TableStore(spark, run_folder(spark, "ingest_rejects"))
+    return store.write("rejected_items", collection.ingest_rejects(_t(spark, tables, "api_log")))
+
+
+def video_growth(spark, tables):
+    return collection.video_growth(_t(spark, tables, "api_log"), _t(spark, tables, "videos"), _t(spark, tables, "video_batch"))
+
+
+def viral_alerts(spark, tables):
+    """Read the log as a stream and list the videos that have gone viral."""
+    root = run_folder(spark, "viral_alerts")
+    log = f"{tables.rstrip('/')}/api_log.parque[t]"  # a pattern, as Spark streams from folders and patterns only
+    start_viral_alerts(spark, log, f"{root}/alerts", f"{root}/checkpoint").awaitTermination()
+    return current_alerts(spark, f"{root}/alerts")
+
+
+def restore_from_backup(spark, tables):
+    """Back up the log's responses, then restore both tables from the backup alone."""
+    store = TableStore(spark, run_folder(spark, "restore_from_backup"))
+    write_backup(_t(spark, tables, "api_log"), f"{store.root}/backup")
+    log = read_backup(spark, f"{store.root}/backup", RESTORED_AT)
+    vids = store.write("video_items", ingest.extract_videos(log, dedupe=False))
+    chans = store.write("channel_items", ingest.extract_channels(log, dedupe=False))
+    videos, channels = ingest.restore_items(vids, chans)
+    store.write("channels", channels)
+    return store.write("videos", videos)
+
+
 def refresh_from_log(spark, tables):
     """Log load, re-clean, merge into the analysis table, then rebuild and export the marts."""
     store, videos, channels = _load_log(spark, tables, "refresh_from_log")
@@ -440,8 +524,3 @@ def refresh_from_log(spark, tables):
     for name, build in marts.MART_BUILDERS.items():
         write_csv(build(merged), f"{store.root}/marts/{name}", single_file=name in marts.SINGLE_FILE_MARTS)
     return marts.category_summary(merged)
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in (
-    "DataFrame", "SparkSession", "annotations", "cleaning", "dashboard", "exploration", "ingest", "marts",
-    "reports", "storage", "VIDEOS_CLEANED", "run_folder", "TableStore", "read_csv_typed", "read_table", "write_csv")]

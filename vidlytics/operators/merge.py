@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vidlytics.sources.tables import written
+
 
 def latest_per_key(batch: DataFrame, key: Sequence[str], order: Sequence[Column], columns: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row whose ``order`` struct is greatest.
@@ -31,9 +33,12 @@ def upsert(target: DataFrame, incoming: DataFrame, key: Sequence[str], columns:
     An empty ``incoming`` leaves ``target`` unchanged, and applying the same
     incoming rows twice gives the same table. A batch of keys within
     ``BROADCAST_MAX_ROWS`` is broadcast, so the stored table is filtered where
-    it lies instead of being shuffled by key.
+    it lies instead of being shuffled by key. The incoming rows are written
+    once, then counted, joined and merged from there.
     """
-    kept = join_small(target, incoming.select(*key), list(key), "left_anti")
+    incoming = written(incoming.select(*columns), "incoming-rows")
+    keys = incoming.select(*key)
+    kept = target.join(F.broadcast(keys) if incoming.count() <= BROADCAST_MAX_ROWS else keys, list(key), "left_anti")
     return kept.select(*columns).unionByName(incoming.select(*columns))
 
 
@@ -68,12 +73,13 @@ def join_small(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str =
                max_rows: int = BROADCAST_MAX_ROWS, null_safe: bool = False) -> DataFrame:
     """Join ``big`` with a side that is usually small: one row per collection run, category or tier.
 
-    The small side is counted first. Within ``max_rows`` it is broadcast, so
+    The small side is written and counted first. Within ``max_rows`` it is broadcast, so
     ``big`` is joined where it lies and never shuffled on a key, such as a
     run id or a category, that may hold a third of its rows. Beyond the bound
     the join is a plain shuffle join, whose skewed partitions adaptive
     execution splits. ``null_safe`` joins as ``join_on`` does.
     """
+    small = written(small, "small-side")
     fits = small.count() <= max_rows
     if null_safe:
         return join_on(big, small, keys, how, null_safe=True, broadcast_right=fits)

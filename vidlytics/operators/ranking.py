@@ -48,15 +48,6 @@ def best_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     return out.select(*group, *[F.col(f"__best.{v}").alias(v) for v in value])
 
 
-def desc_nulls_last_key(c: Column) -> list[Column]:
-    """Ascending sort keys that order ``c`` descending with NULLs last."""
-    return [c.isNull(), -c]
-
-
-def asc_nulls_last_key(c: Column) -> list[Column]:
-    return [c.isNull(), c]
-
-
 def rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Column], method: str = "row_number",
                        rank_col: str = "rank", total_col: str | None = None,
                        partitions: int | None = None) -> DataFrame:

@@ -8,8 +8,6 @@ once for the percentile (a single aggregate) and once to apply it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -116,12 +114,6 @@ def approx_engagement_cap(videos: DataFrame, channels: DataFrame) -> DataFrame:
     return out.select("video_id", "engagement_rate", "is_capped")
 
 
-@dataclass
-class CleaningResult:
-    cleaned: DataFrame
-    report: DataFrame
-
-
 def cleaning_report(videos: DataFrame, channels: DataFrame) -> DataFrame:
     """Audit counters of one cleaning, as one row."""
     joined = join_videos_channels(videos, channels)

@@ -169,6 +169,17 @@ def ingest_items(vids: DataFrame, chans: DataFrame, starts: DataFrame, stored_vi
     return IngestResult(new_videos, new_channels, skipped)
 
 
+def restore_items(vids: DataFrame, chans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``videos`` and ``channels`` tables from a backup's items: the last row of each id wins whole.
+
+    A video counts only if its channel is anywhere in the backup.
+    """
+    order = [F.col("seq"), F.col("pos")]
+    channels = latest_per_key(chans, ["channel_id"], order, CHANNEL_COLUMNS).select(*CHANNEL_COLUMNS)
+    known = vids.join(chans.select("channel_id").distinct(), "channel_id", "left_semi")
+    return latest_per_key(known, ["video_id"], order, VIDEO_COLUMNS).select(*VIDEO_COLUMNS), channels
+
+
 def category_quota(log: DataFrame, categories: DataFrame, total: int = DEFAULT_COLLECTION_TARGET) -> DataFrame:
     """Admit whole result pages per (run, category) while the rows admitted so far are below the target.
 

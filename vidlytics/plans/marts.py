@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vidlytics.functions import mean, total
+from vidlytics.functions import mean, pct, total
 from vidlytics.operators import join_small, top_k
 from vidlytics.schemas import VIDEOS_CLEANED
+from vidlytics.sources.tables import written
 from vidlytics.sources.csv import read_csv_typed, write_csv
 
 CHANNEL_KEYS = ["channel_id", "channel_name", "subscriber_count", "total_video_count", "total_channel_views", "country"]
@@ -89,23 +90,20 @@ def measure_top_category(vc: DataFrame) -> DataFrame:
     return top_k(s, [F.col("total_views").desc(), F.col("category").desc()], 1).select("category", "total_views")
 
 
-def measure_mom_growth(vc: DataFrame) -> DataFrame:
-    """Views of the latest publish month against the previous calendar month, in percent (half-open months)."""
-    latest = vc.select(F.max("published_at")).scalar()
-    month = F.trunc(F.to_date(latest), "month")
-    ts = F.col("published_at")
-    cur_start = month.cast("timestamp_ntz")
-    nxt = F.add_months(month, 1).cast("timestamp_ntz")
-    prev = F.add_months(month, -1).cast("timestamp_ntz")
-    g = vc.agg(
-        F.sum(F.when((ts >= cur_start) & (ts < nxt), _views())).alias("current_views"),
-        F.sum(F.when((ts >= prev) & (ts < cur_start), _views())).alias("previous_views"),
-    )
-    pct = F.when(F.col("previous_views") != 0,
-                 F.try_divide((F.col("current_views") - F.col("previous_views")) * 100.0,
-                              F.col("previous_views").cast("double")))
-    return g.select(month.alias("month_start"), "current_views", "previous_views",
-                    pct.alias("mom_growth_pct")).filter(F.col("month_start").isNotNull())
+def measure_mom_growth(vc: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Views of the latest publish month against the calendar month before, in percent.
+
+    With ``by``, each group has its own latest month. The rows are summed per
+    group and month first, so what is gathered per group is one number a month.
+    """
+    month = F.trunc(F.to_date("published_at"), "month")
+    monthly = vc.filter(F.col("published_at").isNotNull()).groupBy(*by, month.alias("month")).agg(F.sum(_views()).alias("views"))
+    g = monthly.groupBy(*by).agg(F.max("month").alias("month_start"), F.map_from_entries(F.collect_list(F.struct("month", "views"))).alias("views"))
+    g = g.filter(F.col("month_start").isNotNull()).select(
+        *by, "month_start", F.try_element_at("views", F.col("month_start")).alias("current_views"),
+        F.try_element_at("views", F.add_months("month_start", -1)).alias("previous_views"))
+    growth = pct(F.col("current_views") - F.col("previous_views"), F.col("previous_views"))
+    return g.withColumn("mom_growth_pct", growth)
 
 
 def star_join(vc: DataFrame) -> DataFrame:
@@ -118,9 +116,11 @@ def star_join(vc: DataFrame) -> DataFrame:
     slot = timing_analysis(vc).select("upload_day", "upload_hour",
                                       F.col("avg_engagement_rate").alias("slot_avg_engagement_rate"))
     base = vc.select("video_id", *CHANNEL_KEYS, "category", "performance_tier", "upload_day", "upload_hour")
-    # The channel mart grows with the data and is a shuffle join; the other
+    # The channel mart grows with the data and is a shuffle join. It is written first:
+    # Spark splits a channel with many videos only where the join alone needs the
+    # rows dealt by key, not an aggregate beside it. The other
     # three are bounded by categories, tiers and slots and are broadcast.
-    out = base.join(ch, CHANNEL_KEYS, "left")
+    out = base.join(written(ch, "channel-mart"), CHANNEL_KEYS, "left")
     out = join_small(out, cat, ["category"], "left")
     out = join_small(out, tier, ["category", "performance_tier"], "left")
     out = join_small(out, slot, ["upload_day", "upload_hour"], "left")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vidlytics.operators import latest_per_key, upsert
 from vidlytics.schemas import CHANNEL_COLUMNS, CLEANED_COLUMNS, RATIO, VIDEO_COLUMNS
@@ -51,6 +52,26 @@ def upsert_cleaned(videos_cleaned: DataFrame, cleaned: DataFrame) -> DataFrame:
     return upsert(videos_cleaned, cleaned.select(*CLEANED_COLUMNS), ["video_id"], CLEANED_COLUMNS)
 
 
+def conform(batch: DataFrame, schema: StructType, *extra: str) -> DataFrame:
+    """The columns of ``schema`` in its order and types, then ``extra`` as they are; others are dropped."""
+    return batch.select(*[batch[f.name].cast(f.dataType).alias(f.name) for f in schema.fields], *extra)
+
+
+def reconcile_cleaned(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Videos whose stored analysis row is not what a fresh cleaning gives.
+
+    ``obsolete`` rows are only stored, ``missing`` ones only fresh; for ``changed``
+    ones the differing columns are listed. NULL equals NULL.
+    """
+    sides = stored.select("video_id", F.struct(*CLEANED_COLUMNS).alias("old")), fresh.select("video_id", F.struct(*CLEANED_COLUMNS).alias("new"))
+    both = sides[0].join(sides[1], "video_id", "full")
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in CLEANED_COLUMNS if c != "video_id"]))
+    status = F.when(F.col("new").isNull(), "obsolete").when(F.col("old").isNull(), "missing").when(F.size(changed) > 0, "changed")
+    columns = F.when(status == "changed", changed).otherwise(F.array().cast("array<string>"))
+    return both.select("video_id", status.alias("status"), columns.alias("changed_columns")).filter(F.col("status").isNotNull())
+
+
 def _duplicate_rows(df: DataFrame, key: str) -> DataFrame:
     g = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     return g.filter(F.col("n") > 1).select(F.coalesce(F.sum("n"), F.lit(0)).cast("long"))

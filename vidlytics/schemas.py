@@ -122,6 +122,18 @@ API_LOG = T.StructType([
     ])),
 ])
 
+API_CALLS = T.StructType([
+    T.StructField("call_id", T.LongType()),
+    T.StructField("request_id", T.LongType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("called_at", T.TimestampNTZType()),
+    T.StructField("endpoint", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("page_token", T.StringType()),
+    T.StructField("requested_ids", T.ArrayType(T.StringType())),
+    T.StructField("http_status", T.IntegerType()),
+])
+
 TABLES = {
     "channels": CHANNELS,
     "videos": VIDEOS,
@@ -130,6 +142,7 @@ TABLES = {
     "channel_batch": CHANNEL_BATCH,
     "categories": CATEGORIES,
     "api_log": API_LOG,
+    "api_calls": API_CALLS,
 }
 
 VIDEO_COLUMNS = VIDEOS.fieldNames()

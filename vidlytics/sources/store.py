@@ -43,6 +43,12 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self._versions(name))
 
+    def create(self, name: str) -> DataFrame:
+        """The table ``name``, created empty with its declared schema if it is absent."""
+        if not self.exists(name):
+            self.write(name, self.spark.createDataFrame([], TABLES[name]))
+        return self.read(name)
+
     def current_path(self, name: str) -> str:
         versions = self._versions(name)
         if not versions:

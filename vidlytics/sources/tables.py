@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vidlytics.schemas import TABLES
+from vidlytics.session import run_folder
 
 
 def table_path(root: str, name: str) -> str:
@@ -24,6 +25,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared checkpoint folder and read it back, so that what it takes is done once."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
               lower: int | None = None, upper: int | None = None, num_partitions: int = 8,
               properties: dict | None = None) -> DataFrame:

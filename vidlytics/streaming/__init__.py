@@ -1,5 +1,6 @@
 """Streaming: incremental log loading and a live collection report."""
 
+from vidlytics.streaming.alerts import current_alerts, start_viral_alerts
 from vidlytics.streaming.incremental import (
     LogState,
     current_report,
@@ -10,6 +11,6 @@ from vidlytics.streaming.incremental import (
 )
 
 __all__ = [
-    "LogState", "current_report", "incremental_tables", "read_landed_log", "start_collection_report",
-    "start_incremental_ingest",
+    "LogState", "current_alerts", "current_report", "incremental_tables", "read_landed_log", "start_collection_report",
+    "start_incremental_ingest", "start_viral_alerts",
 ]
