@@ -139,11 +139,21 @@ def test_nearest_vectors_by_cosine(spark, sf01):
         assert all(abs(scores[ids == i][0] - s) < 1e-12 for i, s in found)
         hits += len({i for i, _ in found} & set(ids[best].tolist()))
         wanted += 5
-    assert set(got) == set(ids[ids % 50 == 0].tolist()) and hits >= 0.9 * wanted
+    assert set(got) == set(ids[ids % 50 == 0].tolist()) and hits == wanted
     assert got[9100][0][0] == 50 and got[50][0][0] == 9100
     assert nearest.nearest_vectors(rows.limit(0), F.lit(True)).count() == 0
 
 
+def test_every_candidate_counts_where_there_are_few(spark):
+    """Made-up vectors: few in all, and two of a dimension of their own."""
+    random = np.random.default_rng(3)
+    rows = [(i, random.normal(size=64).tolist()) for i in range(6)] + [(6, [1.0, 0.0]), (7, [-1.0, 0.0])]
+    got = defaultdict(set)
+    for r in nearest.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True)).collect():
+        got[r["query_id"]].add(r["vec_id"])
+    assert got == {i: set(range(6)) - {i} for i in range(6)} | {6: {7}, 7: {6}}
+
+
 def test_roles_come_back_from_transcripts(spark):
     """Made-up conversations in which every seventh marker is missing."""
     rows = []

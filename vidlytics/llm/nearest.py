@@ -1,21 +1,13 @@
-"""Nearest vectors by cosine, with multiprobe p-stable hashing and exact scores.
+"""Nearest vectors by cosine, exactly: every query is compared with every candidate.
 
-A table hashes a vector of length 1 by ``HASHES`` Gaussian projections, each cut
-into intervals of ``INTERVAL``. A query visits the buckets around its own in the
-order in which they are likely to hold near vectors: by the squared distances to
-the interval borders that must be crossed. What it meets in any table is scored
-exactly.
-
-Vectors are dealt out by a hash of their ids, so no bucket, however large, is a
-task of its own: each part of the table has its own buckets, and every block of
-queries visits every part.
+Vectors are dealt out by a hash of their ids, and every block of queries meets
+every part of the table, so neither many queries nor many equal vectors are a
+task of their own. A part's best for a query are merged with those of the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,44 +16,11 @@ from pyspark.sql import functions as F
 
 from vidlytics.llm.batches import row_groups
 
-TABLES = 4
-HASHES = 6
-INTERVAL = 1.5
-#: Buckets that a query visits in each table, of the 3**HASHES next to its own. At 64 dimensions and
-#: neighbours of cosine 0.4 among random vectors this finds 95 of 100 nearest.
-PROBES = 150
 #: Most vectors of a part and queries of a block, on average.
 PART_ROWS = 20_000
 BLOCK_QUERIES = 5_000
-
-_STEPS = np.array(list(product((0, 1, 2), repeat=HASHES)))  # per projection: one interval down, the same, one up
-_CODE = 1 << 10
-
-
-@lru_cache(maxsize=8)
-def _projections(dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    random = np.random.default_rng(dimensions)
-    return random.normal(size=(TABLES, dimensions, HASHES)), random.uniform(0, INTERVAL, (TABLES, 1, HASHES))
-
-
-def _met(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Which of the ``vectors`` each of the ``queries`` meets in a bucket that it visits; all have length 1."""
-    met = np.zeros((len(queries), len(vectors)), dtype=bool)
-    places = _CODE ** np.arange(HASHES)
-    for factors, shifts in zip(*_projections(vectors.shape[1]), strict=True):
-        buckets, bucket_of = np.unique((np.floor((vectors @ factors + shifts) / INTERVAL).astype(int) + _CODE // 2) @ places, return_inverse=True)
-        at = (queries @ factors + shifts) / INTERVAL
-        within = at - np.floor(at)
-        costs = np.stack([within**2, np.zeros_like(within), (1 - within) ** 2], axis=2)
-        total = sum(costs[:, i, _STEPS[:, i]] for i in range(HASHES))
-        order = np.argpartition(total, PROBES, axis=1)[:, :PROBES]
-        codes = ((np.floor(at).astype(int) + _CODE // 2) @ places)[:, None] + ((_STEPS - 1) @ places)[order]
-        found = np.minimum(np.searchsorted(buckets, codes), len(buckets) - 1)
-        visited = np.zeros((len(queries), len(buckets)), dtype=bool)
-        row, probe = np.nonzero(buckets[found] == codes)
-        visited[row, found[row, probe]] = True
-        met |= visited[:, bucket_of]
-    return met
+#: Cosines of equal vectors differ by less than this, whatever stands beside them.
+ROUNDING = 1e-12
 
 
 def _best(lot: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
@@ -76,11 +35,16 @@ def _best(lot: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
     for queries in np.split(asked, range(256, len(asked), 256)):
         if not len(queries) or not len(rows):
             continue
-        near = np.round(units[queries] @ units[rows].T, 12)  # equal vectors score alike, whatever stands beside them
-        near[~_met(units[queries], units[rows]) | (ids[queries][:, None] == ids[rows][None, :])] = -np.inf
-        order = np.argsort(-near, axis=1, kind="stable")[:, :k]
-        query, place = np.nonzero(np.take_along_axis(near, order, axis=1) > -np.inf)
-        a, b = queries[query], rows[order[query, place]]
+        near = units[queries] @ units[rows].T
+        own = np.minimum(np.searchsorted(ids[rows], ids[queries]), len(rows) - 1)
+        itself = np.flatnonzero(ids[rows][own] == ids[queries])
+        near[itself, own[itself]] = -np.inf
+        least = np.partition(near, -k, axis=1)[:, -k] if k < len(rows) else np.full(len(queries), -np.inf)
+        query, place = np.nonzero(near >= np.maximum(least - 2 * ROUNDING, -2)[:, None])
+        order = np.lexsort((place, -np.round(near[query, place] / ROUNDING), query))
+        order = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+        query, place = query[order], place[order]
+        a, b = queries[query], rows[place]
         scores = (vectors[a] * vectors[b]).sum(axis=1) / (lengths[a] * lengths[b])
         yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b]), pa.array(scores)], ["query_id", "id", "score"])
 
