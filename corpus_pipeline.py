@@ -16,14 +16,24 @@ from vidlytics.llm import language, near_duplicates, packing, quality
 from vidlytics.llm.stored import stored
 from vidlytics.sources.tables import table_path
 
-#: Least mean share of a text's language in its words; texts that mix languages evenly stay above it.
-LEAST_LANGUAGE_SCORE = 0.3
+#: Least share of familiar words in a text, as a part of the median among the texts labelled with its language.
+LEAST_FAMILIAR = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text is in no known language."""
-    found = language.predict_languages(docs, language.fit_languages(docs))
-    known = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    """Drop documents whose text is in no known language.
+
+    A text is in its predicted language if enough of its words are familiar, or if
+    its score is nearer to 1 than to that of a text which fits all languages alike.
+    """
+    model = language.fit_languages(docs)
+    found = stored(language.predict_languages(docs, model), "document-languages")
+    usual = found.where("lang = lang_pred").groupBy("lang").agg(F.percentile_approx("familiar_share", 0.5).alias("share")).collect()
+    least = F.lit(0.0)
+    for row in usual:
+        least = F.when(F.col("lang_pred") == row["lang"], LEAST_FAMILIAR * row["share"]).otherwise(least)
+    clear = F.col("score") > (1 + 1 / max(len(model.languages), 1)) / 2
+    known = found.where((F.col("lang_pred") != language.UNDETERMINED) & ((F.col("familiar_share") >= least) | clear))
     return known.select(*docs.columns)
 
 

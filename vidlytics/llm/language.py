@@ -24,6 +24,8 @@ from vidlytics.llm.batches import text_slices, texts_of
 FIT_TEXTS = 1500
 #: The most frequent words, and n-grams, that a model keeps.
 MAX_TERMS = 60_000
+#: A word met this often in the labelled texts is familiar; rarer ones may stand in a single text that is in no language.
+FAMILIAR_COUNT = 5
 #: Longest n-gram.
 NGRAM = 4
 #: Words whose scores a worker keeps, about 200 MB.
@@ -35,13 +37,17 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 @dataclass
 class LanguageModel:
-    """Log frequencies by language (columns) of words and of n-grams; a word's n-grams include ``^`` and ``$`` at its ends."""
+    """Log frequencies by language (columns) of words and of n-grams; a word's n-grams include ``^`` and ``$`` at its ends.
+
+    Words are numbered from the most frequent on; the first ``n_familiar`` are familiar.
+    """
 
     languages: list[str]
     words: dict[str, int]
     word_scores: np.ndarray
     ngrams: dict[str, int]
     ngram_scores: np.ndarray
+    n_familiar: int = 0
 
     def score(self, word: str) -> np.ndarray:
         """The word's log likelihood in each language, up to a constant."""
@@ -85,16 +91,17 @@ def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
     ngrams = words.select("lang", "count", F.explode(F.flatten(F.transform(
         F.sequence(F.lit(1), F.length(marked)),
         lambda at: F.transform(F.sequence(F.lit(1), F.lit(NGRAM)), lambda n: F.substring(marked, at, n))))).alias("term"))
-    return LanguageModel(languages, *_log_frequencies(words, languages), *_log_frequencies(ngrams, languages))
+    known, word_scores, n_familiar = _log_frequencies(words, languages)
+    return LanguageModel(languages, known, word_scores, *_log_frequencies(ngrams, languages)[:2], n_familiar)
 
 
-def _log_frequencies(counted: DataFrame, languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
-    """The most frequent terms, and their smoothed log frequency in each language."""
+def _log_frequencies(counted: DataFrame, languages: list[str]) -> tuple[dict[str, int], np.ndarray, int]:
+    """The most frequent terms, their smoothed log frequency in each language, and how many of them are familiar."""
     by_language = [F.sum(F.when(F.col("lang") == name, F.col("count")).otherwise(0)).alias(f"n{i}") for i, name in enumerate(languages)]
     top = (counted.groupBy("term").agg(F.sum("count").alias("all"), *by_language)
            .orderBy(F.desc("all"), "term").limit(MAX_TERMS).collect())
     counts = np.array([row[2:] for row in top], dtype=float).reshape(-1, len(languages)) + 0.5
-    return {row["term"]: i for i, row in enumerate(top)}, np.log(counts / counts.sum(axis=0))
+    return {row["term"]: i for i, row in enumerate(top)}, np.log(counts / counts.sum(axis=0)), sum(row["all"] >= FAMILIAR_COUNT for row in top)
 
 
 class _TextScorer:
@@ -103,7 +110,7 @@ class _TextScorer:
     def __init__(self, model: LanguageModel):
         self.model = model
         self.rows: dict[str, int] = {}
-        self.table = np.zeros((1024, 2, len(model.languages)))
+        self.table = np.zeros((1024, 2 * len(model.languages) + 1))  # scores, shares, whether familiar
 
     def _learn(self, word: str) -> int:
         row = self.rows[word] = len(self.rows)
@@ -111,39 +118,40 @@ class _TextScorer:
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
         scores = self.model.score(word)
         odds = np.exp(scores - scores.max())
-        self.table[row] = scores, odds / odds.sum()
+        self.table[row] = *scores, *(odds / odds.sum()), self.model.words.get(word, self.model.n_familiar) < self.model.n_familiar
         return row
 
-    def predict(self, text: str) -> tuple[str, float]:
+    def predict(self, text: str) -> tuple[str, float, float]:
         if not self.model.languages or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, 0.0
         if len(self.rows) > MAX_REMEMBERED:
             self.rows = {}
         known, words = self.rows.get, _WORD.findall(text.lower())
         rows = list(map(known, words))
         if None in rows:
             rows = [self._learn(word) if (row := known(word)) is None else row for word in words]
-        scores, shares = self.table[rows].sum(axis=0)
-        best = int(scores.argmax())
-        return self.model.languages[best], float(shares[best] / len(rows))
+        sums, n = self.table[rows].sum(axis=0), len(self.model.languages)
+        best = int(sums[:n].argmax())
+        return self.model.languages[best], float(sums[n + best] / len(rows)), float(sums[-1] / len(rows))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every row of ``docs``, from its whole text alone.
+    """Add ``lang_pred``, ``score`` and ``familiar_share`` to every row of ``docs``, from its whole text alone.
 
     ``score`` is the mean share of the predicted language in the likelihood of
-    each word: near 1 for a text all in one language, less for mixtures. A NULL
-    text or one without letters is ``und`` with score 0; ties go to the language
-    first in the alphabet. Columns of the same names are replaced.
+    each word: near 1 for a text all in one language, less for mixtures.
+    ``familiar_share`` is the share of its words that are familiar from the labelled
+    texts. A NULL text or one without letters is ``und`` with 0 for both; ties go to
+    the language first in the alphabet. Columns of the same names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
-    schema = docs.select(*kept).schema.add("lang_pred", "string").add("score", "double")
+    kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score", "familiar_share")]
+    schema = docs.select(*kept).schema.add("lang_pred", "string").add("score", "double").add("familiar_share", "double")
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = shared.value.scorer
         for batch in text_slices(batches, text):
-            names, scores = zip(*map(scorer.predict, texts_of(batch, text)), strict=True)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names), pa.array(scores)], [*kept, "lang_pred", "score"])
+            found = zip(*map(scorer.predict, texts_of(batch, text)), strict=True)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, found)], [*kept, "lang_pred", "score", "familiar_share"])
 
     return docs.select(*kept).mapInArrow(predict, schema)
