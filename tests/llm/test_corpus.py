@@ -171,3 +171,19 @@ def test_roles_come_back_from_transcripts(spark):
     assert parsed[1]["turns"] == parsed[2]["turns"] == [] and parsed[1]["rendered"] == "" and len(parsed[3]["turns"]) == 1
     untrained = chat_transcripts.fit_roles(table.limit(0))
     assert chat_transcripts.parse_transcripts(odd, untrained).where("size(turns) > 0").count() == 0
+
+
+def test_short_unmarked_turns_keep_their_text(spark):
+    """Made-up conversations whose unmarked turns look like markers; the same words also stand behind markers."""
+    answers = ["thanks", "ok", "yes please", "Note: see below"]
+    rows = []
+    for i in range(80):
+        said = [("user", "What is this?"), ("assistant", "It is a test."), ("user", answers[i % 4]), ("assistant", "Note: that is all.")]
+        marks = ["User: ", "### Assistant\n", "" if i % 2 else "User: ", "### Assistant\n"]
+        roles = [role for name, _ in said for role in ([name, None] if name == "assistant" else [name])]
+        rows.append((i, "\n\n".join(mark + text for mark, (_, text) in zip(marks, said, strict=True)), roles, said))
+    table = spark.createDataFrame([r[:3] for r in rows], "conv_id int, transcript string, roles array<string>")
+    model = chat_transcripts.fit_roles(table)
+    assert model.markers == {"user", "assistant"}
+    got = {r["conv_id"]: "\n".join(turn["text"] for turn in r["turns"]) for r in chat_transcripts.parse_transcripts(table, model).collect()}
+    assert got == {i: "\n".join(text for _, text in said) for i, _, _, said in rows}

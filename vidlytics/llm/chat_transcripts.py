@@ -23,10 +23,13 @@ from vidlytics.llm.batches import text_slices, texts_of
 
 #: Markers that a model knows, most frequent first; any other counts as none.
 MAX_MARKERS = 500
+#: Least part of an opening's places that begin turns of one and the same role; below it, the opening is text.
+MARKER_SHARE = 0.75
 #: Weight of a value that was never seen with a state.
 SMOOTHING = 0.5
 
-_MARKER = re.compile(r"\s*(?:[#>*\[<|]+\s*)?([^\W\d_][\w ]{0,19}?)\s*(?::|\]|\|?>|(?<=\w)$)\s*")
+# Words before a delimiter, or alone on their line behind a sign.
+_MARKER = re.compile(r"\s*([#>*\[<|]+\s*)?([^\W\d_][\w ]{0,19}?)\s*(?::|\]|\|?>|(?(1)$|(?!)))\s*")
 
 Line = tuple[str, dict[str, str]]
 
@@ -40,7 +43,7 @@ def read_lines(transcript: str) -> list[Line]:
             continue
         found = _MARKER.match(text)
         lines.append((text, {
-            "marker": found[1].lower() if found else "",
+            "marker": found[2].lower() if found else "",
             "blank": blank,
             "end": text.rstrip()[-1] if text.rstrip()[-1] in ".?!:" else "other",
             "length": str(min(len(text), 2000).bit_length()),
@@ -51,7 +54,10 @@ def read_lines(transcript: str) -> list[Line]:
 
 @dataclass
 class RoleModel:
-    """States are (role, whether a turn begins); all weights are logarithms of probabilities."""
+    """States are (role, whether a turn begins); all weights are logarithms of probabilities.
+
+    ``markers`` are the openings that name a turn's speaker and are no part of its text.
+    """
 
     states: list[tuple[str, bool]]
     first: np.ndarray
@@ -86,25 +92,34 @@ def fit_roles(labelled: DataFrame, transcript: str = "transcript", roles: str =
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[tuple[str, str, str]] = Counter()
         for batch in text_slices(batches):
-            for text, names in zip(texts_of(batch), batch["roles"].to_pylist(), strict=True):
-                lines = read_lines(text)
+            for whole, names in zip(texts_of(batch), batch["roles"].to_pylist(), strict=True):
+                lines = read_lines(whole)
                 if not names or len(names) != len(lines) or names[0] is None:
                     continue
                 before, role = "", ""
-                for (_, features), name in zip(lines, names, strict=True):
+                for (text, features), name in zip(lines, names, strict=True):
                     role = name if name is not None else role
                     state = f"{'+' if name is not None else '-'}{role}"
                     counts["", before, state] += 1
                     counts.update((feature, value, state) for feature, value in features.items())
+                    if features["marker"] and (behind := _MARKER.match(text[_MARKER.match(text).end() :])):
+                        counts["behind marker", behind[2].lower(), state] += 1
                     before = state
         if counts:
             yield pa.RecordBatch.from_pylist([{"feature": f, "value": v, "state": s, "n": n} for (f, v, s), n in counts.items()])
 
     rows = labelled.select(labelled[transcript].alias("text"), labelled[roles].alias("roles")).where("text IS NOT NULL")
     counted = rows.mapInArrow(count, "feature string, value string, state string, n long").groupBy("feature", "value", "state").agg(F.sum("n").alias("n"))
-    markers = {row["value"] for row in counted.where("feature = 'marker'").groupBy("value").agg(F.sum("n").alias("n"))
+    openings = {row["value"] for row in counted.where("feature = 'marker'").groupBy("value").agg(F.sum("n").alias("n"))
                .orderBy(F.desc("n"), "value").limit(MAX_MARKERS).collect()}
-    kept = counted.where((F.col("feature") != "marker") | F.col("value").isin(*markers)).collect()
+    met = counted.where(~F.col("feature").isin("marker", "behind marker") | F.col("value").isin(*openings)).collect()
+    kept = [row for row in met if row["feature"] != "behind marker"]
+    places: dict[str, Counter[str]] = defaultdict(Counter)
+    for row in met:
+        if row["feature"] in ("marker", "behind marker"):
+            places[row["value"]][row["state"] if row["feature"] == "marker" and row["state"][0] == "+" else "text"] += row["n"]
+    markers = {value for value, n in places.items()
+               if value and n.most_common(1)[0][0] != "text" and n.most_common(1)[0][1] >= MARKER_SHARE * n.total()}
     states = sorted({row["state"] for row in kept})
     tables: dict[str, dict[str, np.ndarray]] = defaultdict(lambda: defaultdict(lambda: np.full(len(states), SMOOTHING)))
     for row in kept:
@@ -126,7 +141,7 @@ def render_turns(turns: Iterable[tuple[str, str]]) -> str:
 def parse_transcripts(transcripts: DataFrame, model: RoleModel, key: str = "conv_id", transcript: str = "transcript") -> DataFrame:
     """``key``, ``turns`` (array of ``role`` and ``text``) and ``rendered`` for every transcript.
 
-    A turn's marker is taken off if the model has met it at the start of turns;
+    A turn's marker is taken off if the model has met it mostly at the start of one role's turns;
     the rest of its text stays as it is, without blank lines. NULL and blank
     transcripts have no turns. Repeated rows stay.
     """
@@ -138,7 +153,7 @@ def parse_transcripts(transcripts: DataFrame, model: RoleModel, key: str = "conv
         for (line, features), (role, begins) in zip(lines, shared.value.path(lines) if lines else [], strict=True):
             if begins or not turns or turns[-1][0] != role:
                 turns.append((role, []))
-                if features["marker"] in shared.value.markers - {""}:
+                if features["marker"] in shared.value.markers:
                     line = line[_MARKER.match(line).end() :]
             if line:
                 turns[-1][1].append(line)
