@@ -83,11 +83,12 @@ class RoleModel:
 
 
 def fit_roles(labelled: DataFrame, transcript: str = "transcript", roles: str = "roles") -> RoleModel:
-    """Learn from transcripts with a role for each line that isn't blank: NULL where a line goes on with its turn.
+    """Learn from transcripts with a role for each line that isn't blank: NULL where a line goes on with its turn, empty where one of an unknown speaker begins.
 
     Tasks count what they see; the driver receives one number for each pair of
     states and for each feature value and state. Transcripts whose number of roles
-    differs from their lines are left out, as are NULL ones.
+    differs from their lines are left out, as are NULL ones; so are the lines of
+    unknown speakers.
     """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[tuple[str, str, str]] = Counter()
@@ -96,11 +97,16 @@ def fit_roles(labelled: DataFrame, transcript: str = "transcript", roles: str =
                 lines = read_lines(whole)
                 if not names or len(names) != len(lines) or names[0] is None:
                     continue
-                before, role = "", ""
+                before: str | None = ""
+                role = ""
                 for (text, features), name in zip(lines, names, strict=True):
                     role = name if name is not None else role
+                    if not role:
+                        before = None
+                        continue
                     state = f"{'+' if name is not None else '-'}{role}"
-                    counts["", before, state] += 1
+                    if before is not None:
+                        counts["", before, state] += 1
                     counts.update((feature, value, state) for feature, value in features.items())
                     if features["marker"] and (behind := _MARKER.match(text[_MARKER.match(text).end() :])):
                         counts["behind marker", behind[2].lower(), state] += 1
