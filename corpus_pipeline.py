@@ -44,9 +44,10 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near-identical texts."""
-    dropped = near_duplicates.near_duplicate_groups(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row, the first as stored, of each group of near-identical texts, whatever their ids."""
+    numbered = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    dropped = near_duplicates.near_duplicate_groups(numbered, key="__row").where("NOT kept").select("__row")
+    return numbered.join(dropped, "__row", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

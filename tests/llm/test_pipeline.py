@@ -30,3 +30,11 @@ def test_texts_in_no_known_language_are_dropped(spark, sf01, languages):
     kept = corpus_pipeline.keep_known_languages(spark, docs, sf01)
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.select("doc_id").collect()} == {r["doc_id"] for r in clean.select("doc_id").collect()}
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    """Made-up texts: copies with equal and NULL ids, and an id with two texts."""
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcd")
+    rows = [(3, a), (7, a), (7, b), (9, b), (5, c), (5, c), (None, d), (None, d)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r["text"] for r in kept.collect()) == [a, b, c, d]
