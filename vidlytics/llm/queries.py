@@ -10,7 +10,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlytics.llm import chunk_encoding, language, near_duplicates, nearest, packing, quality, token_files, url_rules
+from vidlytics.llm import (
+    chunk_encoding,
+    fill_in_middle,
+    language,
+    near_duplicates,
+    nearest,
+    packing,
+    quality,
+    token_alignment,
+    token_files,
+    url_rules,
+    web_archives,
+)
 from vidlytics.llm.stored import stored
 from vidlytics.sources.tables import table_path
 
@@ -84,3 +96,23 @@ def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five vectors nearest to every fiftieth one."""
     vectors = _table(spark, root, "embeddings", "vec_id", "embedding")
     return nearest.nearest_vectors(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def write_and_read_web_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page to web archives and list the records that these hold."""
+    archives = web_archives.write_archives(_table(spark, root, "pages", "page_id", "url", "html"))
+    return web_archives.read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def move_document_middles(spark: SparkSession, root: str) -> DataFrame:
+    """Cut every document for fill-in-middle training; digests of the new text and of the one rebuilt from it."""
+    compressed = stored(fill_in_middle.compress_texts(_table(spark, root, "documents", "doc_id", "text")), "compressed-texts")
+    return fill_in_middle.digest_texts(fill_in_middle.move_middles(fill_in_middle.choose_cuts(compressed)))
+
+
+def align_document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Links between the tokens of two tokenizers in every document, scored by how often their pairs are linked."""
+    docs = _table(spark, root, "documents", "doc_id", "text")
+    index = token_alignment.align_texts(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    return token_alignment.score_documents(index).select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
