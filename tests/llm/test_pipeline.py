@@ -4,6 +4,7 @@ import base64
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -38,3 +39,16 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rows = [(3, a), (7, a), (7, b), (9, b), (5, c), (5, c), (None, d), (None, d)]
     kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert sorted(r["text"] for r in kept.collect()) == [a, b, c, d]
+
+
+def test_columns_named_like_measures_stay(spark, sf01):
+    """Documents keep their own columns, whatever the stages call theirs; NULL texts and an empty table are no exception."""
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").where("doc_id < 300")
+    extra = {name: F.concat(F.lit(name), "doc_id") for name in ("score", "lang_pred", "n_words", "kept", "limits", "familiar_share", "component_id")}
+    docs = docs.withColumns(extra).unionByName(docs.limit(1).withColumns({"text": F.lit(None).cast("string"), **extra}))
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        kept = stage(spark, docs, "")
+        assert kept.schema.names == docs.schema.names
+        rows = kept.collect()
+        assert rows and all(r[name] == f"{name}{r['doc_id']}" for r in rows for name in extra)
+        assert stage(spark, docs.limit(0), "").count() == 0

@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidlytics.llm.batches import text_slices, texts_of
+from vidlytics.llm.bpe import unit_encoder
 
 #: Labelled texts of each language that a model is learned from, on average; whole texts, picked by a hash of the key.
 FIT_TEXTS = 1500
-#: The most frequent words, and n-grams, that a model keeps.
-MAX_TERMS = 60_000
 #: A word met this often in the labelled texts is familiar; rarer ones may stand in a single text that is in no language.
 FAMILIAR_COUNT = 5
 #: Longest n-gram.
 NGRAM = 4
-#: Words whose scores a worker keeps, about 200 MB.
-MAX_REMEMBERED = 800_000
+#: Words whose scores a task keeps, about 100 MB.
+MAX_REMEMBERED = 400_000
 
 UNDETERMINED = "und"
 _WORD = re.compile(r"[^\W\d_]+")
@@ -49,31 +47,39 @@ class LanguageModel:
     ngram_scores: np.ndarray
     n_familiar: int = 0
 
-    def score(self, word: str) -> np.ndarray:
-        """The word's log likelihood in each language, up to a constant."""
-        if (row := self.words.get(word)) is not None:
-            return self.word_scores[row]
-        marked, known = f"^{word}$", []
+    def score(self, words: list[str]) -> np.ndarray:
+        """Each word's log likelihood in each language, up to a constant."""
+        scores = np.zeros((len(words), len(self.languages)))
+        known = [self.words.get(word, -1) for word in words]
+        whole = [i for i, row in enumerate(known) if row >= 0]
+        scores[whole] = self.word_scores[[known[i] for i in whole]]
+        rows: list[int] = []
+        parts, starts = [], []
+        for i, word in enumerate(words):
+            if known[i] < 0 and (found := self._ngrams_of(word)):
+                parts.append(i)
+                starts.append(len(rows))
+                rows += found
+        if parts:
+            scores[parts] = np.add.reduceat(self.ngram_scores[rows], starts) / NGRAM  # neighbouring n-grams share characters
+        return scores
+
+    def _ngrams_of(self, word: str) -> list[int]:
+        """From each character on, the longest known n-gram."""
+        marked, get, rows = f"^{word}$", self.ngrams.get, []
         for at in range(len(marked)):
             for n in range(NGRAM, 0, -1):
-                if (row := self.ngrams.get(marked[at : at + n])) is not None:
-                    known.append(row)
+                if (row := get(marked[at : at + n])) is not None:
+                    rows.append(row)
                     break
-        if not known:
-            return np.zeros(len(self.languages))
-        return self.ngram_scores[known].sum(axis=0) / NGRAM  # neighbouring n-grams share characters
-
-    @cached_property
-    def scorer(self) -> _TextScorer:
-        """Made once in each worker process, which keeps it for its next tasks."""
-        return _TextScorer(self)
+        return rows
 
 
 def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
     """Learn from the texts of ``docs`` whose ``lang`` is not NULL.
 
-    About ``FIT_TEXTS`` texts of each language are read. Their words are counted by
-    Spark; the driver receives no more than ``MAX_TERMS`` words and as many n-grams.
+    About ``FIT_TEXTS`` texts of each language are read, which bounds the model. Their words are
+    counted by Spark; the driver receives each distinct one, and their n-grams.
     Without any labelled text the model knows no language.
     """
     labelled = docs.select(docs[key].alias("key"), docs[text].alias("text"), docs[lang].alias("lang")).where("lang IS NOT NULL AND text IS NOT NULL")
@@ -96,12 +102,11 @@ def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
 
 
 def _log_frequencies(counted: DataFrame, languages: list[str]) -> tuple[dict[str, int], np.ndarray, int]:
-    """The most frequent terms, their smoothed log frequency in each language, and how many of them are familiar."""
+    """Every term from the most frequent on, its smoothed log frequency in each language, and how many are familiar."""
     by_language = [F.sum(F.when(F.col("lang") == name, F.col("count")).otherwise(0)).alias(f"n{i}") for i, name in enumerate(languages)]
-    top = (counted.groupBy("term").agg(F.sum("count").alias("all"), *by_language)
-           .orderBy(F.desc("all"), "term").limit(MAX_TERMS).collect())
-    counts = np.array([row[2:] for row in top], dtype=float).reshape(-1, len(languages)) + 0.5
-    return {row["term"]: i for i, row in enumerate(top)}, np.log(counts / counts.sum(axis=0)), sum(row["all"] >= FAMILIAR_COUNT for row in top)
+    terms = counted.groupBy("term").agg(F.sum("count").alias("all"), *by_language).orderBy(F.desc("all"), "term").collect()
+    counts = np.array([row[2:] for row in terms], dtype=float).reshape(-1, len(languages)) + 0.5
+    return {row["term"]: i for i, row in enumerate(terms)}, np.log(counts / counts.sum(axis=0)), sum(row["all"] >= FAMILIAR_COUNT for row in terms)
 
 
 class _TextScorer:
@@ -109,30 +114,39 @@ class _TextScorer:
 
     def __init__(self, model: LanguageModel):
         self.model = model
+        self._forget()
+
+    def _forget(self) -> None:
         self.rows: dict[str, int] = {}
-        self.table = np.zeros((1024, 2 * len(model.languages) + 1))  # scores, shares, whether familiar
-
-    def _learn(self, word: str) -> int:
-        row = self.rows[word] = len(self.rows)
-        if row == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        scores = self.model.score(word)
-        odds = np.exp(scores - scores.max())
-        self.table[row] = *scores, *(odds / odds.sum()), self.model.words.get(word, self.model.n_familiar) < self.model.n_familiar
-        return row
-
-    def predict(self, text: str) -> tuple[str, float, float]:
-        if not self.model.languages or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0, 0.0
-        if len(self.rows) > MAX_REMEMBERED:
-            self.rows = {}
-        known, words = self.rows.get, _WORD.findall(text.lower())
-        rows = list(map(known, words))
-        if None in rows:
-            rows = [self._learn(word) if (row := known(word)) is None else row for word in words]
-        sums, n = self.table[rows].sum(axis=0), len(self.model.languages)
+        self.table = np.zeros((1024, 2 * len(self.model.languages) + 1))  # scores, shares, whether familiar
+
+    def _learn(self, words: list[str]) -> None:
+        if len(self.rows) + len(words) > MAX_REMEMBERED:
+            self._forget()
+        start, end = len(self.rows), len(self.rows) + len(words)
+        if end > len(self.table):
+            self.table = np.concatenate([self.table, np.zeros((max(end - len(self.table), len(self.table) // 2), self.table.shape[1]))])
+        scores = self.model.score(words)
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        familiar = [[self.model.words.get(word, self.model.n_familiar) < self.model.n_familiar] for word in words]
+        self.table[start:end] = np.concatenate([scores, odds / odds.sum(axis=1, keepdims=True), familiar], axis=1)
+        self.rows.update(zip(words, range(start, end), strict=True))
+
+    def predict(self, texts: list[str]) -> list[tuple[str, float, float]]:
+        """Language, score and share of familiar words of each text."""
+        if not self.model.languages:
+            return [(UNDETERMINED, 0.0, 0.0)] * len(texts)
+        split = [_WORD.findall(text.lower()) for text in texts]
+        if fresh := list(set().union(*split).difference(self.rows)):
+            self._learn(fresh)
+            if forgotten := set().union(*split).difference(self.rows):
+                self._learn(list(forgotten))
+        return [self._sum(words) if any(map(str.isalpha, text)) else (UNDETERMINED, 0.0, 0.0) for text, words in zip(texts, split, strict=True)]
+
+    def _sum(self, words: list[str]) -> tuple[str, float, float]:
+        sums, n = self.table[list(map(self.rows.__getitem__, words))].sum(axis=0), len(self.model.languages)
         best = int(sums[:n].argmax())
-        return self.model.languages[best], float(sums[n + best] / len(rows)), float(sums[-1] / len(rows))
+        return self.model.languages[best], float(sums[n + best] / len(words)), float(sums[-1] / len(words))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -149,9 +163,10 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text")
     schema = docs.select(*kept).schema.add("lang_pred", "string").add("score", "double").add("familiar_share", "double")
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = shared.value.scorer
+        unit_encoder.cache_clear()  # an earlier operator's, in a worker that Spark uses again
+        scorer = _TextScorer(shared.value)
         for batch in text_slices(batches, text):
-            found = zip(*map(scorer.predict, texts_of(batch, text)), strict=True)
+            found = zip(*scorer.predict(texts_of(batch, text)), strict=True)
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, found)], [*kept, "lang_pred", "score", "familiar_share"])
 
     return docs.select(*kept).mapInArrow(predict, schema)

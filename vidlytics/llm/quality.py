@@ -96,7 +96,7 @@ def learn_limits(measured: DataFrame, lang: str = "lang", source: str = "source"
 
     out = limits(groups, "own", "lang", "source")
     by_lang = limits(merged("lang"), "of_lang", "lang").withColumnRenamed("lang", "__lang")
-    out = out.join(by_lang, out["lang"].eqNullSafe(by_lang["__lang"])).crossJoin(limits(merged(), "of_all"))  # one row
+    out = out.join(by_lang, out["lang"].eqNullSafe(by_lang["__lang"])).crossJoin(limits(merged().where("n > 0"), "of_all"))  # one row, or none without texts
     chosen = F.when(F.col("own.n") >= LEAST_TEXTS, F.col("own")).when(F.col("of_lang.n") >= LEAST_TEXTS, F.col("of_lang")).otherwise(F.col("of_all"))
     return out.select("lang", "source", chosen.alias("limits"))
 
