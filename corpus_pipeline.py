@@ -26,21 +26,30 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A text is in its predicted language if enough of its words are familiar, or if
     its score is nearer to 1 than to that of a text which fits all languages alike.
     """
+    own = _own_names(docs)
     model = language.fit_languages(docs)
-    found = stored(language.predict_languages(docs, model), "document-languages")
-    usual = found.where("lang = lang_pred").groupBy("lang").agg(F.percentile_approx("familiar_share", 0.5).alias("share")).collect()
+    found = stored(language.predict_languages(own, model, text="own_text"), "document-languages")
+    usual = (found.where("own_lang = lang_pred").groupBy("lang_pred").agg(F.percentile_approx("familiar_share", 0.5).alias("share"))
+             .collect())  # one row a language
     least = F.lit(0.0)
     for row in usual:
-        least = F.when(F.col("lang_pred") == row["lang"], LEAST_FAMILIAR * row["share"]).otherwise(least)
+        least = F.when(F.col("lang_pred") == row["lang_pred"], LEAST_FAMILIAR * row["share"]).otherwise(least)
     clear = F.col("score") > (1 + 1 / max(len(model.languages), 1)) / 2
     known = found.where((F.col("lang_pred") != language.UNDETERMINED) & ((F.col("familiar_share") >= least) | clear))
-    return known.select(*docs.columns)
+    return known.select(*own.columns).toDF(*docs.columns)
+
+
+def _own_names(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``own_`` before each column's name, so that what a stage adds replaces none of them."""
+    return docs.toDF(*[f"own_{name}" for name in docs.columns])
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or the limits of their language and source."""
-    measured = stored(quality.measure(docs), "measured-documents")
-    return quality.judge(measured, quality.learn_limits(measured)).where("kept").select(*docs.columns)
+    own = _own_names(docs)
+    measured = stored(quality.measure(own, text="own_text"), "measured-documents")
+    judged = quality.judge(measured, quality.learn_limits(measured, "own_lang", "own_source"), "own_lang", "own_source")
+    return judged.where("kept").select(*own.columns).toDF(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
