@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlytics.plans import cleaning, collection, dashboard, exploration, ingest, marts, reports, storage
+from vidlytics.plans import channels as channel_plans
+from vidlytics.plans import cleaning, collection, dashboard, exploration, forecasts, ingest, marts, reports, storage, trends
 from vidlytics.schemas import CHANNELS, VIDEOS, VIDEOS_CLEANED
 from vidlytics.session import run_folder
 from vidlytics.sources import TableStore, raw_log_append as _raw_log_append, raw_log_read as _raw_log_read
@@ -22,6 +23,8 @@ from vidlytics.streaming import current_alerts, start_viral_alerts
 
 #: Collection time given to rows restored from a backup, which has none.
 RESTORED_AT = dt.datetime(2026, 7, 1)
+#: Views of videos published from then on are forecast from the earlier ones.
+FORECAST_FROM = dt.datetime(2026, 4, 1)
 
 
 def _vc(spark: SparkSession, tables: str) -> DataFrame:
@@ -419,6 +422,40 @@ def bootstrap_store(spark, tables):
     return set_up_store(store, _t(spark, tables, "channel_batch"), _t(spark, tables, "video_batch"))
 
 
+# Channels and views over time ---------------------------------------------------
+
+def _channel_sightings(spark, tables):
+    return channel_plans.channel_sightings(_t(spark, tables, "api_log"), _t(spark, tables, "channels"), _t(spark, tables, "channel_batch"))
+
+
+def channel_history(spark, tables):
+    return channel_plans.channel_history(_channel_sightings(spark, tables))
+
+
+def subscribers_at_sighting(spark, tables):
+    return channel_plans.subscribers_at_sighting(_t(spark, tables, "api_log"), _channel_sightings(spark, tables))
+
+
+def upload_bursts(spark, tables):
+    return channel_plans.upload_bursts(_t(spark, tables, "videos"))
+
+
+def view_change_points(spark, tables):
+    return trends.view_change_points(_vc(spark, tables))
+
+
+def forecast_views(spark, tables):
+    """Learn from videos published before ``FORECAST_FROM``, save the forecast, and apply it to the later ones."""
+    videos = _vc(spark, tables).where("published_at IS NOT NULL AND view_count >= 0")
+    is_later = F.col("published_at") >= F.lit(FORECAST_FROM)
+    earlier, later = videos.where(~is_later), videos.where(is_later)
+    if earlier.isEmpty():
+        return later.limit(0).select("video_id", F.col("view_count").alias("actual_views"), F.lit(0.0).alias("predicted_views"))
+    path = run_folder(spark, "view_forecast")
+    forecasts.fit_view_forecast(earlier, path)
+    return forecasts.forecast_views(later, path).select("video_id", F.col("view_count").alias("actual_views"), "predicted_views")
+
+
 # The API call log -------------------------------------------------------------
 
 def raw_log_read(spark, tables):
