@@ -16,7 +16,7 @@ def test_csv_round_trip_keeps_awkward_values(spark, scratch):
     # Made-up values for the test: separators, quotes, line breaks, emoji, padding, '' and NULL.
     rows = [(1, 'a, "quoted"\nnext line', dt.datetime(2026, 3, 1, 1, 2, 3, 456789), Decimal("1.2345")),
             (2, "", None, None), (3, None, dt.datetime(2026, 1, 1), Decimal("0.0001")),
-            (4, "  padded \U0001F600 ", dt.datetime(2026, 1, 1), Decimal("-3.5000"))]
+            (4, "  padded \U0001F600 ", dt.datetime(2026, 1, 1), Decimal("-3.5000")), (5, "\0", None, None), (6, "\0\0 x", None, None)]
     df = spark.createDataFrame(rows, schema)
     write_csv(df, f"{scratch}/c")
     back = read_csv_typed(spark, f"{scratch}/c", df.schema)

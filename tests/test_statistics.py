@@ -92,10 +92,34 @@ def test_approx_quartiles_by_tier_rank_bound(vc, pdf):
             assert _within_rank(x, v, p)
 
 
-def test_key_insights_has_ten_findings(vc):
-    rows = exploration.key_insights(vc).collect()
-    assert [r.insight_no for r in rows] == list(range(1, 11))
-    assert all(r.text for r in rows)
+def _best(groups):
+    """The key with the greatest value, the smaller of equal ones, and that value."""
+    return min(groups.items(), key=lambda item: (-item[1], item[0]))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_key_insights(spark, data_root, folder):
+    vc = read_table(spark, f"{data_root}/{folder}", "videos_cleaned")
+    pdf = vc.toPandas()
+    for c in ("engagement_rate", "like_to_view_ratio", "view_count", "subscriber_count"):
+        pdf[c] = pdf[c].astype(float)
+    slots = pdf.dropna(subset=["upload_day", "upload_hour"])
+    slots = slots.assign(slot=slots.upload_day + " " + slots.upload_hour.astype(int).astype(str))
+    deviations = pdf.groupby(["channel_id", "channel_name"]).view_count.std().dropna()
+    steady = min(deviations.items(), key=lambda item: (item[1], item[0][0]))
+    pair = pdf.dropna(subset=["subscriber_count", "view_count"])
+    want = [
+        _best(pdf.groupby("category").engagement_rate.mean()), _best(pdf.groupby("category").view_count.mean()),
+        (None, 100 * (pdf.performance_tier == "Viral").mean()), _best(slots.groupby("slot").engagement_rate.mean()),
+        (None, pdf.engagement_rate.median()), (None, pdf.like_to_view_ratio.median()),
+        _best(pdf.groupby("duration_category").engagement_rate.mean()), (steady[0][1], steady[1]),
+        (None, 100 * pdf.view_count.nlargest(10).sum() / pdf.view_count.sum()),
+        (None, np.corrcoef(pair.subscriber_count, pair.view_count)[0, 1]),
+    ]
+    got = exploration.key_insights(vc).collect()
+    assert [(r.insight_no, r.subject) for r in got] == [(i + 1, subject) for i, (subject, _) in enumerate(want)]
+    assert [r.value for r in got] == pytest.approx([value for _, value in want], rel=1e-9)
+    assert all(r.text for r in got)
 
 
 def test_equal_count_buckets_like_ntile(spark):

@@ -1,12 +1,14 @@
 """Incremental loading from landed log files: batches, a restart and a replayed file."""
 
+from pathlib import Path
+
 import pandas as pd
 from compare import rows_of
 from pyspark.sql import functions as F
 
 from vidlytics.plans import ingest
-from vidlytics.sources import read_table
-from vidlytics.streaming import current_report, incremental_tables, start_collection_report, start_incremental_ingest
+from vidlytics.sources import TableStore, read_table
+from vidlytics.streaming import current_report, incremental_tables, publish_tables, start_collection_report, start_incremental_ingest
 
 import brute
 
@@ -70,44 +72,33 @@ def test_streams_load_one_kind_of_call_at_a_time(spark, odd, scratch):
         [tuple(r) for r in ingest.collection_report(log).collect()])
 
 
-def _bucket_files(path):
-    """Map bucket folder -> sorted data file names under a keyed table."""
-    import os
-    out = {}
-    for d in sorted(os.listdir(path)):
-        if d.startswith("bucket="):
-            out[d] = sorted(f for f in os.listdir(f"{path}/{d}") if f.endswith(".parquet"))
-    return out
-
-
-def test_batch_rewrites_only_touched_buckets_and_replay_is_idempotent(spark, odd, scratch):
-    from vidlytics.schemas import CHANNEL_COLUMNS
-    from vidlytics.streaming import LogState
-
-    channels = read_table(spark, odd, "channels")
-    videos = read_table(spark, odd, "videos")
-    state = LogState(spark, f"{scratch}/state", buckets=16)
-    state.start(videos, channels)
-    path = state.keyed_path("channels").replace("file:", "")
-    before = _bucket_files(path)
-
-    # Replace two stored channels and add a new one (made-up ids for the test).
-    first = [r.channel_id for r in channels.select("channel_id").orderBy("channel_id").limit(2).collect()]
-    new_rows = channels.filter(F.col("channel_id").isin(first)).withColumn("subscriber_count", F.lit(7).cast("long"))
-    extra = channels.limit(1).withColumn("channel_id", F.lit("UC-made-up-for-test"))
-    new_rows = new_rows.unionByName(extra).select(*CHANNEL_COLUMNS)
-    touched = new_rows.select("channel_id")
-    state.replace_keys("channels", "channel_id", touched, new_rows, CHANNEL_COLUMNS, epoch_id=3)
-    after = _bucket_files(path)
-    touched_buckets = {f"bucket={r[0]}" for r in touched.select(
-        F.pmod(F.xxhash64("channel_id"), F.lit(16))).distinct().collect()}
-    assert {b for b in after if after[b] != before.get(b)} == touched_buckets
-
-    expect = channels.filter(~F.col("channel_id").isin(first)).select(*CHANNEL_COLUMNS).unionByName(new_rows)
-    got = state.read_keyed("channels").select(*CHANNEL_COLUMNS)
-    assert rows_of([tuple(r) for r in got.collect()]) == rows_of([tuple(r) for r in expect.collect()])
-
-    # The same epoch again (a replay after a failure) leaves the same rows.
-    state.replace_keys("channels", "channel_id", touched, new_rows, CHANNEL_COLUMNS, epoch_id=3)
-    again = state.read_keyed("channels").select(*CHANNEL_COLUMNS)
-    assert rows_of([tuple(r) for r in again.collect()]) == rows_of([tuple(r) for r in expect.collect()])
+def test_a_batch_writes_only_what_it_holds(spark, odd, scratch):
+    """Folders of earlier batches stay as they were; a batch that is applied again leaves the same rows."""
+    log = read_table(spark, odd, "api_log")
+    videos, channels = read_table(spark, odd, "videos"), read_table(spark, odd, "channels")
+    landing, state = f"{scratch}/landing", Path(scratch) / "state"
+
+    def load(checkpoint):
+        start_incremental_ingest(spark, landing, str(state), f"{scratch}/{checkpoint}", videos, channels).awaitTermination()
+        return {path: path.stat().st_mtime_ns for path in state.rglob("*.parquet")}
+
+    _land(log, landing, 0, 5)
+    first = load("ck")
+    _land(log, landing, 5, 9)
+    second = load("ck")
+    assert first.items() < second.items()
+    assert {path.parent.name for path in second.keys() - first.keys()} == {"epoch=1"}
+    rows = [rows_of([tuple(r) for r in table.collect()]) for table in incremental_tables(spark, str(state))]
+    load("ck-lost")  # without its checkpoint the stream begins anew, with all files in one batch
+    assert [rows_of([tuple(r) for r in table.collect()]) for table in incremental_tables(spark, str(state))] == rows
+
+
+def test_published_tables_are_the_current_ones(spark, odd, scratch):
+    log = read_table(spark, odd, "api_log")
+    _land(log, f"{scratch}/landing", 0, 6)
+    start_incremental_ingest(spark, f"{scratch}/landing", f"{scratch}/state", f"{scratch}/ck",
+                             read_table(spark, odd, "videos"), read_table(spark, odd, "channels")).awaitTermination()
+    store = TableStore(spark, f"{scratch}/store")
+    publish_tables(spark, f"{scratch}/state", store)
+    for name, want in zip(("videos", "channels"), incremental_tables(spark, f"{scratch}/state")):
+        assert rows_of([tuple(r) for r in store.read(name).collect()]) == rows_of([tuple(r) for r in want.collect()])

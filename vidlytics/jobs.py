@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlytics.plans import channels as channel_plans
-from vidlytics.plans import cleaning, collection, dashboard, exploration, forecasts, ingest, marts, reports, storage, trends
+from vidlytics.plans import cleaning, collection, dashboard, exploration, forecasts, ingest, marts, reports, storage, tags, trends
 from vidlytics.schemas import CHANNELS, VIDEOS, VIDEOS_CLEANED
 from vidlytics.session import run_folder
 from vidlytics.sources import TableStore, raw_log_append as _raw_log_append, raw_log_read as _raw_log_read
@@ -440,6 +440,10 @@ def upload_bursts(spark, tables):
     return channel_plans.upload_bursts(_t(spark, tables, "videos"))
 
 
+def tag_combinations(spark, tables):
+    return tags.tag_combinations(_vc(spark, tables))
+
+
 def view_change_points(spark, tables):
     return trends.view_change_points(_vc(spark, tables))
 

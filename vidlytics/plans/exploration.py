@@ -187,12 +187,14 @@ def views_violin_by_tier(vc: DataFrame, col: str = "view_count", by: str = "perf
     st = st.withColumn("__h", F.col("__sd") * F.pow(F.col("__n").cast("double"), F.lit(-0.2)))
     st = st.filter((F.col("__n") >= 2) & (F.col("__h") > 0)).withColumn(
         "__lo", F.col("__a") - F.col("__h") * 2).withColumn("__hi", F.col("__b") + F.col("__h") * 2)
-    j = join_small(rows, st, [by], null_safe=True)
+    # Each view count of a tier meets the grid once, however many videos have it.
+    counts = rows.groupBy(by, "x").agg(F.count(F.lit(1)).alias("w"))
+    j = join_small(counts, st, [by], null_safe=True)
     step = (F.col("__hi") - F.col("__lo")) / (points - 1)
     grid = j.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     g = F.col("__lo") + F.col("point") * step
     sums = grid.groupBy(by, "point", "__n", "__h", "__lo", "__hi", "__q").agg(
-        gaussian_kernel_sum(F.col("x"), g, F.col("__h")).alias("s"))
+        gaussian_kernel_sum(F.col("x"), g, F.col("__h"), F.col("w")).alias("s"))
     return sums.select(
         by, F.col("point").cast("int"), (F.col("__lo") + F.col("point") * step).alias("x"),
         (F.col("s") * kde_scale(F.col("__n").cast("double"), F.col("__h"))).alias("density"),

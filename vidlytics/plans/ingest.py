@@ -29,6 +29,7 @@ from vidlytics.functions import (
 from vidlytics.operators import best_per_group, join_small, latest_per_key, upsert
 from vidlytics.schemas import CHANNEL_COLUMNS, VIDEO_COLUMNS
 from vidlytics.sources.api_log import CHANNELS, SEARCH, VIDEOS, route_items
+from vidlytics.sources.tables import written
 
 EXTRACTED_VIDEO_COLUMNS = [
     "run_id", "seq", "pos", "video_id", "title", "channel_id", "channel_name", "category", "published_at",
@@ -117,7 +118,7 @@ def run_channel_ids(channels: DataFrame) -> DataFrame:
 def loadable_videos(videos: DataFrame, channels: DataFrame) -> DataFrame:
     """Per run, the extracted videos whose channel was loaded in that run, first sighting (seq, pos) winning."""
     kept = videos.join(run_channel_ids(channels), ["run_id", "channel_id"], "left_semi")
-    rest = [c for c in EXTRACTED_VIDEO_COLUMNS if c not in ("run_id", "video_id")]
+    rest = [c for c in videos.columns if c not in ("run_id", "video_id")]
     return best_per_group(kept, ["run_id", "video_id"], [F.col("seq"), F.col("pos")], rest)
 
 
@@ -184,12 +185,14 @@ def category_quota(log: DataFrame, categories: DataFrame, total: int = DEFAULT_C
     """Admit whole result pages per (run, category) while the rows admitted so far are below the target.
 
     The target is ceil(total / number of categories). The running count is a
-    window over envelopes (pages), not over video rows.
+    window over envelopes (pages), not over video rows. The loadable videos are
+    written once, then counted and filtered from there.
     """
     from pyspark.sql import Window
 
     target = categories.select(F.ceil(F.lit(total) / F.count(F.lit(1)))).scalar()
-    cand = loadable_videos(extract_videos(log, dedupe=False), extract_channels(log, dedupe=False))
+    cand = written(loadable_videos(extract_videos(log, dedupe=False), extract_channels(log, dedupe=False)).select(
+        "run_id", "category", "seq", "video_id"), "loadable-videos")
     pages = log.filter(F.col("endpoint") == VIDEOS).select("run_id", "category", "seq").distinct()
     per_page = cand.groupBy("run_id", "seq").agg(F.count(F.lit(1)).alias("__c"))
     pages = pages.join(per_page, ["run_id", "seq"], "left").withColumn("__c", F.coalesce("__c", F.lit(0)))

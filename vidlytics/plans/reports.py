@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlytics.functions import (
@@ -168,15 +168,20 @@ def top_tags(vc: DataFrame, k: int = 5, exclude_no_tags: bool = False) -> DataFr
     return top_k(g, [F.col("tag_usage_count").desc(), F.col("tag").asc()], k)
 
 
+def distinct_tags() -> Column:
+    """A video's distinct tags: trimmed, in lower case, without empty ones."""
+    pieces = F.filter(F.transform(F.split("tags", ",", -1), strip_ws), lambda piece: piece != "")
+    return F.array_distinct(F.transform(pieces, F.lower))
+
+
 def tag_performance(vc: DataFrame) -> DataFrame:
     """Mean engagement and views of each category's videos with a tag, and how they compare with the whole category.
 
     A tag counts once per video, whatever its case. A lift of 1 is usual for the category.
     """
-    pieces = F.filter(F.transform(F.split("tags", ",", -1), strip_ws), lambda piece: piece != "")
     means = [F.count(F.lit(1)).alias("videos"), mean(F.col("engagement_rate")).alias("avg_engagement_rate"),
              mean(F.col("view_count")).alias("avg_views")]
-    tagged = vc.select("category", "engagement_rate", "view_count", F.explode(F.array_distinct(F.transform(pieces, F.lower))).alias("tag"))
+    tagged = vc.select("category", "engagement_rate", "view_count", F.explode(distinct_tags()).alias("tag"))
     usual = vc.groupBy("category").agg(*means[1:]).withColumnsRenamed({"avg_engagement_rate": "__engagement", "avg_views": "__views"})
     out = join_small(tagged.groupBy("category", "tag").agg(*means), usual, ["category"], "left", null_safe=True)
     return out.select("category", "tag", "videos", "avg_engagement_rate", "avg_views",

@@ -8,6 +8,8 @@ empty string as ``""``, so the two stay distinct when read back with
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -24,9 +26,6 @@ _COMMON = {
     "timestampFormat": _TS,
     "dateFormat": "yyyy-MM-dd",
 }
-# A quoted empty field is read as this marker, then turned back into ''. An
-# unquoted empty field is NULL.
-_EMPTY_MARK = "\u0000"
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -42,14 +41,19 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV export back with an explicit schema (timestamps, integers, decimals)."""
+    """Read a CSV export back with an explicit schema (timestamps, integers, decimals).
+
+    An unquoted empty field is NULL. A quoted one is read as a mark, which is then
+    turned back into ''; the mark is made anew for each read, so no text of the export can equal it.
+    """
+    empty = uuid4().hex
     df = (spark.read.schema(schema).options(**_COMMON)
           .option("multiLine", "true").option("mode", "FAILFAST")
-          .option("nullValue", "").option("emptyValue", _EMPTY_MARK).csv(path))
+          .option("nullValue", "").option("emptyValue", empty).csv(path))
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, StringType):
-            c = F.when(c == _EMPTY_MARK, F.lit("")).otherwise(c)
+            c = F.when(c == empty, F.lit("")).otherwise(c)
         cols.append(c.alias(f.name))
     return df.select(*cols)

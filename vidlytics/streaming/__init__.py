@@ -2,15 +2,15 @@
 
 from vidlytics.streaming.alerts import current_alerts, start_viral_alerts
 from vidlytics.streaming.incremental import (
-    LogState,
     current_report,
     incremental_tables,
+    publish_tables,
     read_landed_log,
     start_collection_report,
     start_incremental_ingest,
 )
 
 __all__ = [
-    "LogState", "current_alerts", "current_report", "incremental_tables", "read_landed_log", "start_collection_report",
-    "start_incremental_ingest", "start_viral_alerts",
+    "current_alerts", "current_report", "incremental_tables", "publish_tables", "read_landed_log",
+    "start_collection_report", "start_incremental_ingest", "start_viral_alerts",
 ]

@@ -1,226 +1,61 @@
 """Incremental loading of landed API log files with Structured Streaming.
 
-New log files are read as a file stream and handled in ``foreachBatch``. All
-state lives in tables under one store folder, so a restart from the stream
-checkpoint resumes without loss, and re-running an epoch writes the same
-result again:
-
-- ``log/run_id=<run>/epoch=<id>``: the envelopes of each micro-batch, by
-  run, so a batch reads back only the runs it touches (a replayed epoch
-  overwrites its own folders).
-- ``channel_items`` and ``run_videos``: per run, the extracted channel items
-  and the run's loadable videos (first sighting wins, channel present in the
-  run). They are partitioned by ``run_id`` and only the runs a batch touches
-  are rebuilt, from all envelopes of those runs, so run-scoped rules hold
-  even when a run's calls arrive in different batches.
-- ``run_report``: per run and category, videos and channels loaded.
-- ``channels`` and ``videos``: tables partitioned by a hash bucket of their
-  key. Each batch recomputes the rows of the keys it touched and rewrites
-  only the buckets those keys fall in, so a batch costs what it touches, not
-  the size of the tables. The new content of the touched buckets is first
-  staged per epoch, then published with a dynamic partition overwrite;
-  a replayed epoch publishes the same staged content again. Channels are
-  published before videos.
-
-A touched key gets the last row of the latest run, but it replaces the stored
-row of the starting tables only when its ``collected_at`` is not older, so
-late or replayed files cannot undo newer data.
+Each micro-batch is parsed once into flat items, which are added to the state
+folder under the number of the batch: a batch costs what it holds, however much has been
+loaded before, and a repeated one writes the same folders again. Nothing else is kept, so neither the order
+in which files land nor a stop between them changes the result:
+
+- ``run_starts``: the earliest call of each collection run in the batch.
+- ``channel_items`` and ``video_items``: the extracted rows of the batch's responses.
+
+The tables are merged when they are read. They follow from the items by the rules of the batch load: within a
+run the first sighting of a video wins if its channel was loaded too, and a later run
+replaces an earlier one. A row of the starting tables stays where it is newer than
+the log's. ``publish_tables`` writes both tables as Parquet, for readers who come often.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from vidlytics.operators import best_per_group, latest_per_key
-from vidlytics.plans.ingest import extract_channels, extract_videos, loadable_videos, report_from, run_starts
-from vidlytics.schemas import API_LOG, CHANNEL_COLUMNS, TABLES, VIDEO_COLUMNS
+from vidlytics.operators import best_per_group
+from vidlytics.plans.ingest import extract_channels, extract_videos, latest_run_rows, loadable_videos, report_from, run_starts
+from vidlytics.schemas import API_LOG, CHANNEL_COLUMNS, VIDEO_COLUMNS
 from vidlytics.sources.store import TableStore
 
-# Rows per hash bucket of the keyed tables when the bucket count is derived
-# from the starting tables (a few hundred MB of video rows).
-ROWS_PER_BUCKET = 1_000_000
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return fs.exists(p)
-
-
-def key_bucket(key: Column, buckets: int) -> Column:
-    """The hash bucket of a key, 0 <= bucket < ``buckets``."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
-
-
-def _keyed_schema(name: str) -> StructType:
-    return StructType([*TABLES[name].fields, StructField("bucket", IntegerType())])
-
-
-def _run_schemas(spark: SparkSession) -> dict[str, StructType]:
-    """The run tables' schemas, as their plans give them: a table without rows has no file to tell."""
-    log = spark.createDataFrame([], API_LOG)
-    items = extract_channels(log, with_category=True).join(run_starts(log), "run_id")
-    return {
-        "channel_items": items.schema,
-        "run_videos": loadable_videos(extract_videos(log, dedupe=False), items).join(run_starts(log), "run_id").schema,
-        "run_report": StructType([StructField("category", StringType()), StructField("videos", LongType()),
-                                  StructField("channels", LongType()), StructField("run_id", StringType())]),
-    }
-
-
-class LogState:
-    """The run-level state of an incremental log load, kept under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.store = TableStore(spark, f"{self.root}/tables")
-        self.buckets = buckets
-
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _write_runs(self, df: DataFrame, name: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("run_id").parquet(self._path(name)))
-
-    def _read(self, name: str) -> DataFrame:
-        """A run table; without rows until calls of its kind have landed."""
-        schema = _run_schemas(self.spark)[name]
-        if not _fs_exists(self.spark, self._path(name)):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self._path(name))
-
-    def keyed_path(self, name: str) -> str:
-        return self._path(f"keyed/{name}")
-
-    def read_keyed(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_keyed_schema(name)).parquet(self.keyed_path(name))
-
-    def start(self, base_videos: DataFrame, base_channels: DataFrame) -> None:
-        """Record the starting tables once; a restart keeps the recorded ones and their bucket count.
-
-        Without a given bucket count there is one bucket per ``ROWS_PER_BUCKET``
-        rows of the larger starting table.
-        """
-        if self.store.exists("settings"):
-            self.buckets = self.store.read("settings").first()["buckets"]
-        else:
-            if self.buckets is None:
-                rows = max(base_videos.count(), base_channels.count())
-                self.buckets = max(1, -(-rows // ROWS_PER_BUCKET))
-            self.store.write("settings", self.spark.createDataFrame([(self.buckets,)], "buckets int"))
-        for name, df in (("base_channels", base_channels), ("base_videos", base_videos)):
-            if not self.store.exists(name):
-                self.store.write(name, df)
-        for name, key, columns in (("channels", "channel_id", CHANNEL_COLUMNS), ("videos", "video_id", VIDEO_COLUMNS)):
-            if not _fs_exists(self.spark, f"{self.keyed_path(name)}/_SUCCESS"):
-                base = self.store.read(f"base_{name}").select(*columns, key_bucket(F.col(key), self.buckets))
-                base.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-                    self.keyed_path(name))
-
-    def update(self, batch: DataFrame, epoch_id: int) -> list[str]:
-        """Fold one micro-batch of envelopes into the run tables; returns the runs it touched."""
-        # Replayed envelopes are exact copies; they are kept here and collapse in
-        # the per-key reductions below, so whole envelopes are never shuffled.
-        env = batch.select(*API_LOG.fieldNames())
-        (env.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "epoch").parquet(self._path("log")))
-        # One value per collection run in the batch: a short list.
-        runs = [r[0] for r in env.select("run_id").distinct().collect()]
-        if not runs:
-            return []
-        log = self.spark.read.schema(API_LOG).parquet(self._path("log"))
-        run_env = log.filter(F.col("run_id").isin(runs))
-        # One row per touched run, and those runs were just listed: a broadcast of known size.
-        starts = F.broadcast(run_starts(run_env))
-        chans = extract_channels(run_env, with_category=True).join(starts, "run_id")
-        self._write_runs(chans, "channel_items")
-        chans = self._read("channel_items").filter(F.col("run_id").isin(runs))
-        vids = loadable_videos(extract_videos(run_env, dedupe=False), chans).join(starts, "run_id")
-        self._write_runs(vids, "run_videos")
-        return runs
-
-    def refresh_report(self, runs: list[str]) -> DataFrame:
-        """Rebuild the per-run report rows of ``runs`` and return the report over all runs."""
-        if runs:
-            vids = self._read("run_videos").filter(F.col("run_id").isin(runs))
-            chans = self._read("channel_items").filter(F.col("run_id").isin(runs))
-            first = best_per_group(chans, ["run_id", "channel_id"], [F.col("seq"), F.col("pos")], ["category"])
-            v = vids.groupBy("run_id", "category").agg(F.count(F.lit(1)).alias("videos"))
-            c = first.groupBy("run_id", "category").agg(F.count(F.lit(1)).alias("channels"))
-            per_run = v.join(c, ["run_id", "category"], "full").select(
-                "category", F.coalesce("videos", F.lit(0)).alias("videos"),
-                F.coalesce("channels", F.lit(0)).alias("channels"), "run_id")
-            self._write_runs(per_run, "run_report")
-        rep = self._read("run_report")
-        return rep.rollup("category").agg(F.sum("videos").cast("long").alias("videos"),
-                                          F.sum("channels").cast("long").alias("channels"))
-
-    def refresh_tables(self, runs: list[str], epoch_id: int) -> None:
-        """Recompute the rows of the keys the touched runs carry; publish channels, then videos."""
-        if not runs:
-            return
-        items = self._read("channel_items")
-        touched_ch = items.filter(F.col("run_id").isin(runs)).select("channel_id").distinct()
-        cand = items.join(touched_ch, "channel_id", "left_semi")
-        last_ch = latest_per_key(cand, ["channel_id"],
-                                 [F.col("run_start"), F.col("run_id"), F.col("seq"), F.col("pos")], CHANNEL_COLUMNS)
-        new_ch = _guarded(last_ch, self.store.read("base_channels"), "channel_id", CHANNEL_COLUMNS)
-        self.replace_keys("channels", "channel_id", touched_ch, new_ch, CHANNEL_COLUMNS, epoch_id)
-
-        rv = self._read("run_videos")
-        touched_v = rv.filter(F.col("run_id").isin(runs)).select("video_id").distinct()
-        vcand = rv.join(touched_v, "video_id", "left_semi")
-        last_v = latest_per_key(vcand, ["video_id"], [F.col("run_start"), F.col("run_id")], VIDEO_COLUMNS)
-        new_v = _guarded(last_v, self.store.read("base_videos"), "video_id", VIDEO_COLUMNS)
-        self.replace_keys("videos", "video_id", touched_v, new_v, VIDEO_COLUMNS, epoch_id)
-
-    def replace_keys(self, name: str, key: str, touched: DataFrame, new_rows: DataFrame, columns: list[str],
-                      epoch_id: int) -> None:
-        """Replace the rows of ``touched`` keys by ``new_rows``, rewriting only the buckets they fall in.
-
-        The staged folder of an epoch is complete once it has ``_SUCCESS``; a
-        replayed epoch reuses it, because the table may already hold part of
-        its content. The bucket ids collected to the driver are at most
-        ``buckets`` small integers.
-        """
-        stage = self._path(f"staging/{name}/epoch={epoch_id}")
-        made_here = False
-        if not _fs_exists(self.spark, f"{stage}/_SUCCESS"):
-            buckets = [r[0] for r in touched.select(key_bucket(F.col(key), self.buckets)).distinct().collect()]
-            if not buckets:
-                return
-            current = self.read_keyed(name).filter(F.col("bucket").isin(buckets))
-            kept = current.join(touched, key, "left_anti")
-            fresh = new_rows.select(*columns, key_bucket(F.col(key), self.buckets))
-            staged = kept.select(*columns, "bucket").unionByName(fresh)
-            staged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(stage)
-            made_here = True
-        (self.spark.read.schema(_keyed_schema(name)).parquet(stage).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.keyed_path(name)))
-        if made_here:
-            p, fs = _fs(self.spark, stage)
-            fs.delete(p, True)
-
-
-def _guarded(incoming: DataFrame, base: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """For each incoming key: the incoming row unless the starting row is strictly newer."""
-    b = base.join(incoming.select(key), key, "left_semi").select(
-        key, F.struct(*[F.col(c) for c in columns]).alias("__b"), F.col("collected_at").alias("__bt"))
-    i = incoming.select(key, F.struct(*[F.col(c) for c in columns]).alias("__i"), F.col("collected_at").alias("__it"))
-    j = i.join(b, key, "left")
-    keep_base = F.col("__bt").isNotNull() & (F.col("__it").isNull() | (F.col("__it") < F.col("__bt")))
-    pick = F.when(keep_base, F.col("__b")).otherwise(F.col("__i"))
-    return j.select(pick.alias("__r")).select(*[F.col(f"__r.{c}").alias(c) for c in columns])
+#: What a batch leaves in the state folder, and how it is taken from the log.
+#: Channels are written before the videos that refer to them.
+ITEMS = {
+    "run_starts": run_starts,
+    "channel_items": lambda log: extract_channels(log, with_category=True, dedupe=False),
+    "video_items": lambda log: extract_videos(log, dedupe=False),
+}
+#: The columns that a report needs of them.
+_REPORT_ITEMS = {
+    "channel_items": lambda log: extract_channels(log, with_category=True, dedupe=False).select("run_id", "seq", "pos", "channel_id", "category"),
+    "video_items": lambda log: extract_videos(log, dedupe=False).select("run_id", "seq", "pos", "video_id", "channel_id", "category"),
+}
+
+
+def _add_items(batch: DataFrame, epoch_id: int, root: str, items: dict) -> None:
+    batch = batch.persist()
+    for name, extract in items.items():
+        extract(batch).write.mode("overwrite").parquet(f"{root}/{name}/epoch={epoch_id}")
+    batch.unpersist()
+
+
+def _read_items(spark: SparkSession, root: str, items: dict) -> list[DataFrame]:
+    """All items of each kind; none before the first batch."""
+    empty = spark.createDataFrame([], API_LOG)
+    out = []
+    for name, extract in items.items():
+        schema, path = extract(empty).schema, spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}")
+        has_landed = path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+        rows = spark.read.schema(schema).parquet(f"{root}/{name}") if has_landed else spark.createDataFrame([], schema)
+        out.append(rows.select(*schema.names))
+    return out
 
 
 def read_landed_log(spark: SparkSession, landing: str, fmt: str = "parquet", max_files: int | None = None) -> DataFrame:
@@ -231,63 +66,65 @@ def read_landed_log(spark: SparkSession, landing: str, fmt: str = "parquet", max
     return reader.load(landing)
 
 
+def _start(log: DataFrame, root: str, checkpoint: str, items: dict, available_now: bool) -> StreamingQuery:
+    writer = log.writeStream.foreachBatch(lambda batch, epoch_id: _add_items(batch, epoch_id, root, items))
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
+
+
 def start_incremental_ingest(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
                              base_videos: DataFrame, base_channels: DataFrame, fmt: str = "parquet",
-                             max_files: int | None = None, available_now: bool = True,
-                             buckets: int | None = None) -> StreamingQuery:
+                             max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Apply landed log files to the channels and videos tables as they arrive.
 
-    ``buckets`` is the number of key hash buckets of the two tables (by
-    default one per ``ROWS_PER_BUCKET`` starting rows; give more when the
-    tables are expected to grow); a restart keeps the number recorded when the
-    state folder was first used.
+    The starting tables are recorded when the state folder is first used; a restart keeps them.
     """
-    state = LogState(spark, state_root, buckets)
-    state.start(base_videos, base_channels)
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        runs = state.update(batch, epoch_id)
-        state.refresh_tables(runs, epoch_id)
-
-    writer = read_landed_log(spark, landing, fmt, max_files).writeStream.foreachBatch(apply).option(
-        "checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    store = TableStore(spark, f"{state_root.rstrip('/')}/starting")
+    for name, df in (("channels", base_channels), ("videos", base_videos)):
+        if not store.exists(name):
+            store.write(name, df)
+    return _start(read_landed_log(spark, landing, fmt, max_files), state_root.rstrip("/"), checkpoint, ITEMS, available_now)
 
 
 def start_collection_report(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
                             fmt: str = "parquet", max_files: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
     """Keep the per-category collection report current while log files land."""
-    state = LogState(spark, state_root)
+    return _start(read_landed_log(spark, landing, fmt, max_files), state_root.rstrip("/"), checkpoint, _REPORT_ITEMS, available_now)
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        runs = state.update(batch, epoch_id)
-        state.store.write("collection_report", state.refresh_report(runs))
 
-    writer = read_landed_log(spark, landing, fmt, max_files).writeStream.foreachBatch(apply).option(
-        "checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+def _merge(starting: DataFrame, loaded: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """One row per key of either side: the loaded one, unless the starting one is strictly newer."""
+    old = starting.select(F.col(key).alias("old_key"), F.struct(*columns).alias("old"))
+    new = loaded.select(F.col(key).alias("new_key"), F.struct(*columns).alias("new"))
+    both = old.join(new, F.col("old_key") == F.col("new_key"), "full")
+    is_newer = F.col("old.collected_at").isNotNull() & (
+        F.col("new.collected_at").isNull() | (F.col("new.collected_at") < F.col("old.collected_at")))
+    row = F.when(F.col("new").isNull() | is_newer, F.col("old")).otherwise(F.col("new"))
+    return both.select(row.alias("row")).select("row.*")
 
 
 def incremental_tables(spark: SparkSession, state_root: str) -> tuple[DataFrame, DataFrame]:
-    """The (videos, channels) tables as the incremental load left them.
-
-    Read them between micro-batches: a batch that is publishing may have
-    replaced some of its buckets and not yet the others.
-    """
-    state = LogState(spark, state_root)
-    return (state.read_keyed("videos").select(*VIDEO_COLUMNS),
-            state.read_keyed("channels").select(*CHANNEL_COLUMNS))
+    """The (videos, channels) tables, with every batch that has been loaded."""
+    root = state_root.rstrip("/")
+    starts, channels, videos = _read_items(spark, root, ITEMS)
+    starts = starts.groupBy("run_id").agg(F.min("run_start").alias("run_start"))
+    store = TableStore(spark, f"{root}/starting")
+    new_channels = latest_run_rows(channels, starts, "channel_id", CHANNEL_COLUMNS, ["seq", "pos"])
+    new_videos = latest_run_rows(loadable_videos(videos, channels), starts, "video_id", VIDEO_COLUMNS, [])
+    return (_merge(store.read("videos"), new_videos, "video_id", VIDEO_COLUMNS),
+            _merge(store.read("channels"), new_channels, "channel_id", CHANNEL_COLUMNS))
 
 
-def current_report(spark: SparkSession, state_root: str) -> DataFrame:
-    store = TableStore(spark, f"{state_root.rstrip('/')}/tables")
-    return store.read("collection_report", None).orderBy(F.col("category").asc_nulls_last())
+def publish_tables(spark: SparkSession, state_root: str, store: TableStore) -> tuple[DataFrame, DataFrame]:
+    """Write the current tables as the next versions in ``store``, channels before videos, and return (videos, channels)."""
+    videos, channels = incremental_tables(spark, state_root)
+    channels = store.write("channels", channels)
+    return store.write("videos", videos), channels
 
 
-__all__ = [
-    "LogState", "ROWS_PER_BUCKET", "current_report", "incremental_tables", "key_bucket", "read_landed_log",
-    "report_from", "start_collection_report", "start_incremental_ingest",
-]
+def current_report(spark: SparkSession, state_root: str) -> DataFrame:
+    """Videos and channels loaded per category, with a total row, from every batch that has been loaded."""
+    channels, videos = _read_items(spark, state_root.rstrip("/"), _REPORT_ITEMS)
+    first = best_per_group(channels, ["run_id", "channel_id"], [F.col("seq"), F.col("pos")], ["category"])
+    return report_from(loadable_videos(videos, channels), first)
