@@ -187,3 +187,16 @@ def test_short_unmarked_turns_keep_their_text(spark):
     assert model.markers == {"user", "assistant"}
     got = {r["conv_id"]: "\n".join(turn["text"] for turn in r["turns"]) for r in chat_transcripts.parse_transcripts(table, model).collect()}
     assert got == {i: "\n".join(text for _, text in said) for i, _, _, said in rows}
+
+
+def test_quality_limits_move_with_the_size_of_a_group(spark):
+    """Made-up measures: one source uses longer words; each further text draws its limit further from its language's."""
+    limits = []
+    for n in (1, 199, 200, 2000):
+        rows = [("en", "prose", 5.0)] * 3000 + [("en", "tables", 15.0)] * n
+        measured = spark.createDataFrame(rows, "lang string, source string, length double").select(
+            "lang", "source", F.lit(100).alias("n_words"), (100 * F.col("length")).cast("long").alias("word_chars"),
+            *[F.lit(0).alias(name) for name in ("n_symbols", "n_dup_lines", "n_repeat_words")], F.lit(1).alias("n_lines"))
+        limits += [r["limits"]["word_length"] for r in quality.learn_limits(measured).where("source = 'tables'").collect()]
+    assert limits == sorted(limits) and limits[0] < 9 < 12 < limits[3]
+    assert limits[2] - limits[1] < 0.05

@@ -28,8 +28,8 @@ SHARES = {
 SPREAD = 6.0
 #: ...which counts as this much at least, so that a group of equal texts has some room.
 LEAST_DISTANCE = {"symbol_share": 0.01, "repeat_share": 0.05, "dup_line_share": 0.1, "word_length": 0.5}
-#: A group of fewer texts takes the limits of its language, and a language of fewer those of the corpus.
-LEAST_TEXTS = 200
+#: A group's limits count as much as those of its language once it has this many texts, and more with each further one; so do a language's against the corpus's.
+PRIOR_TEXTS = 200
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 _SPACE = r"[ \t-\r]+"
@@ -97,8 +97,13 @@ def learn_limits(measured: DataFrame, lang: str = "lang", source: str = "source"
     out = limits(groups, "own", "lang", "source")
     by_lang = limits(merged("lang"), "of_lang", "lang").withColumnRenamed("lang", "__lang")
     out = out.join(by_lang, out["lang"].eqNullSafe(by_lang["__lang"])).crossJoin(limits(merged().where("n > 0"), "of_all"))  # one row, or none without texts
-    chosen = F.when(F.col("own.n") >= LEAST_TEXTS, F.col("own")).when(F.col("of_lang.n") >= LEAST_TEXTS, F.col("of_lang")).otherwise(F.col("of_all"))
-    return out.select("lang", "source", chosen.alias("limits"))
+
+    def blended(level: str, name: str, wider: Column) -> Column:
+        n = F.col(f"{level}.n")
+        return (n * F.col(f"{level}.{name}") + PRIOR_TEXTS * wider) / (n + PRIOR_TEXTS)
+
+    chosen = [blended("own", name, blended("of_lang", name, F.col(f"of_all.{name}"))).alias(name) for name in SHARES]
+    return out.select("lang", "source", F.struct(*chosen).alias("limits"))
 
 
 def judge(measured: DataFrame, limits: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
