@@ -29,7 +29,7 @@ SPREAD = 6.0
 #: ...which counts as this much at least, so that a group of equal texts has some room.
 LEAST_DISTANCE = {"symbol_share": 0.01, "repeat_share": 0.05, "dup_line_share": 0.1, "word_length": 0.5}
 #: A group's limits count as much as those of its language once it has this many texts, and more with each further one; so do a language's against the corpus's.
-PRIOR_TEXTS = 200
+PRIOR_TEXTS = 50
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 _SPACE = r"[ \t-\r]+"
