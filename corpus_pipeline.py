@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from vidlytics.llm import language, near_duplicates, packing, quality
 from vidlytics.llm.stored import stored
+from vidlytics.operators import join_small
 from vidlytics.sources.tables import table_path
 
 #: Least share of familiar words in a text, as a part of the median among the texts labelled with its language.
 LEAST_FAMILIAR = 0.4
+#: Numbers of dropped rows that are broadcast, 8 MB; more of them are joined by a shuffle of the documents.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +59,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep one row, the first as stored, of each group of near-identical texts, whatever their ids."""
     numbered = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
     dropped = near_duplicates.near_duplicate_groups(numbered, key="__row").where("NOT kept").select("__row")
-    return numbered.join(dropped, "__row", "left_anti").select(*docs.columns)
+    return join_small(numbered, dropped, ["__row"], "left_anti", max_rows=MAX_BROADCAST_ROWS).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
