@@ -190,13 +190,13 @@ def test_short_unmarked_turns_keep_their_text(spark):
 
 
 def test_quality_limits_move_with_the_size_of_a_group(spark):
-    """Made-up measures: one source uses longer words; each further text draws its limit further from its language's."""
-    limits = []
-    for n in (1, 199, 200, 2000):
-        rows = [("en", "prose", 5.0)] * 3000 + [("en", "tables", 15.0)] * n
-        measured = spark.createDataFrame(rows, "lang string, source string, length double").select(
-            "lang", "source", F.lit(100).alias("n_words"), (100 * F.col("length")).cast("long").alias("word_chars"),
-            *[F.lit(0).alias(name) for name in ("n_symbols", "n_dup_lines", "n_repeat_words")], F.lit(1).alias("n_lines"))
-        limits += [r["limits"]["word_length"] for r in quality.learn_limits(measured).where("source = 'tables'").collect()]
-    assert limits == sorted(limits) and limits[0] < 9 < 12 < limits[3]
+    """Made-up measures: some sources use longer words; each further text draws a limit further from the language's."""
+    sizes = {"1": 1, "199": 199, "200": 200, "1500": 1500}
+    rows = [("prose", 500)] * 9000 + [(source, 1500) for source, n in sizes.items() for _ in range(n)]
+    measured = spark.createDataFrame(rows, "source string, word_chars long").select(
+        F.lit("en").alias("lang"), "source", "word_chars", F.lit(100).alias("n_words"), F.lit(1).alias("n_lines"),
+        *[F.lit(0).alias(name) for name in ("n_symbols", "n_dup_lines", "n_repeat_words")])
+    found = {r["source"]: r["limits"]["word_length"] for r in quality.learn_limits(measured).collect()}
+    limits = [found[source] for source in sizes]
+    assert limits == sorted(limits) and limits[0] < 9 < 16 < limits[3]
     assert limits[2] - limits[1] < 0.05
