@@ -1,6 +1,7 @@
 """Channels over time, against plain-Python restatements that walk through each channel's sightings."""
 
 import datetime as dt
+import statistics
 from itertools import groupby
 
 import pandas as pd
@@ -111,3 +112,34 @@ def test_looking_along_a_group_over_many_partitions(spark, backwards, inclusive)
         if v is not None:
             latest[g] = v
     assert got == want
+
+
+def _breakouts(videos):
+    own = {}
+    for v in sorted((v for v in videos if v[3] is not None and v[4] is not None), key=lambda v: (v[3], v[0])):
+        own.setdefault(v[1], []).append(v)
+    out = []
+    for listed in own.values():
+        for i in range(10, len(listed)):
+            usual = statistics.median(v[4] for v in listed[i - 10 : i])
+            if usual > 0 and listed[i][4] >= 10 * usual:
+                out.append((*listed[i], usual, listed[i][4] / usual))
+    return rows_of(out)
+
+
+@pytest.mark.parametrize("block", [10, 13, 10_000])
+def test_breakout_videos(spark, monkeypatch, block):
+    """Whatever the blocks: a strong channel, equal publish times, NULLs, and a channel with too few videos."""
+    monkeypatch.setattr(channels, "BLOCK_VIDEOS", block)
+    videos = [(f"v{i:03}", "big", "Tech", DAY + dt.timedelta(hours=i // 2), None if i % 17 == 3 else 1000 if i % 9 == 0 else 7 + i % 5) for i in range(120)]
+    videos += [(f"w{i}", "few", None, DAY + dt.timedelta(hours=i), 10**i) for i in range(10)]
+    videos += [(f"x{i}", "none", None, DAY + dt.timedelta(hours=i), 0) for i in range(12)] + [("y", "big", "Tech", None, 10**9)]
+    df = spark.createDataFrame(videos, "video_id string, channel_id string, category string, published_at timestamp_ntz, view_count long")
+    want = _breakouts(videos)
+    assert len(want) > 8 and _rows(channels.breakout_videos(df)) == want
+
+
+def test_stored_breakout_videos(spark, odd):
+    columns = ["video_id", "channel_id", "category", "published_at", "view_count"]
+    videos = [tuple(r) for r in read_table(spark, odd, "videos_cleaned").select(*columns).collect()]
+    assert _rows(jobs.breakout_videos(spark, odd)) == _breakouts(videos)

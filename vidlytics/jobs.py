@@ -13,13 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidlytics.operators import join_small
 from vidlytics.plans import channels as channel_plans
-from vidlytics.plans import cleaning, collection, dashboard, exploration, forecasts, ingest, marts, reports, storage, tags, trends
+from vidlytics.plans import cleaning, collection, dashboard, effects, exploration, forecasts, ingest, marts, reports, search, storage, tags, trends
 from vidlytics.schemas import CHANNELS, VIDEOS, VIDEOS_CLEANED
 from vidlytics.session import run_folder
 from vidlytics.sources import TableStore, raw_log_append as _raw_log_append, raw_log_read as _raw_log_read
 from vidlytics.sources import read_backup, read_csv_typed, read_table, write_backup, write_csv
-from vidlytics.streaming import current_alerts, start_viral_alerts
+from vidlytics.streaming import current_alerts, start_request_watch, start_viral_alerts, unanswered
 
 #: Collection time given to rows restored from a backup, which has none.
 RESTORED_AT = dt.datetime(2026, 7, 1)
@@ -444,6 +445,29 @@ def tag_combinations(spark, tables):
     return tags.tag_combinations(_vc(spark, tables))
 
 
+def distinct_tags_by_period(spark, tables):
+    """Store the weekly summaries, then answer from these alone."""
+    store = TableStore(spark, run_folder(spark, "distinct_tags_by_period"))
+    return tags.distinct_tags_by_period(store.write("weekly_tags", tags.weekly_tag_summaries(_vc(spark, tables))))
+
+
+def title_search(spark, tables):
+    """Index all titles, then search them for the phrases that the collection uses."""
+    videos, store = _vc(spark, tables), TableStore(spark, run_folder(spark, "title_search"))
+    search.write_title_index(videos, store)
+    found = store.write("found", search.search_titles(store, _t(spark, tables, "categories")))
+    titled = join_small(videos.select("video_id", "title"), found, ["video_id"])
+    return titled.select("search_phrase", "rank", "video_id", "title", "score")
+
+
+def breakout_videos(spark, tables):
+    return channel_plans.breakout_videos(_vc(spark, tables))
+
+
+def posting_slot_effects(spark, tables):
+    return effects.posting_slot_effects(_vc(spark, tables))
+
+
 def view_change_points(spark, tables):
     return trends.view_change_points(_vc(spark, tables))
 
@@ -536,6 +560,29 @@ def video_growth(spark, tables):
     return collection.video_growth(_t(spark, tables, "api_log"), _t(spark, tables, "videos"), _t(spark, tables, "video_batch"))
 
 
+def views_gained_by_week(spark, tables):
+    return collection.views_gained_by_week(_t(spark, tables, "api_log"), _t(spark, tables, "videos"), _t(spark, tables, "video_batch"))
+
+
+def purge_removed_videos(spark, tables):
+    """Delete videos that the platform no longer returns from both tables, and return them."""
+    store = TableStore(spark, run_folder(spark, "purge_removed_videos"))
+    videos, cleaned = _t(spark, tables, "videos"), _vc(spark, tables)
+    removed = store.write("removed_videos", collection.removed_videos(_t(spark, tables, "api_log"), _t(spark, tables, "api_calls"), videos, cleaned))
+    for name, table in (("videos", videos), ("videos_cleaned", cleaned)):
+        store.write(name, join_small(table, removed.select("video_id"), ["video_id"], "left_anti"))
+    return removed
+
+
+def unanswered_requests(spark, tables):
+    """Read calls and log as streams, and list the requests without an answer once no more can come."""
+    root = run_folder(spark, "unanswered_requests")
+    calls, log = (f"{tables.rstrip('/')}/{name}.parque[t]" for name in ("api_calls", "api_log"))  # patterns, as Spark streams from folders and patterns only
+    for query in start_request_watch(spark, calls, log, root):
+        query.awaitTermination()
+    return unanswered(spark, root)
+
+
 def viral_alerts(spark, tables):
     """Read the log as a stream and list the videos that have gone viral."""
     root = run_folder(spark, "viral_alerts")

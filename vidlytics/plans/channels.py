@@ -5,15 +5,17 @@ One channel may hold a large share of all rows, so nothing here gathers a channe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlytics.functions import mean
-from vidlytics.operators import join_on, last_before, latest_per_key, split_in_order
+from vidlytics.operators import join_on, last_before, latest_per_key, rank_within_groups, split_in_order
 from vidlytics.plans.ingest import extract_channels, extract_videos
 
 #: What a channel is known by at a time.
 STATE = ["channel_name", "subscriber_count", "total_video_count", "total_channel_views", "country"]
+#: Videos of a channel that one task looks at together.
+BLOCK_VIDEOS = 10_000
 
 
 def channel_sightings(log: DataFrame, stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -83,3 +85,26 @@ def upload_bursts(videos: DataFrame, gap_hours: int = 24) -> DataFrame:
     usual = dated.groupBy(*by).agg(mean(F.col("view_count")).alias("usual_views"))
     return join_on(bursts, usual, by).select(
         *by, "burst_start", "burst_end", "videos", "avg_views", F.try_divide("avg_views", "usual_views").alias("views_lift"))
+
+
+def breakout_videos(videos: DataFrame, before: int = 10, times: int = 10) -> DataFrame:
+    """Videos with at least ``times`` the views that were usual for their channel just before.
+
+    Usual is the median of the ``before`` videos published before it; a channel's first ones are not
+    judged. Videos without a publish time or a view count are left out. A channel's videos
+    are numbered and dealt out in blocks, each with the last videos of the block before.
+    """
+    dated = videos.where("published_at IS NOT NULL AND view_count IS NOT NULL").select(
+        "video_id", "channel_id", "category", "published_at", "view_count")
+    placed = rank_within_groups(dated, ["channel_id"], [F.col("published_at"), F.col("video_id")], rank_col="place")
+    block = F.floor(F.col("place") / BLOCK_VIDEOS)
+    is_needed_next = F.col("place") % BLOCK_VIDEOS >= BLOCK_VIDEOS - before
+    blocks = F.when(is_needed_next, F.array(block, block + 1)).otherwise(F.array(block))
+    dealt = placed.select("*", block.alias("own_block"), F.explode(blocks).alias("block"))
+    earlier = Window.partitionBy("channel_id", "block").orderBy("place").rowsBetween(-before, -1)
+    judged = dealt.withColumn("earlier", F.array_sort(F.collect_list("view_count").over(earlier))).where(
+        (F.col("block") == F.col("own_block")) & (F.size("earlier") == before))
+    middle = [F.get("earlier", F.lit(i)).cast("double") for i in ((before - 1) // 2, before // 2)]
+    usual = judged.withColumn("usual_views", (middle[0] + middle[1]) / 2).where("usual_views > 0")
+    return usual.where(F.col("view_count") >= times * F.col("usual_views")).select(
+        *dated.columns, "usual_views", (F.col("view_count") / F.col("usual_views")).alias("multiple"))

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidlytics.functions import parse_published, pct
-from vidlytics.operators import best_per_group
+from vidlytics.operators import best_per_group, join_on, last_before, split_in_order
+from vidlytics.plans.cleaning import standardize_category
 from vidlytics.plans.ingest import extract_channels, extract_videos, run_channel_ids
 from vidlytics.sources.api_log import SEARCH, VIDEOS, route_items
+from vidlytics.sources.tables import written
 
 #: Views from which a video counts as viral.
 VIRAL_VIEWS = 1_000_000
@@ -76,6 +78,15 @@ def ingest_rejects(log: DataFrame) -> DataFrame:
         "run_id", "seq", "pos", "video_id", F.coalesce("reason", repeated).alias("reason")).filter(F.col("reason").isNotNull())
 
 
+def _counted_sightings(log: DataFrame, *tables: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """Every sighting of a video with an id, a time and any views, in the log and in ``tables``."""
+    columns = ["video_id", "collected_at", "view_count", *more]
+    seen = extract_videos(log, dedupe=False).select(*columns)
+    for table in tables:
+        seen = seen.unionByName(table.select(*columns))
+    return seen.filter((F.col("view_count") > 0) & F.col("video_id").isNotNull() & F.col("collected_at").isNotNull())
+
+
 def video_growth(log: DataFrame, *tables: DataFrame) -> DataFrame:
     """Views gained per day by each video between its first and its latest sighting in the log and in ``tables``.
 
@@ -83,12 +94,7 @@ def video_growth(log: DataFrame, *tables: DataFrame) -> DataFrame:
     an unreadable count. Of those at one time the largest count stands. Videos seen
     at only one time are left out.
     """
-    columns = ["video_id", "collected_at", "view_count"]
-    seen = extract_videos(log, dedupe=False).select(*columns)
-    for table in tables:
-        seen = seen.unionByName(table.select(*columns))
-    views = F.col("view_count")
-    seen = seen.filter((views > 0) & F.col("video_id").isNotNull() & F.col("collected_at").isNotNull())
+    seen, views = _counted_sightings(log, *tables), F.col("view_count")
     ends = seen.groupBy("video_id").agg(
         F.min("collected_at").alias("first_seen"), F.max("collected_at").alias("last_seen"),
         F.min_by(views, F.struct("collected_at", -views)).alias("first_views"),
@@ -98,6 +104,49 @@ def video_growth(log: DataFrame, *tables: DataFrame) -> DataFrame:
     return ends.select("*", gained.alias("views_gained"), (gained / days).alias("views_per_day"))
 
 
+def views_gained_by_week(log: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Views that each category's videos gained in each ISO week, from what the log and ``tables`` saw of them.
+
+    Sightings count as in ``video_growth``. The change between two sightings of a video is
+    spread evenly over the time between them, and may be negative. A video belongs to the
+    category of its latest sighting.
+    """
+    seen = standardize_category(_counted_sightings(log, *tables, more=("category",)))
+    seen = seen.groupBy("video_id", "collected_at").agg(F.max("view_count").alias("view_count"), F.min_by("category", F.struct(-F.col("view_count"), "category")).alias("category"))
+    seen = written(seen, "video-sightings")
+    latest = seen.groupBy("video_id").agg(F.max_by("category", "collected_at").alias("category"))
+    by, order = ["video_id"], ["collected_at"]
+    rows = last_before(split_in_order(seen.drop("category"), by, order), by, order, F.struct("collected_at", "view_count"), "before")
+    start, end = F.col("before.collected_at"), F.col("collected_at")
+    monday = [F.date_sub(F.to_date(at), F.weekday(at)) for at in (start, end - F.expr("INTERVAL 1 MICROSECOND"))]
+    parts = rows.where("before IS NOT NULL").select(
+        "video_id", start.alias("start"), end.alias("end"), (F.col("view_count") - F.col("before.view_count")).alias("gained"),
+        F.explode(F.sequence(*monday, F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    week, following = F.col("week_start").cast("timestamp_ntz"), F.date_add("week_start", 7).cast("timestamp_ntz")
+    inside = F.timestamp_diff("MICROSECOND", F.greatest(F.col("start"), week), F.least(F.col("end"), following))
+    gained = F.col("gained") * (inside / F.timestamp_diff("MICROSECOND", F.col("start"), F.col("end")))
+    weekly = parts.groupBy("video_id", "week_start").agg(F.sum(gained).alias("gained"))
+    return weekly.join(latest, "video_id").groupBy("category", "week_start").agg(
+        F.sum("gained").alias("views_gained"), F.count(F.lit(1)).alias("videos"))
+
+
+def removed_videos(log: DataFrame, calls: DataFrame, videos: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Stored videos that the platform no longer returns: a successful call asked for them after they were last seen.
+
+    The log holds whole seconds, so calls are compared by these. Failed calls prove nothing.
+    """
+    arrived = route_items(log).where(F.col("endpoint") == VIDEOS).select(F.col("item_id").alias("video_id"), "collected_at")
+    stored = [t.select("video_id", "collected_at", F.lit(name).alias("held_by")) for name, t in (("videos", videos), ("cleaned", cleaned))]
+    seen = arrived.withColumn("held_by", F.lit(None).cast("string")).unionByName(stored[0]).unionByName(stored[1])
+    held = seen.groupBy("video_id").agg(
+        F.max("collected_at").alias("last_seen"), F.coalesce(F.bool_or(F.col("held_by") == "videos"), F.lit(False)).alias("in_videos"),
+        F.coalesce(F.bool_or(F.col("held_by") == "cleaned"), F.lit(False)).alias("in_videos_cleaned")).where("in_videos OR in_videos_cleaned")
+    asked = calls.where((F.col("endpoint") == VIDEOS) & (F.col("http_status") == 200)).select(F.explode("requested_ids").alias("video_id"), "called_at")
+    later = join_on(asked.where("video_id IS NOT NULL").distinct(), held, ["video_id"]).where(F.date_trunc("second", "called_at").cast("timestamp_ntz") > F.col("last_seen"))
+    return later.groupBy("video_id", "last_seen", "in_videos", "in_videos_cleaned").agg(F.min("called_at").alias("missing_since")).select(
+        "video_id", "last_seen", "missing_since", "in_videos", "in_videos_cleaned")
+
+
 def first_viral_sightings(log: DataFrame) -> DataFrame:
     """Each video's earliest sighting with ``VIRAL_VIEWS`` views or more; ``log`` may be a stream.
 

@@ -1,10 +1,10 @@
-"""Which tags go together."""
+"""Which tags go together, and how many different ones a period has."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidlytics.operators import join_on, join_small
@@ -13,6 +13,8 @@ from vidlytics.sources.tables import written
 
 #: A combination counts from this many videos on, and from this many in a hundred of its category's.
 LEAST_VIDEOS, LEAST_PERCENT = 10, 2
+#: Values that a summary of tags holds before it starts to estimate, as a power of two; the usual error is then 0.8 %.
+SUMMARY_SIZE = 14
 
 
 def tag_combinations(videos: DataFrame) -> DataFrame:
@@ -51,3 +53,31 @@ def tag_combinations(videos: DataFrame) -> DataFrame:
     chance = parts.groupBy(*group, "tags", "videos").agg(F.collect_list("share").alias("shares"))  # one for each tag of the set
     expected = F.col("n") * F.aggregate(F.array_sort("shares"), F.lit(1.0), lambda product, share: product * share)
     return chance.select("category", F.array_join("tags", ",").alias("tags"), "videos", (F.col("videos") / expected).alias("lift")).where("lift > 1")
+
+
+def weekly_tag_summaries(videos: DataFrame) -> DataFrame:
+    """A summary (theta sketch) of the distinct tags of each category's videos by ISO week of publishing.
+
+    Summaries of several weeks or categories can be merged and intersected without the videos.
+    """
+    tag = F.explode_outer(distinct_tags()).alias("tag")
+    week = F.to_date(F.date_trunc("week", F.col("published_at"))).alias("week_start")
+    tagged = videos.where("published_at IS NOT NULL").select("category", week, tag)
+    return tagged.groupBy("category", "week_start").agg(F.theta_sketch_agg("tag", SUMMARY_SIZE).alias("tags"))
+
+
+def distinct_tags_by_period(summaries: DataFrame, weeks: int = 52) -> DataFrame:
+    """Distinct tags in the ``weeks`` up to each week, and how many of them return from as many weeks before.
+
+    ``summaries`` are ``weekly_tag_summaries``: a window holds one row per calendar week, however many videos there are.
+    """
+    number = F.date_diff("week_start", F.lit("1970-01-05").cast("date")) / 7
+    by_week = Window.partitionBy("category").orderBy(number.cast("int"))
+
+    def merged(first: int, last: int) -> Column:
+        return F.theta_union_agg("tags", SUMMARY_SIZE).over(by_week.rangeBetween(first, last))
+
+    periods = summaries.select("category", "week_start", merged(1 - weeks, 0).alias("now"), merged(1 - 2 * weeks, -weeks).alias("before"))
+    returning = F.theta_sketch_estimate(F.theta_intersection("now", "before"))
+    return periods.select("category", "week_start", F.theta_sketch_estimate("now").alias("distinct_tags"),
+                          F.coalesce(returning, F.lit(0).cast("long")).alias("returning_tags"))
