@@ -150,3 +150,16 @@ def test_an_edit_encodes_only_its_surroundings(tokenizer_path):
     tree.edit(50_000, 10, "changed", encoder)
     assert tree.tokens == len(encoder.encode_whole(tree.text)) // 4
     assert tree.encoded_chars < 5 * token_counts.LEAF_CHARS
+
+
+@pytest.mark.parametrize("step", [0, 257])
+def test_later_edits_cost_no_more_than_the_first(tokenizer_path, step):
+    """400 edits, at one place or all over the text, that insert, replace and delete."""
+    encoder = UnitEncoder(tokenizer_path(WORDS))
+    tree = token_counts.TokenTree.build_all(["some words of a long text " * 4000], encoder)[0]
+    for i in range(400):
+        before = tree.encoded_chars
+        tree.edit(20_000 + i * step, i % 3 * 40, ["more words ", "", " and a longer passage with several words of its own" * 3][i % 3], encoder)
+        assert tree.encoded_chars - before < 1000
+    assert tree.tokens == len(encoder.encode_whole(tree.text)) // 4
+    assert sum(tree.leaves) == len(tree.text)

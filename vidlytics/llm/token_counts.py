@@ -3,8 +3,8 @@
 Each document has a segment tree over its pre-tokens: its leaves are stretches of
 about ``LEAF_CHARS`` characters that begin where a word does, and each node holds the
 number of tokens below it. An edit re-encodes the leaves it touches and one more on
-either side, since a word at their border may change too, and updates the sums
-above them.
+either side, since a word at their border may change too. What it encodes is cut into
+leaves again, so that later edits there cost no more, and the sums above them are updated.
 """
 
 from __future__ import annotations
@@ -35,6 +35,15 @@ def cut_leaves(text: str) -> list[str]:
     return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)], strict=True)]
 
 
+def sum_tree(counts: list[int]) -> list[int]:
+    """The tree of token sums over leaves with these ``counts``."""
+    width = 1 << (len(counts) - 1).bit_length()
+    tree = [0] * (width - 1) + counts + [0] * (width - len(counts))
+    for node in reversed(range(width - 1)):
+        tree[node] = tree[2 * node + 1] + tree[2 * node + 2]
+    return tree
+
+
 class TokenTree:
     """A document's text with the token sums over its leaves."""
 
@@ -46,14 +55,7 @@ class TokenTree:
     def build_all(cls, texts: Sequence[str], encoder: UnitEncoder) -> list[TokenTree]:
         cut = [cut_leaves(text) for text in texts]
         counts = iter([len(ids) // 4 for ids in encoder.encode([leaf for leaves in cut for leaf in leaves])])
-        out = []
-        for text, leaves in zip(texts, cut, strict=True):
-            width = 1 << (len(leaves) - 1).bit_length()
-            tree = [0] * (width - 1) + [next(counts) for _ in leaves] + [0] * (width - len(leaves))
-            for node in reversed(range(width - 1)):
-                tree[node] = tree[2 * node + 1] + tree[2 * node + 2]
-            out.append(cls(text, list(map(len, leaves)), tree))
-        return out
+        return [cls(text, list(map(len, leaves)), sum_tree([next(counts) for _ in leaves])) for text, leaves in zip(texts, cut, strict=True)]
 
     @property
     def tokens(self) -> int:
@@ -84,9 +86,18 @@ class TokenTree:
             context += self.leaves[last]
         region = self.text[start : stop + len(put) - (end - at)]
         self.encoded_chars += len(region)
-        self._set(first, len(region), len(encoder.encode([region])[0]) // 4)
-        for leaf in range(first + 1, last + 1):
-            self._set(leaf, 0, 0)
+        pieces = cut_leaves(region)
+        sizes, counts = list(map(len, pieces)), [len(ids) // 4 for ids in encoder.encode(pieces)]
+        free = last + 1 - first - len(pieces)
+        if free >= 0:
+            for leaf, (size, count) in enumerate(zip([*sizes, *[0] * free], [*counts, *[0] * free], strict=True), first):
+                self._set(leaf, size, count)
+        else:  # more leaves than before: make room for them and sum up anew, without encoding anything else
+            start = (len(self.tree) - 1) // 2
+            all_counts = self.tree[start : start + len(self.leaves)]
+            all_counts[first : last + 1] = counts
+            self.leaves[first : last + 1] = sizes
+            self.tree = sum_tree(all_counts)
 
     def _set(self, leaf: int, chars: int, tokens: int) -> None:
         self.leaves[leaf] = chars
