@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vidlytics.operators import join_small
 from vidlytics.plans import channels as channel_plans
-from vidlytics.plans import cleaning, collection, dashboard, effects, exploration, forecasts, ingest, marts, reports, search, storage, tags, trends
+from vidlytics.plans import cleaning, collection, dashboard, effects, exploration, forecasts, ingest, marts, reports, search, similarity, storage, suggestions, tags, trends
 from vidlytics.schemas import CHANNELS, VIDEOS, VIDEOS_CLEANED
 from vidlytics.session import run_folder
 from vidlytics.sources import TableStore, raw_log_append as _raw_log_append, raw_log_read as _raw_log_read
@@ -484,6 +484,23 @@ def forecast_views(spark, tables):
     return forecasts.forecast_views(later, path).select("video_id", F.col("view_count").alias("actual_views"), "predicted_views")
 
 
+def similar_channels(spark, tables):
+    return similarity.similar_channels(_vc(spark, tables))
+
+
+def suggest_categories(spark, tables):
+    """Learn from videos published before ``FORECAST_FROM``, save the model, and suggest categories for the later videos and those without one."""
+    videos = _vc(spark, tables)
+    is_missing = F.col("category") == "None"
+    is_earlier = F.coalesce(F.col("published_at") < F.lit(FORECAST_FROM), F.lit(False))
+    known, asked = videos.where(~is_missing & is_earlier), videos.where(is_missing | ~is_earlier)
+    if known.isEmpty():
+        return asked.limit(0).select("video_id", "category", F.lit("").alias("suggested_category"))
+    path = run_folder(spark, "category_model")
+    suggestions.fit_category_model(known, path)
+    return suggestions.suggest_categories(asked, path).select("video_id", "category", "suggested_category")
+
+
 # The API call log -------------------------------------------------------------
 
 def raw_log_read(spark, tables):
