@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from vidlytics.llm import chat_transcripts, language, near_duplicates, nearest, quality, url_rules
+from vidlytics.llm import chat_transcripts, components, language, near_duplicates, nearest, quality, url_rules
 from vidlytics.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -112,6 +112,38 @@ def test_near_duplicates_match_all_pairs(spark, no_docs, monkeypatch):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_a_large_group_is_sent_a_few_times(spark, monkeypatch):
+    """Made-up texts that differ in one word of 60: four times the copies send about four times the sets."""
+    monkeypatch.setattr(near_duplicates, "SET_ROWS", 20)
+    sent = []
+    meet = near_duplicates._meet
+
+    def counted(members, group):
+        lots = meet(members, group)
+        if group == "component":
+            sent.append(lots.count())
+        return lots
+
+    monkeypatch.setattr(near_duplicates, "_meet", counted)
+    sums = []
+    for n in (150, 600):
+        rows = [(i, " ".join(f"x{i}" if at == i % 3 else f"w{at}" for at in range(60))) for i in range(n)]
+        got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert len(got) == n and {r["component_id"] for r in got} == {0}
+        sums.append(sum(sent))
+        sent.clear()
+    assert sums[0] <= 2 * 150 and sums[1] <= 2 * 600
+
+
+def test_components_around_frequent_ids(spark, monkeypatch):
+    """Stars around their smallest and their largest id, joined by one link."""
+    monkeypatch.setattr(components, "MANY_LINKS", 20)
+    links = [(1, i) for i in range(2, 90)] + [(1000, i) for i in range(200, 290)] + [(50, 250), (2000, 2001)]
+    got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    want = {i: 1 for link in links[:-1] for i in link} | {2000: 2000, 2001: 2000}
+    assert {r["id"]: r["component"] for r in got} == want and len(got) == len(want)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).select((F.col("id") * 7 % 211).alias("a"), ((F.col("id") + 1) * 7 % 211).alias("b"))
     got = connected_components(links.union(spark.createDataFrame([(500, 500)], links.schema))).collect()

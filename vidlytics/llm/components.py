@@ -6,6 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidlytics.llm.stored import stored
+from vidlytics.operators import join_small
+
+#: An id with more links than this is joined where its links lie, so that no task gets them all.
+MANY_LINKS = 5000
+
+
+def _with_least(links: DataFrame, least: DataFrame, n_links: int) -> DataFrame:
+    """Add each link's ``least``, which ``least`` holds for its ``a``."""
+    if n_links <= MANY_LINKS:
+        return links.join(least, "a")
+    many = stored(links.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MANY_LINKS).select("a"), "frequent-ids")
+    if many.isEmpty():
+        return links.join(least, "a")
+    usual = join_small(links, many, ["a"], "left_anti").join(least, "a")
+    return usual.unionByName(join_small(links, join_small(least, many, ["a"], "left_semi"), ["a"]))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,9 +40,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.where("a != b")
         both = both.unionByName(both.select(b.alias("a"), a.alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-        down = both.join(least, "a").where("b > a").select(b.alias("a"), F.col("least").alias("b"))
+        down = _with_least(both, least, 2 * state[0]).where("b > a").select(b.alias("a"), F.col("least").alias("b"))
         down = down.unionByName(links.where("a = b")).distinct()
         least = down.groupBy("a").agg(F.min("b").alias("least"))
-        star = down.join(least, "a").select(b.alias("a"), F.col("least").alias("b")).unionByName(least.select("a", F.col("least").alias("b")))
+        star = _with_least(down, least, 2 * state[0]).select(b.alias("a"), F.col("least").alias("b")).unionByName(least.select("a", F.col("least").alias("b")))
         links = stored(star.distinct(), "links")
     return links.groupBy(a.alias("id")).agg(F.min("b").alias("component"))

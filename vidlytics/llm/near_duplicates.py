@@ -14,8 +14,11 @@ The steps, each a join or an aggregate over all rows:
 3. Classes connected by candidate pairs meet with their full sets, and the exact
    similarity decides about each link.
 
-A group that is too large for one task is dealt out as pairs of blocks, so that
-each pair of its members still meets once.
+A group that is too large for one task is dealt out in blocks. By minhashes, any two
+blocks meet. Full sets are first compared within blocks only, then one member of
+each part that this connects, and so on while parts merge. Only what is still apart
+then meets in pairs of blocks. So a group of texts that are all alike sends
+each of them a few times, whatever its size.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ from vidlytics.llm.batches import row_groups, text_slices
 from vidlytics.llm.components import connected_components
 from vidlytics.llm.shingles import mix, shingle_sets
 from vidlytics.llm.stored import stored
+from vidlytics.operators import join_small
 
 #: Minhashes in a band key.
 BAND_HASHES = 3
@@ -44,6 +48,8 @@ BAND_ROWS = 1024
 #: Members and shingles of a block that are compared by their full sets.
 SET_ROWS = 128
 SET_SHINGLES = 1 << 19
+#: Members whose places are broadcast to their texts, about 30 MB; more of them are joined by a shuffle of the texts.
+MAX_BROADCAST_ROWS = 500_000
 
 _SIGNATURE = "key long, n_shingles long, set_high long, set_low long, first array<long>, second binary, hashes binary"
 
@@ -98,16 +104,25 @@ def _matrix(column: pa.Array, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=kind).reshape(len(column), -1)
 
 
-def _meet(members: DataFrame, group: str, blocks: Column) -> DataFrame:
-    """Deal out groups so that any two members of one meet in a partition, in rows next to each other.
+def _block(blocks: Column) -> Column:
+    """A member's block, one of ``blocks`` by its id."""
+    return F.pmod(F.xxhash64("id", F.lit(1)), blocks).cast("int")
 
-    A group of n blocks becomes one lot for each pair of blocks; ``block`` is the
+
+def _within_blocks(members: DataFrame) -> DataFrame:
+    """Let members meet those of their own block only, one of ``blocks``."""
+    block = _block(F.col("blocks"))
+    return members.withColumns({"block": block, "first": block, "last": block})
+
+
+def _meet(members: DataFrame, group: str) -> DataFrame:
+    """Deal out groups so that members of blocks that meet are in a partition, in rows next to each other.
+
+    A group becomes one lot for each pair of blocks that meet; ``block`` is the
     member's own, ``p`` and ``q`` are the lot's.
     """
-    own = members.withColumn("blocks", blocks.cast("int"))
-    own = own.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.col("blocks")).cast("int"))
-    lots = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    lots = lots.withColumns({"p": F.least("block", "other"), "q": F.greatest("block", "other")}).drop("blocks", "other")
+    lots = members.withColumn("other", F.explode(F.sequence("first", "last")))
+    lots = lots.withColumns({"p": F.least("block", "other"), "q": F.greatest("block", "other")}).drop("first", "last", "other")
     return lots.repartition(group, "p", "q").sortWithinPartitions(group, "p", "q")
 
 
@@ -177,6 +192,53 @@ def _in_lots(members: DataFrame, group: str, compare, *arguments: float) -> Data
     return members.mapInArrow(find, "a long, b long")
 
 
+def _blocks() -> Column:
+    """Blocks for the full sets of a group's rows."""
+    return F.greatest(F.ceil(F.count(F.lit(1)) / SET_ROWS), F.ceil(F.sum("n_shingles") / SET_SHINGLES), F.lit(1)).cast("int")
+
+
+def _linked(texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Components of the exact links between ``members``: ``id``, their candidate ``component`` and ``n_shingles``."""
+    def links_of(dealt: DataFrame) -> DataFrame:
+        placed = dealt.select(F.col("id").alias("key"), "component", "block", "first", "last")
+        full = _shingles_of(join_small(texts, placed, ["key"], max_rows=MAX_BROADCAST_ROWS), width)
+        return stored(_in_lots(_meet(full, "component"), "component", _exact_links, percent), "exact-links")
+
+    sizes = stored(members.groupBy("component").agg(_blocks().alias("blocks")), "group-blocks")
+    links = links_of(_within_blocks(join_small(members, sizes, ["component"])))
+    linked = connected_components(links)
+    large = stored(join_small(members, sizes.where("blocks > 1").select("component"), ["component"]), "large-groups")
+    before = large.count()
+    while before:
+        parts = stored(large.join(linked.withColumnRenamed("component", "part"), "id", "left").withColumn("part", F.coalesce("part", "id")), "parts")
+        heads = parts.where("id = part")
+        split = stored(heads.groupBy("component").agg(F.count(F.lit(1)).alias("parts"), _blocks().alias("blocks")).where("parts > 1"), "split-groups")
+        heads = stored(join_small(heads, split, ["component"]), "heads")
+        n = heads.count()
+        if not n:
+            break
+        if merging := 2 * n <= before:
+            dealt = _within_blocks(heads)
+        else:
+            dealt = _apart(join_small(parts, split.select("component"), ["component"]))
+        links = stored(links.unionByName(links_of(dealt)), "exact-links")
+        linked = connected_components(links)
+        before = n if merging else 0
+    return linked
+
+
+def _apart(parts: DataFrame) -> DataFrame:
+    """Let any two members of a group meet, unless both are in its largest ``part``."""
+    sizes = parts.groupBy("component", "part").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("component").agg(F.max_by("part", F.struct("n", "part")).alias("largest"))
+    sided = stored(join_small(parts, largest, ["component"]).withColumn("is_rest", F.col("part") != F.col("largest")), "apart")
+    blocks = sided.groupBy("component").pivot("is_rest", [False, True]).agg(_blocks()).toDF("component", "main", "rest")
+    dealt = join_small(sided, blocks, ["component"])
+    return dealt.withColumns({
+        "block": F.when(F.col("is_rest"), F.col("main") + _block(F.col("rest"))).otherwise(_block(F.col("main"))),
+        "first": F.when(F.col("is_rest"), 0).otherwise(F.col("main")), "last": F.col("main") + F.col("rest") - 1})
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles``, ``component_id`` and ``kept`` of every row of ``docs``.
 
@@ -199,16 +261,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ke
     sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     met = banded.join(sizes, "band").join(classes.select("id", "n_shingles", "second", "hashes"), "id")
     least = similarity - DEVIATIONS * sqrt(similarity * (1 - similarity) / (2 * keys * BAND_HASHES))
-    near = _in_lots(_meet(met, "band", F.ceil(F.col("members") / BAND_ROWS)), "band", _candidate_links, similarity, least)
-    groups = stored(connected_components(near), "candidate-groups")
-
-    weights = groups.join(classes.select("id", "n_shingles"), "id").groupBy("component").agg(
-        F.greatest(F.ceil(F.count(F.lit(1)) / SET_ROWS), F.ceil(F.sum("n_shingles") / SET_SHINGLES)).alias("weight"))
-    members = groups.join(weights, "component").withColumnRenamed("id", "key")
-    full = _shingles_of(texts.join(members, "key"), width)
-    links = _in_lots(_meet(full, "component", F.col("weight")), "component", _exact_links, percent)
+    blocks = F.ceil(F.col("members") / BAND_ROWS).cast("int")
+    met = met.withColumns({"block": _block(blocks), "first": F.lit(0), "last": blocks - 1})
+    near = _in_lots(_meet(met, "band"), "band", _candidate_links, similarity, least)
+    groups = connected_components(near)
 
-    linked = connected_components(links)
+    members = stored(groups.join(classes.select("id", "n_shingles"), "id"), "candidate-groups")
+    linked = _linked(texts, members, width, percent)
     found = classes.select(*same_set, "id").join(linked, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))
     out = signed.select("key", *same_set).join(found, same_set, "left")
     component = F.coalesce("component_id", "key")
@@ -222,6 +281,7 @@ def _shingles_of(members: DataFrame, width: int) -> DataFrame:
             sets, bounds = shingle_sets(batch["text"], width)
             raw, bounds = sets.tobytes(), (8 * bounds).tolist()
             shingles = pa.array([raw[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["key"], batch["component"], batch["weight"], shingles], ["id", "component", "weight", "shingles"])
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in placed], shingles], ["id", *placed[1:], "shingles"])
 
-    return members.select("key", "component", "weight", "text").mapInArrow(hash_texts, "id long, component long, weight long, shingles binary")
+    placed = ["key", "component", "block", "first", "last"]
+    return members.select(*placed, "text").mapInArrow(hash_texts, "id long, component long, block int, first int, last int, shingles binary")
