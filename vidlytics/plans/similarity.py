@@ -14,7 +14,9 @@ SIMILAR = 10
 #: A first guess compares channels that share one of this many rarest tags of theirs ...
 GUESS_TAGS = 3
 #: ... and stand within this many places of each other among at most ``GUESS_ROWS`` channels with that tag.
-GUESS_PLACES, GUESS_ROWS = 8, 20_000
+GUESS_PLACES, GUESS_ROWS = 25, 20_000
+#: Sets of one tag that a task compares with all others that have it.
+PART_ROWS = 500
 #: A tag's code is its number, from the rarest on, times this, plus its weight in thousandths.
 _CODE = 1 << 20
 
@@ -69,18 +71,26 @@ def similar_channels(videos: DataFrame) -> DataFrame:
 
 def _most_similar_sets(sets: DataFrame) -> DataFrame:
     """``id``, ``other``, ``similarity`` and ``common_tags`` of each set's ten most similar other sets."""
-    # A row for each tag with a weight; ``rest`` is the weight of this tag and all commoner ones of the set.
+    # A row for each tag with a weight, the set's rarer tags, and the others from this one on with their weight.
     by_tag = sets.select("id", "tags", "weight", F.posexplode("tags").alias("at", "tag")).where(F.col("tag") % _CODE > 0)
-    by_tag = written(by_tag.withColumn("rest", _weight(F.expr("slice(tags, at + 1, size(tags))"))), "sets-by-tag")
+    by_tag = by_tag.withColumns({"before": F.expr("slice(tags, 1, at)"), "others": F.expr("slice(tags, at + 1, size(tags))")})
+    by_tag = written(by_tag.withColumn("rest", _weight(F.col("others"))), "sets-by-tag")
     floors = _floors(by_tag.where(F.col("at") < GUESS_TAGS))
 
-    left = by_tag.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(0.0)))
-    left = left.where(F.col("rest") >= F.col("floor") * F.col("weight"))
-    right = by_tag.select("tag", *[F.col(c).alias(f"other_{c}") for c in ("id", "tags", "weight", "rest")])
+    left = by_tag.drop("tags").join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(0.0)))
+    left = written(left.where(F.col("rest") >= F.col("floor") * F.col("weight")), "sets-above-floor")
+    parts = left.groupBy("tag").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"))
+    left = join_small(left, parts, ["tag"]).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).drop("parts")
+    right = by_tag.select("tag", *[F.col(c).alias(f"other_{c}") for c in ("id", "weight", "before", "others", "rest")])
+    right = join_small(right, parts, ["tag"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+
+    # The tables are small for the work that they make, so the number of tasks is fixed.
+    tasks = 4 * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = left.repartition(tasks, "tag", "part").join(right.repartition(tasks, "tag", "part"), ["tag", "part"])
     most = F.least("rest", "other_rest")
-    met = left.join(right, "tag").where((F.col("id") != F.col("other_id")) & (_similarity(most, "weight", "other_weight") >= F.col("floor")))
-    pairs = met.select("id", F.col("other_id").alias("other"), "tag", "weight", "other_weight", F.array_intersect("tags", "other_tags").alias("common"))
-    pairs = pairs.where(F.array_min("common") == F.col("tag"))  # each pair once, at its rarest common tag
+    met = met.where((F.col("id") != F.col("other_id")) & (_similarity(most, "weight", "other_weight") >= F.col("floor")))
+    met = met.where(~F.arrays_overlap("before", "other_before"))  # each pair once, at its rarest common tag
+    pairs = met.select("id", F.col("other_id").alias("other"), "weight", "other_weight", F.array_intersect("others", "other_others").alias("common"))
     scored = pairs.select("id", "other", _similarity(_weight(F.col("common")), "weight", "other_weight").alias("similarity"), F.size("common").alias("common_tags"))
     return top_k_per_group(scored, ["id"], [F.desc("similarity"), F.asc("other")], SIMILAR)
 
