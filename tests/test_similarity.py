@@ -55,6 +55,22 @@ def test_equal_tags_and_frequent_tags(spark):
     assert got["c00", 1] == ("C01", 1.0, 3) and not any(channel in ("lone", "none", "null") for channel, _ in got)
 
 
+def test_sets_pass_by_in_batches(spark):
+    """Many batches of sets, with frequent, rare and equally similar ones, are compared without a join on tags."""
+    random = np.random.default_rng(8)
+    videos = [(f"c{i}", ",".join(f"t{int(t)}" for t in random.zipf(1.3, 1 + i % 9) % 400)) for i in range(700)]
+    videos += [(f"tie{i}", f"t1,own{i}") for i in range(60)]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(size)
+    spark.conf.set(size, "40")
+    try:
+        assert _found(similarity.similar_channels(spark.createDataFrame(videos, "channel_id string, tags string"))) == _all_pairs(videos)
+    finally:
+        spark.conf.set(size, usual)
+    sets = spark.createDataFrame([], "id int, weight long, tags array<long>")
+    assert "Join" not in similarity._most_similar_sets(sets, [])._jdf.queryExecution().toString()
+
+
 def test_few_channels(spark):
     def similar(*videos):
         return _found(similarity.similar_channels(spark.createDataFrame(videos, "channel_id string, tags string")))
