@@ -40,10 +40,9 @@ _REPORT_ITEMS = {
 
 
 def _add_items(batch: DataFrame, epoch_id: int, root: str, items: dict) -> None:
-    batch = batch.persist()
+    # Landed files are read for each kind of item, but only what it needs of them; to keep whole responses takes longer.
     for name, extract in items.items():
         extract(batch).write.mode("overwrite").parquet(f"{root}/{name}/epoch={epoch_id}")
-    batch.unpersist()
 
 
 def _read_items(spark: SparkSession, root: str, items: dict) -> list[DataFrame]:
