@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the stage before it kept and returns those it
 keeps, with the columns of ``documents``; the last returns the packed pieces. What a
-stage returns is written as Parquet and read again as the next one's input.
+stage returns is written as Parquet and read again as the next one's input. Stages
+set the session to small batches of texts, also for writing what they return.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from vidlytics.llm import language, near_duplicates, packing, quality
 from vidlytics.llm.stored import stored
 from vidlytics.operators import join_small
+from vidlytics.session import hold_few_texts
 from vidlytics.sources.tables import table_path
 
 #: Least share of familiar words in a text, as a part of the median among the texts labelled with its language.
@@ -29,6 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A text is in its predicted language if enough of its words are familiar, or if
     its score is nearer to 1 than to that of a text which fits all languages alike.
     """
+    hold_few_texts(spark)
     own = _own_names(docs)
     model = language.fit_languages(docs)
     found = stored(language.predict_languages(own, model, text="own_text"), "document-languages")
@@ -49,6 +52,7 @@ def _own_names(docs: DataFrame) -> DataFrame:
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or the limits of their language and source."""
+    hold_few_texts(spark)
     own = _own_names(docs)
     measured = stored(quality.measure(own, text="own_text"), "measured-documents")
     judged = quality.judge(measured, quality.learn_limits(measured, "own_lang", "own_source"), "own_lang", "own_source")
@@ -57,6 +61,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, the first as stored, of each group of near-identical texts, whatever their ids."""
+    hold_few_texts(spark)
     numbered = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
     dropped = near_duplicates.near_duplicate_groups(numbered, key="__row").where("NOT kept").select("__row")
     return join_small(numbered, dropped, ["__row"], "left_anti", max_rows=MAX_BROADCAST_ROWS).select(*docs.columns)
@@ -64,6 +69,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents' tokens into sequences of 2048."""
+    hold_few_texts(spark)
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

@@ -3,6 +3,7 @@
 import base64
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,3 +53,22 @@ def test_columns_named_like_measures_stay(spark, sf01):
         rows = kept.collect()
         assert rows and all(r[name] == f"{name}{r['doc_id']}" for r in rows for name in extra)
         assert stage(spark, docs.limit(0), "").count() == 0
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_tasks_hold_few_long_texts_at_once(spark, stage):
+    """Batches are bounded by their bytes, not only by their rows; a session's own bound stays."""
+    def measure(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    def largest(session):
+        texts = session.range(0, 2000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("long text "), 1000).alias("text"))
+        docs = texts.withColumns({"lang": F.lit("en"), "source": F.lit("a")})
+        stage(session, docs.limit(3), "")
+        return max(r["size"] for r in docs.mapInArrow(measure, "size long").collect())
+
+    assert largest(spark.newSession()) < 5_000_000
+    own = spark.newSession()
+    own.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "1000000")
+    assert largest(own) < 1_100_000
