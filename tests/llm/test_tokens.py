@@ -17,6 +17,11 @@ from vidlytics.llm.bpe import UnitEncoder
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 
+@pytest.fixture(scope="module")
+def encoders(tokenizer_path):
+    return [UnitEncoder(tokenizer_path(name)) for name in (WORDS, BYTES)]
+
+
 @pytest.mark.parametrize("name", [WORDS, BYTES])
 def test_chunks_encode_as_whole_texts(docs, texts, tokenizer_path, plain_ids, name):
     got = chunk_encoding.encode_texts(docs, tokenizer_path(name)).collect()
@@ -39,6 +44,29 @@ def test_units_encode_as_whole_texts(tokenizer_path, text):
         assert encoder.encode([text, f"x {text}"]) == [encoder.encode_whole(text), encoder.encode_whole(f"x {text}")]
 
 
+@settings(max_examples=300, deadline=None)
+@given(texts=st.lists(st.text(alphabet=st.sampled_from("ab'sÉ  \n\n\r\t\u0301\x1c1,.") | st.characters(codec="utf-8"), max_size=40), max_size=4))
+def test_many_texts_encode_as_whole_texts(encoders, texts):
+    for encoder in encoders:
+        assert encoder.encode_many(texts) == [encoder.encode_whole(text) for text in texts]
+        assert encoder.encode(texts) == [encoder.encode_whole(text) for text in texts]
+
+
+def test_many_texts_look_up_each_distinct_unit_once(tokenizer_path):
+    looked_up = []
+
+    class Known(dict):
+        def __getitem__(self, key):
+            looked_up.append(key)
+            return super().__getitem__(key)
+
+    encoder = UnitEncoder(tokenizer_path(BYTES))
+    encoder.known = Known(encoder.known)
+    text = "one line of words,\nthen one more line of words.\n\n" * 500 + "end"
+    assert encoder.encode_many([text]) == [encoder.encode_whole(text)]
+    assert len(looked_up) < 50
+
+
 def test_digests_of_ids_and_decoded_text(spark, tokenizer_path, plain_ids):
     from tokenizers import Tokenizer
 

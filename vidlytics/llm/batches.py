@@ -12,14 +12,14 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 20
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices holding about ``SLICE_BYTES`` of ``column`` each, in order."""
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices holding about ``size`` bytes of ``column`` each, in order."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
         at = 0
         while at < len(batch):
             before = ends[at - 1] if at else 0
-            end = max(at + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+            end = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(at, end - at)
             at = end
 

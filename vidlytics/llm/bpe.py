@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
+from itertools import chain, filterfalse, pairwise
 from struct import pack
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Units kept by one encoder, about 200 MB.
@@ -19,6 +22,8 @@ _TOGETHER = 200
 _STOPS = (",", ".")
 #: Stands for the end of a text after a space.
 _LAST_SPACE = "  "
+#: How byte-level vocabularies write a space.
+_SPACE = "Ġ"
 
 
 @lru_cache(maxsize=4)
@@ -45,6 +50,12 @@ class UnitEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
+        vocabulary = self.tokenizer.get_vocab()
+        #: For each id, whether its token begins with a space; None if the tokenizer leaves spaces out.
+        self.spaced: np.ndarray | None = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.spaced[[i for token, i in vocabulary.items() if token[:1] == _SPACE]] = True
+        if self.spaced[self.tokenizer.encode(" a b", add_special_tokens=False).ids].sum() != 2:
+            self.spaced = None
         self.always = {" ": b"", _LAST_SPACE: self.encode_whole(" ")}
         self.known: dict[str, bytes | None] = dict(self.always)
         self.stops = {stop: self.encode_whole(stop) for stop in _STOPS}
@@ -55,52 +66,95 @@ class UnitEncoder:
             if not units[-1] and len(units) > 1:
                 units[-1] = _LAST_SPACE
             units[0] = f" {units[0]}"  # a space in front marks a text's first unit, which has none before it
-        known = self.known
-        if fresh := list(set().union(*split).difference(known)):
-            known.update(zip(fresh, self._encode_units(fresh), strict=True))
-        out = []
+        long = self._learn(set().union(*split))
+        known, out = self.known, []
         for text, units in zip(texts, split, strict=True):
             try:
                 out.append(b"".join(map(known.__getitem__, units)))
             except TypeError:  # None: white space stands beside a space
                 out.append(self.encode_whole(text))
-        for key in fresh:
-            if len(key) > MAX_UNIT_CHARS:
-                del known[key]
-        if len(known) > MAX_UNITS:  # go on with what the latest texts hold
-            self.known = self.always | {key: known[key] for units in split for key in units if key in known}
+        self._forget(long, split)
+        return out
+
+    def encode_many(self, texts: Sequence[str]) -> list[bytes]:
+        """The same as ``encode``: faster for many or long texts, slower for a few short ones.
+
+        Arrow cuts the texts and finds their distinct units, so that each of these is
+        looked up once, and puts the ids together. A line's first word is a unit too,
+        with the line ends before it.
+        """
+        lines = [text.replace("\n", " \n").replace("\n \n", "\n\n").replace("\n \n", "\n\n") for text in texts]
+        cuts = [line.rstrip(" \n").partition(" ") for line in lines]
+        heads = [f" {head}" for head, _, _ in cuts]
+        rests = pc.split_pattern(pa.array([rest if space else None for _, space, rest in cuts], pa.large_string()), " ")
+        units = rests.flatten().dictionary_encode()
+        keys = [f" {key}" if key[:1] == "\n" else key for key in units.dictionary.to_numpy(zero_copy_only=False).tolist()]
+        long = self._learn([*keys, *set(heads).difference(keys)])
+        known, out = self.known, []
+        ids = pa.array(list(map(known.__getitem__, keys)), pa.large_binary()).take(units.indices)
+        places = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(rests), 0)))
+        ends = np.append(0, np.cumsum(pc.fill_null(pc.binary_length(ids), 0)))[places].tolist()
+        unknown = np.append(0, np.cumsum(ids.is_null()))[places].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        others = []
+        for i, (text, head) in enumerate(zip(texts, map(known.__getitem__, heads), strict=True)):
+            if head is None or unknown[i] < unknown[i + 1]:  # white space stands beside a space or before a line end
+                others.append(i)
+                out.append(b"")
+            else:
+                end = text[len(text.rstrip(" \n")) :]
+                out.append(b"".join((head, data[ends[i] : ends[i + 1]], self.encode_whole(end) if end else b"")))
+        self._forget(long, [keys, heads])
+        for i in others:
+            out[i] = self.encode([texts[i]])[0]
         return out
 
     def encode_whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)
 
-    def _encode_units(self, keys: list[str]) -> list[bytes | None]:
-        """Each key's ids; None for one that is empty or has white space at an end."""
-        found: dict[str, bytes | None] = {}
-        later, stopped = [], []
-        for key in keys:
-            if key[-1:] in _STOPS and key[-2:-1].isalpha() and key[0] != " " and not key[0].isspace():
+    def _learn(self, keys: Iterable[str]) -> list[str]:
+        """Make distinct ``keys`` known, as None if white space stands beside a space there; returns those too long to keep."""
+        known = self.known
+        fresh = list(filterfalse(known.__contains__, keys))
+        first, later, stopped = [], [], []
+        for key in fresh:
+            if not key or key.strip() != key:
+                known[key] = None
+                if key[:1] == " " and not key[-1].isspace():
+                    first.append(key)
+            elif key[-1] in _STOPS and key[-2:-1].isalpha():
                 stopped.append(key)
-            elif key[:1] == " ":
-                found[key] = None if key[-1:].isspace() or key[1:2].isspace() else self.encode_whole(key[1:])
-            elif not key or key[0].isspace() or key[-1].isspace():
-                found[key] = None
             else:
                 later.append(key)
-        later = list(dict.fromkeys([*later, *(key[:-1] for key in stopped if key[:-1] not in self.known)]))
-        groups = [later[i : i + _TOGETHER] for i in range(0, len(later), _TOGETHER)]
-        texts = [" " + " ".join(group) for group in groups]
-        for group, e in zip(groups, self.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
-            ends = np.cumsum([len(key) + 1 for key in group])
-            cuts = np.searchsorted([start for start, _ in e.offsets], ends).tolist()
-            ids = np.array(e.ids, dtype="<u4").tobytes()
-            found.update((key, ids[4 * a : 4 * b]) for key, a, b in zip(group, [0, *cuts], cuts, strict=False))
-        self.known.update((key, found[key]) for key in later if len(key) <= MAX_UNIT_CHARS)
-        for key in stopped:
-            before = found[key[:-1]] if key[:-1] in found else self.known[key[:-1]]
-            found[key] = before + self.stops[key[-1]]
-        return [found[key] for key in keys]
+        found = self.tokenizer.encode_batch_fast([key[1:] for key in first], add_special_tokens=False)
+        known.update((key, np.array(e.ids, dtype="<u4").tobytes()) for key, e in zip(first, found, strict=True))
+        later = list(dict.fromkeys([*later, *filterfalse(known.__contains__, (key[:-1] for key in stopped))]))
+        for i in range(0, len(later), _TOGETHER):
+            self._encode_units(later[i : i + _TOGETHER])
+        known.update((key, known[key[:-1]] + self.stops[key[-1]]) for key in stopped)
+        return [key for key in chain(fresh, later) if len(key) > MAX_UNIT_CHARS]
+
+    def _encode_units(self, keys: list[str]) -> None:
+        """Encode units without white space at their ends, as one text."""
+        text = " " + " ".join(keys)
+        if self.spaced is None:
+            found = self.tokenizer.encode(text, add_special_tokens=False)
+            ids = np.array(found.ids, dtype="<u4")
+            ends = np.cumsum([len(key) + 1 for key in keys])
+            cuts = [0, *np.searchsorted([start for start, _ in found.offsets], ends).tolist()]
+        else:  # no offsets needed: each unit begins with the only space in it
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+            cuts = [*np.flatnonzero(self.spaced[ids]).tolist(), len(ids)]
+        data = ids.tobytes()
+        self.known.update((key, data[4 * a : 4 * b]) for key, (a, b) in zip(keys, pairwise(cuts), strict=True))
+
+    def _forget(self, long: list[str], latest: Iterable[Sequence[str]]) -> None:
+        """Drop ``long`` units and, if too many are known, go on with those of the ``latest`` texts."""
+        for key in long:
+            self.known.pop(key, None)
+        if len(self.known) > MAX_UNITS:
+            self.known = self.always | {key: self.known[key] for keys in latest for key in keys if key in self.known}
 
 
 @lru_cache(maxsize=4)

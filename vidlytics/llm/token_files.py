@@ -36,6 +36,8 @@ ESCAPE = (1 << 20) - 1
 #: Ids in a block, at least, but for a file's last.
 BLOCK_IDS = 1 << 16
 NULL_KEY = -(1 << 63)
+#: Bytes of text encoded together: the more, the fewer units are looked up again.
+SLICE_BYTES = 4 << 20
 
 
 def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,11 +146,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, key: str = "
         store, root = fs.FileSystem.from_uri(folder)
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid4().hex}.ids"
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SLICE_BYTES):
             if writer is None:
                 store.create_dir(root, recursive=True)
                 writer = TokenFileWriter(store.open_output_stream(f"{root}/{name}"))
-            for row_key, ids in zip(batch["key"].to_pylist(), encoder.encode(texts_of(batch)), strict=True):
+            for row_key, ids in zip(batch["key"].to_pylist(), encoder.encode_many(texts_of(batch)), strict=True):
                 writer.add(row_key, ids + end)
         if writer:
             writer.close()
